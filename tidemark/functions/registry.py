@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import pandas_udf
 
 from tidemark.functions.labels import PROVINCES
+from tidemark.workers import ship_by_value
+
+ship_by_value(__name__)
 
 PREFIX = "pass_by_"
 

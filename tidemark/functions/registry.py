@@ -11,6 +11,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from tidemark.functions.labels import PROVINCES
 from tidemark.workers import ship_by_value
@@ -26,7 +27,7 @@ def pass_by(text: Column | str) -> Column:
     return F.concat(F.lit(PREFIX), t)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def pass_by_udf(text: pd.Series) -> pd.Series:
     """Python form of ``pass_by``, Arrow-batched; null stays null."""
     return text.map(lambda s: None if s is None else PREFIX + s)

@@ -270,20 +270,38 @@ def swinging_door(t: np.ndarray, v: np.ndarray, dev: float, min_gap: int, max_ga
 
 
 def sdt_downsample(merged: DataFrame, dev: float = 0.01, min_gap: int = 2, max_gap: int = 10,
-                   chunk_ms: int = 3_600_000) -> DataFrame:
+                   chunk_ms: int = 86_400_000) -> DataFrame:
     """Swinging-door compression of every series.
 
-    The door runs per (series, chunk of ``chunk_ms``) in an Arrow-batched
-    pandas function; chunk end points are kept, so the laws hold across
-    chunks and a long or hot series is spread over many tasks.
+    Rows are hash-partitioned by (series, chunk of ``chunk_ms``) and sorted
+    within each partition; one Arrow-batched Python call per partition walks
+    the sorted runs, so a long or hot series is spread over many tasks and no
+    Python call is paid per group.  Chunk end points are kept, so the laws
+    hold across chunks.
     """
-    def compress(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("time", kind="stable")
-        t = pdf["time"].to_numpy(dtype=np.int64)
-        v = pdf["value"].to_numpy(dtype=np.float64)
-        idx = swinging_door(t, v, dev, min_gap, max_gap)
-        return pdf.iloc[idx][["device", "measurement", "time", "value"]]
+    keys = [*SERIES, "_chunk"]
+
+    def compress(run: pd.DataFrame) -> pd.DataFrame:
+        t = run["time"].to_numpy(dtype=np.int64)
+        v = run["value"].to_numpy(dtype=np.float64)
+        return run.iloc[swinging_door(t, v, dev, min_gap, max_gap)]
+
+    def walk(batches):
+        pending = None
+        for batch in batches:
+            if pending is not None:
+                batch = pd.concat([pending, batch], ignore_index=True)
+            if batch.empty:
+                continue
+            key = batch[keys].astype(str).agg("\x1f".join, axis=1)
+            last = key.iloc[-1]
+            done, pending = batch[key != last], batch[key == last]
+            if not done.empty:
+                starts = done[keys].ne(done[keys].shift()).any(axis=1).cumsum()
+                yield pd.concat([compress(g) for _, g in done.groupby(starts, sort=False)])[list(SDT_SCHEMA.names)]
+        if pending is not None and not pending.empty:
+            yield compress(pending)[list(SDT_SCHEMA.names)]
 
     chunked = merged.select(*POINT, "value").withColumn("_chunk", F.floor(F.col("time") / F.lit(chunk_ms)))
-    return chunked.groupBy(*SERIES, "_chunk").applyInPandas(
-        lambda pdf: compress(pdf.drop(columns=["_chunk"])), SDT_SCHEMA)
+    ordered = chunked.repartition(*keys).sortWithinPartitions(*keys, "time")
+    return ordered.mapInPandas(walk, SDT_SCHEMA)

@@ -172,7 +172,8 @@ def catalog_type_check(spark: SparkSession, base: str) -> DataFrame:
     """
     r = readings(spark, base).dropDuplicates(["write_seq"]).filter(F.col("value").isNotNull())
     v = F.col("value")
-    fractional = F.isnan(v) | (v != F.floor(v))
+    infinite = F.abs(v) == F.lit(float("inf"))
+    fractional = F.isnan(v) | (~infinite & (F.pmod(v, F.lit(1.0)) != F.lit(0.0)))
     int32_out = ~fractional & ((v < F.lit(-2147483648.0)) | (v > F.lit(2147483647.0)))
     per_series = r.groupBy("device", "measurement").agg(
         F.count(F.lit(1)).alias("values"), F.count(F.when(fractional, 1)).alias("_fractional"),
@@ -184,3 +185,117 @@ def catalog_type_check(spark: SparkSession, base: str) -> DataFrame:
                     F.when(is_int, F.col("_fractional")).otherwise(F.lit(0)).cast("long").alias("non_integral"),
                     F.when(F.col("data_type") == "INT32", F.col("_int32_out")).otherwise(F.lit(0)).cast("long")
                     .alias("out_of_range"))
+
+
+# Reference SQL (DuckDB dialect) stating what each query returns, over views named like the tables.
+
+MERGED_CTE = """merged AS (SELECT device, measurement, time, arg_max(value, write_seq) AS value,
+                          max(write_seq) AS write_seq
+                   FROM readings WHERE value IS NOT NULL GROUP BY device, measurement, time)"""
+
+MERGE_POINTS_SQL = f"WITH {MERGED_CTE} SELECT device, measurement, time, value, write_seq FROM merged"
+
+LAST_POINT_SQL = f"""WITH {MERGED_CTE}
+SELECT device, measurement, max(time) AS time, arg_max(value, time) AS value FROM merged GROUP BY device, measurement"""
+
+FIRST_LAST_VALUE_SQL = f"""WITH {MERGED_CTE}
+SELECT device, measurement, arg_min(value, time) AS first_value, arg_max(value, time) AS last_value
+FROM merged GROUP BY device, measurement"""
+
+SERIES_EXTREMES_SQL = f"""WITH {MERGED_CTE}
+SELECT device, measurement, min(time) AS min_time, max(time) AS max_time,
+       min(value) FILTER (WHERE NOT (lower(CAST(value AS VARCHAR)) = 'nan')) AS min_value, max(value) FILTER (WHERE NOT (lower(CAST(value AS VARCHAR)) = 'nan')) AS max_value
+FROM merged GROUP BY device, measurement"""
+
+SERIES_COUNT_AVG_SQL = f"""WITH {MERGED_CTE}
+SELECT device, measurement, count(*) AS points, avg(value) FILTER (WHERE NOT (lower(CAST(value AS VARCHAR)) = 'nan')) AS avg_value
+FROM merged GROUP BY device, measurement"""
+
+RANGE_SCAN_SQL = f"""WITH {MERGED_CTE}
+SELECT device, measurement, time, value FROM merged
+WHERE device = 'root.site00.gw000000' AND measurement IN ('speed', 'temperature')
+  AND time >= 1772496000000 AND time < 1772582400000"""
+
+ALIGN_SERIES_SQL = f"""WITH {MERGED_CTE}
+SELECT time, max(value) FILTER (WHERE measurement = 'speed') AS speed,
+       max(value) FILTER (WHERE measurement = 'torque') AS torque,
+       max(value) FILTER (WHERE measurement = 'vibration') AS vibration,
+       max(value) FILTER (WHERE measurement = 'temperature') AS temperature,
+       max(value) FILTER (WHERE measurement = 'status') AS status
+FROM merged WHERE device = 'root.site00.gw000000'
+  AND measurement IN ('speed', 'torque', 'vibration', 'temperature', 'status')
+GROUP BY time"""
+
+LIMIT_ROWS_SQL = f"SELECT * FROM ({ALIGN_SERIES_SQL}) ORDER BY time LIMIT 10"
+
+SERIES_ARITH_SQL = f"""WITH {MERGED_CTE}
+SELECT time, max(value) FILTER (WHERE measurement = 'speed') + max(value) FILTER (WHERE measurement = 'torque')
+       AS speed_plus_torque
+FROM merged WHERE device = 'root.site00.gw000000' AND measurement IN ('speed', 'torque') GROUP BY time"""
+
+SERIES_PLUS_SQL = f"""WITH {MERGED_CTE},
+a AS (SELECT time, value FROM merged WHERE device = 'root.site00.gw000000' AND measurement = 'speed'),
+b AS (SELECT time, value FROM merged WHERE device = 'root.site00.gw000000' AND measurement = 'torque')
+SELECT a.time, CAST(trunc(a.value + b.value + 0.0) AS BIGINT) AS plus FROM a JOIN b ON a.time = b.time
+WHERE NOT (lower(CAST(a.value AS VARCHAR)) = 'nan') AND NOT (lower(CAST(b.value AS VARCHAR)) = 'nan')"""
+
+DELETE_POINTS_SQL = f"""WITH {MERGED_CTE}
+SELECT device, measurement, time, value FROM merged
+WHERE NOT (device = 'root.site00.gw000000' AND measurement = 'temperature' AND time <= 1772496000000)"""
+
+DROP_SERIES_SQL = f"""WITH {MERGED_CTE}
+SELECT device, measurement, time, value FROM merged WHERE NOT starts_with(device, 'root.site03.')"""
+
+DEVICE_HOURLY_ROLLUP_SQL = f"""WITH {MERGED_CTE}
+SELECT device, measurement, make_timestamp((time - time % 3600000) * 1000) AS hour_start, count(*) AS points,
+       min(value) FILTER (WHERE NOT (lower(CAST(value AS VARCHAR)) = 'nan')) AS min_value, max(value) FILTER (WHERE NOT (lower(CAST(value AS VARCHAR)) = 'nan')) AS max_value,
+       avg(value) FILTER (WHERE NOT (lower(CAST(value AS VARCHAR)) = 'nan')) AS avg_value,
+       arg_min(value, time) AS first_value, arg_max(value, time) AS last_value
+FROM merged GROUP BY device, measurement, time - time % 3600000"""
+
+HEARTBEAT_ALERT_SQL = """
+WITH steps AS (SELECT unnest(generate_series(1772409600000, 1773014400000 - 60000, 60000)) AS step),
+metrics AS (SELECT DISTINCT measurement FROM readings),
+counts AS (SELECT measurement, time - time % 60000 AS step, count(DISTINCT device) AS sources FROM readings
+           WHERE time >= 1772409600000 AND time < 1773014400000 GROUP BY ALL)
+SELECT m.measurement, make_timestamp(s.step * 1000) AS minute_start, coalesce(c.sources, 0) AS sources
+FROM metrics m CROSS JOIN steps s LEFT JOIN counts c ON c.measurement = m.measurement AND c.step = s.step
+WHERE coalesce(c.sources, 0) < 2"""
+
+FILL_PREVIOUS_SQL = f"""WITH {MERGED_CTE},
+pts AS (SELECT * FROM merged WHERE device = 'root.site00.gw000000'),
+probes AS (SELECT DISTINCT p.device, p.measurement, g.probe_time FROM pts p
+           CROSS JOIN (SELECT unnest(generate_series(1772496000000, 1772582400000 - 60000, 60000)) AS probe_time) g)
+SELECT q.device, q.measurement, q.probe_time,
+       CASE WHEN q.probe_time - p.time <= 60000 THEN p.time END AS point_time,
+       CASE WHEN q.probe_time - p.time <= 60000 THEN p.value END AS value
+FROM probes q ASOF LEFT JOIN pts p
+  ON q.device = p.device AND q.measurement = p.measurement AND q.probe_time >= p.time"""
+
+REGULAR_GRID_FILL_SQL = f"""WITH {MERGED_CTE},
+pts AS (SELECT * FROM merged WHERE time >= 1772409600000 AND time < 1773014400000),
+grid AS (SELECT s.device, s.measurement, g.grid FROM (SELECT DISTINCT device, measurement FROM pts) s
+         CROSS JOIN (SELECT unnest(generate_series(1772409600000, 1773014400000 - 600000, 600000)) AS grid) g)
+SELECT q.device, q.measurement, make_timestamp(q.grid * 1000) AS grid_time,
+       CASE WHEN q.grid - p.time <= 600000 THEN p.value END AS value,
+       CASE WHEN q.grid - p.time <= 600000 THEN q.grid - p.time END AS age_ms
+FROM grid q ASOF LEFT JOIN pts p ON q.device = p.device AND q.measurement = p.measurement AND q.grid >= p.time"""
+
+READING_LATE_AUDIT_SQL = """
+WITH r AS (SELECT DISTINCT write_seq, device, measurement, time FROM readings),
+w AS (SELECT *, max(time) OVER (ORDER BY write_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 600000
+              AS watermark FROM r)
+SELECT write_seq, device, measurement, time, time - time % 3600000 AS window_start, watermark FROM w
+WHERE watermark IS NOT NULL AND time - time % 3600000 + 3600000 - 1 <= watermark"""
+
+CATALOG_TYPE_CHECK_SQL = """
+WITH r AS (SELECT DISTINCT write_seq, device, measurement, time, value FROM readings WHERE value IS NOT NULL),
+t AS (SELECT series_path, min(data_type) AS data_type FROM series_catalog GROUP BY series_path)
+SELECT r.device || '.' || r.measurement AS series_path, t.data_type IS NOT NULL AS declared, t.data_type,
+       count(*) AS "values",
+       CASE WHEN t.data_type IN ('INT32', 'INT64')
+            THEN count(*) FILTER (WHERE (lower(CAST(r.value AS VARCHAR)) = 'nan') OR r.value <> floor(r.value)) ELSE 0 END AS non_integral,
+       CASE WHEN t.data_type = 'INT32' THEN count(*) FILTER (WHERE NOT (lower(CAST(r.value AS VARCHAR)) = 'nan') AND r.value = floor(r.value)
+            AND (r.value < -2147483648 OR r.value > 2147483647)) ELSE 0 END AS out_of_range
+FROM r LEFT JOIN t ON t.series_path = r.device || '.' || r.measurement
+GROUP BY r.device, r.measurement, t.data_type"""

@@ -107,3 +107,50 @@ def sql_functions(spark: SparkSession, base: str) -> DataFrame:
 def make_row(spark: SparkSession, base: str) -> DataFrame:
     (students,) = _tables(spark, base, "students")
     return students.select("sno", row_of(name="name", age="age").alias("info"))
+
+
+# Reference SQL (DuckDB dialect) stating what each query returns, over views named like the tables.
+
+RELATIONAL_DIVISION_SQL = """
+WITH pairs AS (SELECT DISTINCT sno, cno FROM enrolments WHERE sno IS NOT NULL),
+     divisor AS (SELECT DISTINCT cno FROM courses)
+SELECT k.sno FROM (SELECT DISTINCT sno FROM pairs) k
+WHERE NOT EXISTS (SELECT 1 FROM divisor WHERE cno IS NULL)
+  AND (SELECT count(*) FROM divisor)
+      = (SELECT count(*) FROM pairs p JOIN divisor d ON p.cno = d.cno WHERE p.sno = k.sno)
+"""
+
+DIVISION_BY_VIEWS_SQL = """
+SELECT s.sno, s.name FROM students s
+WHERE NOT EXISTS (SELECT 1 FROM (SELECT DISTINCT cno FROM courses) c
+                  WHERE NOT EXISTS (SELECT 1 FROM enrolments e WHERE e.sno = s.sno AND e.cno = c.cno))
+"""
+
+MISSING_ENROLMENT_PAIRS_SQL = """
+SELECT s.sno, c.cno FROM (SELECT DISTINCT sno FROM students) s CROSS JOIN (SELECT DISTINCT cno FROM courses) c
+WHERE NOT EXISTS (SELECT 1 FROM enrolments e WHERE e.sno = s.sno AND e.cno = c.cno)
+"""
+
+STUDENT_COURSE_PAIRS_SQL = """
+SELECT s.sno, c.cno FROM (SELECT DISTINCT sno FROM enrolments WHERE sno IS NOT NULL) s
+CROSS JOIN (SELECT DISTINCT cno FROM courses) c
+"""
+
+STUDENTS_IN_COURSE_SQL = """
+SELECT sno, name FROM students WHERE sno IN (SELECT sno FROM enrolments WHERE cno = 'C003')
+"""
+
+STUDENTS_WITH_LOW_SCORE_SQL = """
+SELECT s.sno, s.name FROM students s
+WHERE EXISTS (SELECT 1 FROM enrolments e WHERE e.sno = s.sno AND e.score < 60)
+"""
+
+DISTINCT_ENROLMENTS_SQL = "SELECT DISTINCT sno, cno FROM enrolments"
+
+STUDENT_PROJECTION_SQL = "SELECT sno, name, age - 2 AS age_minus_2, 35 + 2 AS const_37 FROM students"
+
+STUDENT_FIELD_MAPPING_SQL = "SELECT dept AS department, sno AS student_no, name AS full_name FROM students"
+
+PASSING_ENROLMENTS_SQL = "SELECT sno, cno, score, term FROM enrolments WHERE score >= 60"
+
+PREFIXED_NAMES_SQL = "SELECT sno, 'pass_by_' || name AS tagged FROM students"

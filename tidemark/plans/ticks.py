@@ -86,3 +86,32 @@ def shifted_by_interval(parts: DataFrame) -> DataFrame:
     iv = day_time_interval(F.col("d"), F.col("h"), F.col("m"), F.col("s"), 2)
     return parts.select("source", "n", "emitted_ms", interval_micros(iv).alias("interval_us"),
                         (epoch_ms_to_instant("emitted_ms") + iv).alias("shifted"))
+
+
+# Reference SQL (DuckDB dialect) stating what each query returns, over views named like the tables.
+
+RUNNING_SUM_BY_KEY_SQL = """
+SELECT source, key, n, emitted_ms,
+       sum(n) OVER (PARTITION BY key ORDER BY emitted_ms, source, n ROWS UNBOUNDED PRECEDING) AS running_total
+FROM tick_log"""
+
+KEY_SEQUENCE_SQL = """
+SELECT source, key, n, emitted_ms,
+       row_number() OVER (PARTITION BY key ORDER BY emitted_ms, source, n) - 1 AS seq
+FROM tick_log"""
+
+REPEAT_DETECTOR_SQL = """
+SELECT * FROM (SELECT source, key, n, emitted_ms,
+                      row_number() OVER (PARTITION BY source, key, n ORDER BY emitted_ms) AS occurrence
+               FROM tick_log) WHERE occurrence >= 2"""
+
+QUARANTINE_BAD_TICKS_SQL = "SELECT source, key, n, emitted_ms, n % 10 = 0 AS quarantined FROM tick_log"
+
+UNION_SOURCES_SQL = """
+SELECT source, key, n, emitted_ms, 'S1' AS origin FROM tick_log WHERE starts_with(source, 'S1')
+UNION ALL
+SELECT source, key, n, emitted_ms, 'S2' AS origin FROM tick_log WHERE starts_with(source, 'S2')"""
+
+KEY_TOTALS_SQL = "SELECT key, sum(n) AS total, count(*) AS events FROM tick_log GROUP BY key"
+
+EXACTLY_ONCE_SINK_SQL = "SELECT source, key, n, emitted_ms FROM tick_log"

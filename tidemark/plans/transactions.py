@@ -37,12 +37,12 @@ def account_window_sums(spark: SparkSession, base: str, size: str = "5 seconds")
 def transaction_window_totals(spark: SparkSession, base: str, size: str = "5 seconds") -> DataFrame:
     """Unkeyed windows with transaction count, amount and refund sums and merchant count.
 
-    Copies of a transaction share txn_time, hence their window: de-duplication
-    is keyed by (window, txn_id) so the window total can reuse its partial
-    aggregation.
+    A transaction delivered several times counts once, as its first delivery;
+    the per-transaction reduction is a partial aggregation before its shuffle.
     """
-    t = transactions(spark, base).select("txn_id", "txn_time", "amount", "merchant_id")
-    one = t.withColumn("_w", F.window("txn_time", size).start).dropDuplicates(["_w", "txn_id"])
+    first = transactions(spark, base).groupBy("txn_id").agg(
+        F.min_by(F.struct("txn_time", "amount", "merchant_id"), "ingested_at").alias("t"))
+    one = first.select("txn_id", "t.*").withColumn("_w", F.window("txn_time", size).start)
     g = one.groupBy("_w").agg(
         F.count(F.lit(1)).alias("txn_count"),
         F.sum("amount").alias("amount_sum"),
@@ -65,7 +65,7 @@ def elapsed_since(spark: SparkSession, base: str) -> DataFrame:
 
 def convert_zone(spark: SparkSession, base: str) -> DataFrame:
     """One instant shown in UTC, at +02:00 and in Asia/Shanghai, plus epoch seconds."""
-    t = transactions(spark, base).select("txn_id", "txn_time").dropDuplicates(["txn_id"])
+    t = transactions(spark, base).groupBy("txn_id").agg(F.min_by("txn_time", "ingested_at").alias("txn_time"))
     return t.select("txn_id", utc_text("txn_time").alias("utc_text"),
                     zone_text("txn_time", "+02:00").alias("plus2_text"),
                     zone_text("txn_time", "Asia/Shanghai").alias("shanghai_text"),
@@ -75,3 +75,25 @@ def convert_zone(spark: SparkSession, base: str) -> DataFrame:
 def processing_time_stamp(spark: SparkSession, base: str) -> DataFrame:
     """Each row stamped with the processing time, one value for the whole query."""
     return transactions(spark, base).select("txn_id", processing_time().alias("processed_at"))
+
+
+# Reference SQL (DuckDB dialect) stating what each query returns, over views named like the tables.
+
+ACCOUNT_WINDOW_SUMS_SQL = """
+SELECT account_id, to_timestamp((epoch_us(txn_time) // 5000000) * 5) AS window_start, sum(amount) AS amount_sum
+FROM transactions WHERE amount IS NOT NULL GROUP BY ALL"""
+
+TRANSACTION_WINDOW_TOTALS_SQL = """
+WITH one AS (SELECT txn_id, arg_min_null(txn_time, ingested_at) AS txn_time, arg_min_null(amount, ingested_at) AS amount,
+                    arg_min_null(merchant_id, ingested_at) AS merchant_id FROM transactions GROUP BY txn_id)
+SELECT to_timestamp((epoch_us(txn_time) // 5000000) * 5) AS window_start, count(*) AS txn_count,
+       sum(amount) AS amount_sum, coalesce(sum(amount) FILTER (WHERE amount < 0), 0) AS refund_sum,
+       count(merchant_id) AS merchant_count
+FROM one GROUP BY ALL"""
+
+FRAUD_ALERTS_SQL = "SELECT account_id FROM transactions"
+
+ELAPSED_SINCE_SQL = """
+SELECT txn_id, ingested_at, epoch_us(ingested_at) - epoch_us(txn_time) AS delay_us,
+       CAST(trunc((epoch_us(ingested_at) - epoch_us(txn_time)) / 86400000000) AS INTEGER) AS delay_days
+FROM transactions"""

@@ -30,12 +30,12 @@ PROVINCE_COUNT = 7
 
 
 def _convert(text: Column, target: str) -> Column:
-    """Text to ``target``; numeric texts with surrounding spaces convert, NaN does not."""
+    """Text to ``target``; numeric texts with surrounding spaces convert, NaN and infinities do not."""
     if target == "string":
         return text
     value = F.trim(text).try_cast(target)
     if target == "double":
-        value = F.when(~F.isnan(value), value)
+        value = F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
     return value
 
 

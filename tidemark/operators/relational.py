@@ -10,22 +10,20 @@ from pyspark.sql import Column, DataFrame, functions as F
 def divide(dividend: DataFrame, divisor: DataFrame, key: str, item: str) -> DataFrame:
     """Relational division: keys of ``dividend`` related to every ``item`` of ``divisor``.
 
-    Distinct (key, item) pairs are matched to the distinct divisor items by an
-    equi-join and counted per key; a key qualifies when its count equals the
-    divisor size.  Repeats and items outside the divisor do not matter; a null
-    key never qualifies; an empty divisor admits every key; a divisor holding
-    a null admits none.  The divisor summary is one row, broadcast to the
-    counts.
+    Distinct (key, item) pairs are left-joined to the distinct divisor items
+    and the matches counted per key in one aggregation (keys without any
+    match count zero); a key qualifies when its count equals the divisor
+    size.  Repeats and items outside the divisor do not matter; a null key
+    never qualifies; an empty divisor admits every key; a divisor holding a
+    null admits none.  The divisor summary is a single row, broadcast.
     """
     pairs = dividend.filter(F.col(key).isNotNull()).select(key, item).distinct()
     items = divisor.select(item).distinct()
     summary = items.agg(F.count(F.col(item)).alias("_size"),
-                        F.max(F.col(item).isNull()).alias("_has_null"))
-    matched = pairs.join(items, item).groupBy(key).agg(F.count(F.lit(1)).alias("_matched"))
-    keys = pairs.select(key).distinct()
-    counted = keys.join(matched, key, "left").crossJoin(F.broadcast(summary))
-    keep = (~F.coalesce(F.col("_has_null"), F.lit(False))) & (F.coalesce("_matched", F.lit(0)) == F.coalesce("_size", F.lit(0)))
-    return counted.filter(keep).select(key)
+                        F.coalesce(F.max(F.col(item).isNull()), F.lit(False)).alias("_has_null"))
+    marked = pairs.join(items.select(F.col(item), F.lit(1).alias("_hit")), item, "left")
+    counted = marked.groupBy(key).agg(F.count("_hit").alias("_matched")).crossJoin(F.broadcast(summary))
+    return counted.filter(~F.col("_has_null") & (F.col("_matched") == F.col("_size"))).select(key)
 
 
 def semi_join(left: DataFrame, right: DataFrame, on: str | list[str]) -> DataFrame:

@@ -127,10 +127,12 @@ def distinct_orders(orders: DataFrame) -> DataFrame:
 def enrich_payments(valid: DataFrame, orders: DataFrame, price_bound: float = 1000.0) -> DataFrame:
     """Inner join of valid payments with orders priced below ``price_bound``.
 
-    The price filter reaches the order scan; Spark picks the join strategy
+    Order copies are identical, so the price filter runs before their
+    de-duplication and reaches the order scan; Spark picks the join strategy
     (broadcast when the filtered orders are small, sort-merge otherwise).
     """
-    cheap = orders.filter(F.col("total_price") < price_bound).select("order_id", "buyer_id", "shop", "total_price")
+    cheap = distinct_orders(orders.filter(F.col("total_price") < price_bound)
+                            .select("order_id", "buyer_id", "shop", "total_price"))
     j = valid.join(cheap, "order_id")
     return j.select("partition", "offset", "order_id", "buyer_id", "shop", "total_price", "pay_amount",
                     (F.lit(1) + F.lit(2) + F.col("pay_amount")).alias("amount_plus_3"))
@@ -138,7 +140,7 @@ def enrich_payments(valid: DataFrame, orders: DataFrame, price_bound: float = 10
 
 def payment_order_join(spark: SparkSession, base: str) -> DataFrame:
     valid = pay.valid_payments(payment_log(spark, base), cluster_by="order_id")
-    return enrich_payments(valid, distinct_orders(order_log(spark, base)))
+    return enrich_payments(valid, order_log(spark, base))
 
 
 def reconcile(valid: DataFrame, orders: DataFrame, tolerance: float = 0.01) -> DataFrame:

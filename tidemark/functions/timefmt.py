@@ -38,6 +38,11 @@ def zone_text(ts: Column | str, zone: str, fmt: str = "yyyy-MM-dd HH:mm:ss") ->
     return F.date_format(F.convert_timezone(None, F.lit(zone), _col(ts)), fmt)
 
 
+def utc_date(ts: Column | str) -> Column:
+    """Calendar date of an instant in UTC."""
+    return F.to_date(F.convert_timezone(None, F.lit("UTC"), _col(ts)))
+
+
 def epoch_ms_to_instant(ms: Column | str) -> Column:
     """Instant of an epoch-millisecond value, milliseconds kept."""
     return F.timestamp_millis(_col(ms))

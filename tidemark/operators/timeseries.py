@@ -14,6 +14,7 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
+from tidemark.functions.timefmt import utc_date
 from tidemark.workers import ship_by_value
 
 ship_by_value(__name__)
@@ -209,7 +210,7 @@ def outside_group(df: DataFrame, group: str) -> DataFrame:
 def with_layout(points: DataFrame) -> DataFrame:
     """Add the storage layout columns: storage group and UTC day."""
     return points.withColumn("storage_group", storage_group_of(F.col("device"))).withColumn(
-        "day", F.to_date(F.timestamp_millis("time")))
+        "day", utc_date(F.timestamp_millis("time")))
 
 
 def write_points(points: DataFrame, path: str) -> None:

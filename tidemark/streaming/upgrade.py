@@ -83,8 +83,18 @@ class NewTotals(StatefulProcessor):
         pass
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb(spark: SparkSession) -> None:
+    """Stateful processors keep their state in the RocksDB state store."""
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+
+
 def old_job(ticks: DataFrame, totals: KeyedLog, side_path: str, checkpoint: str) -> DataStreamWriter:
     """The old job: totals to a keyed log, side-output rows appended to ``side_path``."""
+    use_rocksdb(ticks.sparkSession)
     out = ticks.groupBy("key").transformWithStateInPandas(OldTotals(), OLD_OUT, "Append", "None")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -121,6 +131,7 @@ def normalise_path(path: str) -> str:
 def new_job(ticks: DataFrame, initial: DataFrame, skip_paths: list[str], totals: KeyedLog,
             checkpoint: str) -> DataStreamWriter:
     """The new job, starting from ``initial`` state and skipping already-read files."""
+    use_rocksdb(ticks.sparkSession)
     skip = sorted({normalise_path(p) for p in skip_paths})
     file_path = F.regexp_replace(F.col("_metadata.file_path"), _SCHEME, "$1:/")
     rest = ticks.filter(~file_path.isin(skip)) if skip else ticks

@@ -28,19 +28,54 @@ def parse_wall_clock(text: Column | str, pattern: str = WALL_CLOCK_FRACTION, zon
     return F.when(t.rlike(pattern), F.concat(t, F.lit(zone)).try_cast("timestamp"))
 
 
-def utc_text(ts: Column | str, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+def utc_wall_clock(ts: Column | str) -> Column:
+    """UTC wall clock of an instant as a timestamp without time zone.
+
+    Built by arithmetic from the epoch microseconds, so no cast through the
+    session time zone takes part (such a cast is ambiguous inside that zone's
+    daylight-saving gaps).
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    seconds = (F.unix_micros(_col(ts)).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+
+
+SECONDS = "yyyy-MM-dd HH:mm:ss"
+MILLIS = "yyyy-MM-dd HH:mm:ss.SSS"
+
+
+def wall_clock_text(ntz: Column, fmt: str = SECONDS) -> Column:
+    """Text of a timestamp without time zone, built from its fields.
+
+    ``date_format`` would pass the value through the session time zone, which
+    moves wall times that fall into that zone's daylight-saving gap.
+    """
+    def two(c: Column) -> Column:
+        return F.lpad(c.cast("string"), 2, "0")
+
+    text = F.concat(ntz.cast("date").cast("string"), F.lit(" "), two(F.hour(ntz)), F.lit(":"),
+                    two(F.minute(ntz)), F.lit(":"), two(F.second(ntz)))
+    if fmt == SECONDS:
+        return text
+    if fmt == MILLIS:
+        millis = F.floor(F.date_part(F.lit("SECOND"), ntz) * 1000).cast("long") % 1000
+        return F.concat(text, F.lit("."), F.lpad(millis.cast("string"), 3, "0"))
+    raise ValueError(f"unsupported layout: {fmt}")
+
+
+def utc_text(ts: Column | str, fmt: str = SECONDS) -> Column:
     """Write an instant as text in UTC."""
-    return zone_text(ts, "UTC", fmt)
+    return wall_clock_text(utc_wall_clock(ts), fmt)
 
 
-def zone_text(ts: Column | str, zone: str, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+def zone_text(ts: Column | str, zone: str, fmt: str = SECONDS) -> Column:
     """Write an instant as wall-clock text in ``zone`` (a region name or a fixed offset)."""
-    return F.date_format(F.convert_timezone(None, F.lit(zone), _col(ts)), fmt)
+    return wall_clock_text(F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall_clock(ts)), fmt)
 
 
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of an instant in UTC."""
-    return F.to_date(F.convert_timezone(None, F.lit("UTC"), _col(ts)))
+    return F.to_date(utc_wall_clock(ts))
 
 
 def epoch_ms_to_instant(ms: Column | str) -> Column:

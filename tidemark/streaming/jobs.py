@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tidemark.functions.timefmt import utc_text
 from tidemark.operators import timeseries as ts
 from tidemark.plans import count_feed as cfp
 from tidemark.plans import payments as payp
@@ -44,7 +45,7 @@ def province_revenue_stream(payments: DataFrame, log: KeyedLog, checkpoint: str,
     valid = (typed.select(*pay.POSITION, "order_id", "pay_amount", "province_id", "event_time")
              .withWatermark("event_time", delay).dropDuplicates([*pay.POSITION, "event_time"]))
     rows = payp.province_revenue(valid, size)
-    rowtime_text = F.date_format(F.convert_timezone(None, F.lit("UTC"), F.col("rowtime")), payp.DOC_TIME)
+    rowtime_text = utc_text(F.col("rowtime"), payp.DOC_TIME)
     out = rows.select(F.concat_ws("$", F.coalesce("province", F.lit("n/a")), F.coalesce(rowtime_text, F.lit("n/a")))
                       .alias("doc_id"), "province", "pay_amount", "rowtime",
                       F.to_json(F.struct("province", "pay_amount", rowtime_text.alias("rowtime")),

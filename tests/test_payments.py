@@ -158,3 +158,30 @@ def test_province_label_strict_fails_on_unknown_id(spark, odd):
         payments.province_label(spark, odd, strict=True).collect()
     lenient = payments.province_label(spark, odd).filter(~F.col("province_id").between(0, 6))
     assert lenient.filter(F.col("province").isNotNull()).count() == 0
+
+
+def test_redeliveries_match_model(spark, tables):
+    groups = defaultdict(list)
+    for r in valid_records(tables):
+        groups[(r["order_id"], r["create_time"], r["pay_amount"], r["province_id"], r["pay_platform"])].append(
+            (r["partition"], r["offset"]))
+    want = {(k[0], k[1], len(v), min(v), max(v)) for k, v in groups.items() if len(v) > 1}
+    got = {(r.order_id, r.create_time, r.deliveries, (r.first_partition, r.first_offset),
+            (r.last_partition, r.last_offset)) for r in payments.payment_redeliveries(spark, tables).collect()}
+    assert got == want
+
+
+def test_arrival_lag_counts_match_model(spark, tables):
+    want = defaultdict(lambda: [0, 0, None])
+    for r in valid_records(tables):
+        lag = (r["broker_ts"].tz_convert("UTC").tz_localize(None).to_pydatetime() - r["event_time"]) / dt.timedelta(milliseconds=1)
+        key = (PROVINCES[r["province_id"]], window_start(r["event_time"], 3_600_000_000))
+        w = want[key]
+        w[0] += 1
+        w[1] += lag > 2000
+        w[2] = lag if w[2] is None else max(w[2], lag)
+    got = {(r.province, micros(r.hour_start)): [r.records, r.later_than_delay, r.lag_max_ms]
+           for r in payments.payment_arrival_lag(spark, tables).collect()}
+    assert got.keys() == want.keys()
+    for k, v in want.items():
+        assert got[k][:2] == v[:2] and got[k][2] == pytest.approx(v[2], abs=1e-3)

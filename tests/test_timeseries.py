@@ -142,3 +142,15 @@ def test_write_points_layout(spark, small, tmp_path):
     assert back.count() == devices.delete_points(spark, small).count()
     plan = back.filter(F.col("storage_group") == "root.site00")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "storage_group" in plan
+
+
+def test_device_ingest_lag_matches_model(spark, tables):
+    recs = pd.read_parquet(f"{tables}/device_records.parquet").drop_duplicates("req_id")
+    recs["lag"] = recs.sent_ms - recs.time
+    recs["day"] = recs.time - recs.time % 86_400_000
+    want = {(d, day): (len(g), int(g.lag.max()), int((g.lag > 600_000).sum()))
+            for (d, day), g in recs.groupby(["device", "day"])}
+    rows = devices.device_ingest_lag(spark, tables).select(
+        "device", F.unix_millis("day_start").alias("day"), "requests", "lag_max_ms", "late_requests").collect()
+    got = {(r.device, r.day): (r.requests, r.lag_max_ms, r.late_requests) for r in rows}
+    assert got == want

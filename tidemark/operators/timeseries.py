@@ -35,6 +35,11 @@ def series_path() -> Column:
     return F.concat_ws(".", F.col("device"), F.col("measurement"))
 
 
+def utc_day_start(ms: Column) -> Column:
+    """Start of the UTC day holding an epoch-millisecond time, in epoch milliseconds."""
+    return ms - F.pmod(ms, F.lit(86_400_000))
+
+
 def storage_group_of(device: Column) -> Column:
     """First two segments of a device path ('root.site03.gw01' -> 'root.site03')."""
     return F.substring_index(device, ".", 2)

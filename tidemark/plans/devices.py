@@ -299,3 +299,22 @@ SELECT r.device || '.' || r.measurement AS series_path, t.data_type IS NOT NULL
             AND (r.value < -2147483648 OR r.value > 2147483647)) ELSE 0 END AS out_of_range
 FROM r LEFT JOIN t ON t.series_path = r.device || '.' || r.measurement
 GROUP BY r.device, r.measurement, t.data_type"""
+
+
+def device_ingest_lag(spark: SparkSession, base: str, late_ms: int = 600_000) -> DataFrame:
+    """Delay between a device's measurement time and the sending of its request, per device and day.
+
+    Requests repeated by client retries count once.  Shows which devices
+    write late (for example with unset clocks) before a watermark is chosen.
+    """
+    req = read_table(spark, base, "device_records").dropDuplicates(["req_id"]).select("device", "time", "sent_ms")
+    lag = F.col("sent_ms") - F.col("time")
+    day = ts.utc_day_start(F.col("time"))
+    g = req.withColumn("_lag", lag).groupBy("device", day.alias("_day")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.percentile_approx("_lag", [0.5, 0.99], 10000).alias("_p"),
+        F.max("_lag").alias("lag_max_ms"),
+        F.count(F.when(F.col("_lag") > late_ms, 1)).alias("late_requests"))
+    return g.select("device", F.timestamp_millis("_day").alias("day_start"), "requests",
+                    F.col("_p")[0].alias("lag_p50_ms"), F.col("_p")[1].alias("lag_p99_ms"), "lag_max_ms",
+                    "late_requests")

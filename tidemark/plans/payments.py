@@ -207,3 +207,41 @@ def inline_rows(spark: SparkSession, base: str) -> DataFrame:
     counts = rows.groupBy("province_id").agg(F.count(F.lit(1)).alias("records"))
     return dim.join(counts, "province_id", "left").select(
         "province_id", "province", F.coalesce("records", F.lit(0)).alias("records"))
+
+
+def payment_arrival_lag(spark: SparkSession, base: str, delay_ms: int = 2000) -> DataFrame:
+    """How far valid payments arrive behind their event time, per province and event hour.
+
+    lag = broker_ts - createTime in milliseconds.  The percentiles and the
+    count of records later than ``delay_ms`` show what a watermark delay
+    would cost before it is chosen.
+    """
+    valid = pay.valid_payments(payment_log(spark, base), keep=("broker_ts",))
+    lag = (F.unix_micros("broker_ts") - F.unix_micros("event_time")) / F.lit(1000)
+    g = valid.withColumn("_lag", lag).groupBy("province_id", F.window("event_time", "1 hour").alias("w")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.percentile_approx("_lag", [0.5, 0.99], 10000).alias("_p"),
+        F.max("_lag").alias("lag_max_ms"),
+        F.count(F.when(F.col("_lag") > delay_ms, 1)).alias("later_than_delay"))
+    return g.select(code_to_label("province_id").alias("province"), F.col("w.start").alias("hour_start"), "records",
+                    F.col("_p")[0].alias("lag_p50_ms"), F.col("_p")[1].alias("lag_p99_ms"), "lag_max_ms",
+                    "later_than_delay")
+
+
+def payment_redeliveries(spark: SparkSession, base: str) -> DataFrame:
+    """Valid messages delivered more than once at different log positions.
+
+    A redelivery repeats the same message (order, createTime text, amount,
+    province and platform); an order paid twice has different messages and is
+    not reported here.  One row per repeated message with its number of
+    deliveries and its first and last position.
+    """
+    valid = pay.valid_payments(payment_log(spark, base))
+    msg = ["order_id", "create_time", "pay_amount", "province_id", "pay_platform"]
+    g = valid.groupBy(*msg).agg(F.count(F.lit(1)).alias("deliveries"),
+                                F.min(F.struct("partition", "offset")).alias("_first"),
+                                F.max(F.struct("partition", "offset")).alias("_last"))
+    return g.filter(F.col("deliveries") > 1).select(
+        "order_id", "create_time", "pay_amount", "deliveries",
+        F.col("_first.partition").alias("first_partition"), F.col("_first.offset").alias("first_offset"),
+        F.col("_last.partition").alias("last_partition"), F.col("_last.offset").alias("last_offset"))

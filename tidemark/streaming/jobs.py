@@ -19,11 +19,11 @@ from tidemark.plans import count_feed as cfp
 from tidemark.plans import payments as payp
 from tidemark.plans import ticks as tickp
 from tidemark.plans.words import count_words
-from tidemark.session import job_dir, stream_table
+from tidemark.session import job_dir, read_table, stream_table
 from tidemark.sinks.keyed_log import KeyedLog
 from tidemark.sources import count_feed as cf
 from tidemark.sources import payments as pay
-from tidemark.streaming.runner import run_available
+from tidemark.streaming.runner import run_available, session_conf
 
 
 def _keyed(df: DataFrame, log: KeyedLog, checkpoint: str) -> DataStreamWriter:
@@ -165,13 +165,13 @@ def idle_tolerant_stream(feed: DataFrame, partitions: list[int], log: KeyedLog,
 
 
 def idle_tolerant_windows(spark: SparkSession, base: str) -> DataFrame:
-    spark.conf.set("spark.sql.streaming.multipleWatermarkPolicy", "max")
     work = job_dir(spark, "idle_tolerant_windows")
     log = KeyedLog(f"{work}/table", ["source_id", "win_start"])
-    parts = [r[0] for r in spark.read.parquet(f"{base.rstrip('/')}/count_feed.parquet")
+    parts = [r[0] for r in read_table(spark, base, "count_feed")
              .select("partition").distinct().collect()]
-    run_available(idle_tolerant_stream(stream_table(spark, base, "count_feed"), sorted(parts), log,
-                                       f"{work}/checkpoint"))
+    with session_conf(spark, "spark.sql.streaming.multipleWatermarkPolicy", "max"):
+        run_available(idle_tolerant_stream(stream_table(spark, base, "count_feed"), sorted(parts), log,
+                                           f"{work}/checkpoint"))
     return log.latest(spark).select("source_id", "win_start", "win_end", "records", "cnt_sum")
 
 

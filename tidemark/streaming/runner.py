@@ -2,9 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
+@contextmanager
+def session_conf(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Set a session setting while queries start inside the block, then restore it.
+
+    Streaming settings such as the multiple-watermark policy are recorded in
+    the query's checkpoint at its first batch, so a restart keeps them.
+    """
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def run_available(writer: DataStreamWriter) -> StreamingQuery:
     """Process everything available now, in as many micro-batches as the source limits allow, then stop.
 

@@ -39,10 +39,11 @@ def anti_join(left: DataFrame, right: DataFrame, on: str | list[str]) -> DataFra
 def all_pairs(left: DataFrame, right_catalogue: DataFrame) -> DataFrame:
     """Distinct pairs of two sets: the Cartesian product of the de-duplicated sides.
 
-    The output is the product by definition; ``right_catalogue`` is the small
-    catalogue side and is broadcast to the other.
+    The output is the product by definition.  No broadcast is forced: the
+    planner broadcasts the catalogue side when its measured size allows and
+    falls back to a partitioned product otherwise.
     """
-    return left.distinct().crossJoin(F.broadcast(right_catalogue.distinct()))
+    return left.distinct().crossJoin(right_catalogue.distinct())
 
 
 def project(df: DataFrame, exprs: Mapping[str, Column | str]) -> DataFrame:

@@ -185,3 +185,16 @@ def test_arrival_lag_counts_match_model(spark, tables):
     assert got.keys() == want.keys()
     for k, v in want.items():
         assert got[k][:2] == v[:2] and got[k][2] == pytest.approx(v[2], abs=1e-3)
+
+
+def test_bulk_requests_round_trip(spark, small, tmp_path):
+    from tidemark.sinks.search_index import bulk_requests, read_bulk_documents, write_bulk_files
+    docs = payments.payment_index_documents(spark, small)
+    req = bulk_requests(docs, "province_revenue")
+    stats = req.select("actions", "bytes").collect()
+    assert all(r.actions <= 32 for r in stats) and sum(r.actions for r in stats) == docs.count()
+    path = str(tmp_path / "bulk")
+    write_bulk_files(req, path)
+    write_bulk_files(bulk_requests(docs, "province_revenue"), path)
+    back = {(r.doc_id, r.doc) for r in read_bulk_documents(spark, path).collect()}
+    assert back == {(r.doc_id, r.doc) for r in docs.collect()}

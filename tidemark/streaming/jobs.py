@@ -21,6 +21,7 @@ from tidemark.plans import ticks as tickp
 from tidemark.plans.words import count_words
 from tidemark.session import job_dir, read_table, stream_table
 from tidemark.sinks.keyed_log import KeyedLog
+from tidemark.sinks.search_index import bulk_requests, write_bulk_files
 from tidemark.sources import count_feed as cf
 from tidemark.sources import payments as pay
 from tidemark.streaming.runner import run_available, session_conf
@@ -34,10 +35,15 @@ def _keyed(df: DataFrame, log: KeyedLog, checkpoint: str) -> DataStreamWriter:
 # ------------------------------------------------------------------ payments
 
 def province_revenue_stream(payments: DataFrame, log: KeyedLog, checkpoint: str, delay: str = "2 seconds",
-                            size: str = payp.WINDOW) -> DataStreamWriter:
+                            size: str = payp.WINDOW, bulk_path: str | None = None,
+                            index: str = "province_revenue") -> DataStreamWriter:
     """The flagship: decode, watermark on createTime, revenue per province window, labelled,
     written as search-index documents keyed by doc_id.
 
+    Each micro-batch updates the keyed log and, with ``bulk_path``, stores its
+    bulk index requests (32 actions or 42 MB per request); run it with a
+    one-second processing-time trigger to flush at least every second.
+
     Copies stored twice share (partition, offset) and createTime; keying the
     de-duplication by createTime too lets the watermark expire its state.
     """
@@ -50,13 +56,23 @@ def province_revenue_stream(payments: DataFrame, log: KeyedLog, checkpoint: str,
                       .alias("doc_id"), "province", "pay_amount", "rowtime",
                       F.to_json(F.struct("province", "pay_amount", rowtime_text.alias("rowtime")),
                                 {"ignoreNullFields": "false"}).alias("doc"))
-    return _keyed(out, log, checkpoint)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        log.write_batch(batch, batch_id)
+        if bulk_path:
+            write_bulk_files(bulk_requests(batch, index), f"{bulk_path}/batch={batch_id}")
+        batch.unpersist()
+
+    return (out.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+            .foreachBatch(publish))
 
 
 def province_revenue_windows(spark: SparkSession, base: str) -> DataFrame:
     work = job_dir(spark, "province_revenue_windows")
     log = KeyedLog(f"{work}/index", ["doc_id"])
-    run_available(province_revenue_stream(stream_table(spark, base, "payment_msgs"), log, f"{work}/checkpoint"))
+    run_available(province_revenue_stream(stream_table(spark, base, "payment_msgs"), log, f"{work}/checkpoint",
+                                          bulk_path=f"{work}/bulk"))
     return log.latest(spark).select("province", "pay_amount", "rowtime")
 
 

@@ -111,3 +111,17 @@ def test_registered_functions(spark):
     assert (r.a, r.b, r.c, r.d, r.e, r.f) == ("pass_by_x", None, "杭州", None, 3, {"a": 2})
     df = spark.createDataFrame([("x",), (None,)], "s string")
     assert [x.t for x in df.select(pass_by_udf("s").alias("t")).collect()] == ["pass_by_x", None]
+
+
+def test_frame_files_round_trip(spark, tmp_path):
+    from tidemark.sources.framed import people_frames, read_frame_files, write_frame_files
+    # made-up people records for the test, with non-ASCII text and a negative age
+    people = spark.createDataFrame([(f"t{i:03d}", f"名{i}", f"t{i:03d}", i - 5, i % 2) for i in range(40)],
+                                   "sno string, name string, tel string, age int, tag int").repartition(3)
+    frames = people_frames(people, "sno")
+    written = write_frame_files(frames, str(tmp_path / "frames"), "sno").collect()
+    assert sum(r.frames for r in written) == 40
+    rows, bad = read_frame_files(spark, str(tmp_path / "frames"))
+    got = sorted(map(tuple, rows.collect()))
+    want = sorted((r.tag, r.name, r.tel, r.age) for r in people.collect())
+    assert got == want and bad.count() == 0

@@ -75,7 +75,7 @@ def test_keyed_log_replay_is_idempotent(spark, tmp_path):
     log.write_batch(batch, 0)
     log.write_batch(spark.createDataFrame([("a", 5)], "k string, v int"), 1)
     assert sorted(map(tuple, log.latest(spark).collect())) == [("a", 5), ("b", 2)]
-    assert log.changelog(spark).count() == 3
+    assert log.changelog(spark).count() == 3  # the replayed batch counts once
 
 
 def test_points_upsert_stream_equals_merge(spark, small, tmp_path):

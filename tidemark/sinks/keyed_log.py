@@ -1,20 +1,36 @@
 """An idempotent keyed log: the sink of updating streaming results.
 
-Each micro-batch of an update-mode query is written to its own folder
-``batch=<id>``; replaying a batch after a failure overwrites the same folder,
-so a batch is never counted twice.  Deletes are not forwarded (update mode
-emits only inserts and updates).  The current table is the newest row per
-key, read with one aggregation; ``order`` picks which row is newest
-(by default the batch id, or a column such as a write sequence for upserts).
+Each micro-batch of an update-mode query is written below ``batch=<id>`` in a
+fresh ``attempt=<id>`` folder; nothing is ever overwritten or deleted.  A
+failed attempt leaves no visible files (Spark commits a write's files only
+when the whole write succeeds), and when a batch is replayed after a failure
+readers keep a single committed attempt per batch, so a batch never counts
+twice.  Deletes are not forwarded (update mode emits only inserts and
+updates).  The current table is the newest row per key, read with one
+aggregation; ``order`` picks which row is newest (by default the batch id, or
+a column such as a write sequence for upserts).
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 BATCH = "batch"
+ATTEMPT = "attempt"
+
+
+def attempt_path(path: str) -> str:
+    """A new folder for one write attempt below ``path``."""
+    return f"{path.rstrip('/')}/{ATTEMPT}=w{uuid.uuid4().hex}"
+
+
+def one_attempt_per_batch(df: DataFrame) -> DataFrame:
+    """Keep the rows of the first committed attempt of each batch."""
+    chosen = df.groupBy(BATCH).agg(F.min(ATTEMPT).alias(ATTEMPT))
+    return df.join(chosen, [BATCH, ATTEMPT]).drop(ATTEMPT)
 
 
 class KeyedLog:
@@ -24,15 +40,16 @@ class KeyedLog:
         self.partition_by = list(partition_by)
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        """Write one micro-batch; a replay of the same batch id replaces it."""
-        w = df.write.mode("overwrite")
+        """Write one micro-batch as a new attempt; a replay adds an attempt readers ignore."""
+        w = df.write.mode("error")
         if self.partition_by:
             w = w.partitionBy(*self.partition_by)
-        w.parquet(f"{self.path}/{BATCH}={batch_id}")
+        w.parquet(attempt_path(f"{self.path}/{BATCH}={batch_id}"))
 
     def changelog(self, spark: SparkSession) -> DataFrame:
-        """Every row written, with its batch id."""
-        return spark.read.option("basePath", self.path).parquet(self.path)
+        """Every row written, with its batch id, each batch once."""
+        log = spark.read.option("basePath", self.path).parquet(self.path)
+        return one_attempt_per_batch(log.withColumn(ATTEMPT, F.col(ATTEMPT).cast("string")))
 
     def latest(self, spark: SparkSession, order: Sequence[str] = (BATCH,)) -> DataFrame:
         """Newest row per key by ``order``."""

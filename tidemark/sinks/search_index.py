@@ -15,6 +15,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from tidemark.sinks.keyed_log import ATTEMPT, attempt_path
 from tidemark.workers import ship_by_value
 
 ship_by_value(__name__)
@@ -58,13 +59,13 @@ def bulk_requests(docs: DataFrame, index: str, max_actions: int = MAX_ACTIONS, m
 
 
 def write_bulk_files(requests: DataFrame, path: str) -> None:
-    """Store bulk request bodies (a stand-in for sending them), one folder per write."""
-    requests.write.mode("overwrite").parquet(path)
+    """Store bulk request bodies (a stand-in for sending them) as a new attempt below ``path``."""
+    requests.write.mode("error").parquet(attempt_path(path))
 
 
 def read_bulk_documents(spark: SparkSession, path: str) -> DataFrame:
     """The index contents the stored requests produce: the last document sent per _id."""
-    req = spark.read.parquet(path)
+    req = spark.read.parquet(path).drop(ATTEMPT)
     lines = req.select("partition", "request", F.posexplode(
         F.split(F.regexp_replace("body", "\n$", ""), "\n")).alias("pos", "line"))
     lines = lines.withColumn("entry", F.floor(F.col("pos") / 2))

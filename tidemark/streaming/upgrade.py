@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import DataStreamWriter, StatefulProcessor, StatefulProcessorHandle
 
-from tidemark.sinks.keyed_log import KeyedLog
+from tidemark.sinks.keyed_log import KeyedLog, attempt_path
 from tidemark.workers import ship_by_value
 
 ship_by_value(__name__)
@@ -101,7 +101,7 @@ def old_job(ticks: DataFrame, totals: KeyedLog, side_path: str, checkpoint: str)
         batch.persist()
         totals.write_batch(batch.filter(F.col("kind") == "main").select("key", "total"), batch_id)
         (batch.filter(F.col("kind") == "side").select("source", "key", "n", "emitted_ms")
-         .write.mode("overwrite").parquet(f"{side_path}/batch={batch_id}"))
+         .write.mode("error").parquet(attempt_path(f"{side_path}/batch={batch_id}")))
         batch.unpersist()
 
     return out.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)

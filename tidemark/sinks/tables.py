@@ -50,3 +50,11 @@ def write_version(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
+
+
+def print_rows(df: DataFrame, rows: int = 20):
+    """Print every row: ``show`` for a batch, the console sink (unstarted writer) for a stream."""
+    if df.isStreaming:
+        return df.writeStream.format("console").option("truncate", "false").option("numRows", str(rows))
+    df.show(rows, truncate=False)
+    return None

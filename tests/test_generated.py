@@ -9,7 +9,7 @@ from tidemark.plans.words import count_words
 from tidemark.sinks.keyed_log import KeyedLog
 from tidemark.sinks.tables import print_rows
 from tidemark.sources.generated import RandomRange, RandomText, Sequence, datagen, sequence_source, text_lines
-from tidemark.streaming.jobs import _keyed
+from tidemark.streaming.jobs import keyed_update_writer
 from tidemark.streaming.runner import run_available
 
 FIELDS = {"id": Sequence(1), "score": RandomRange(1, 1000), "name": RandomText(12)}
@@ -51,7 +51,7 @@ def test_text_line_stream_word_count(spark, tmp_path):
     (folder / "a.txt").write_text("a b  a\n\nb c \n", encoding="utf-8")
     log = KeyedLog(str(tmp_path / "log"), ["word"])
     docs = text_lines(spark, str(folder)).select(F.lit(0).alias("doc_id"), F.col("line").alias("text"))
-    run_available(_keyed(count_words(docs), log, str(tmp_path / "ckpt")))
+    run_available(keyed_update_writer(count_words(docs), log, str(tmp_path / "ckpt")))
     got = {r.word: r["count"] for r in log.latest(spark).collect()}
     assert got == dict(Counter(["a", "b", "", "a", "", "b", "c"]))
 

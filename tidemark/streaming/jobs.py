@@ -27,7 +27,8 @@ from tidemark.sources import payments as pay
 from tidemark.streaming.runner import run_available, session_conf
 
 
-def _keyed(df: DataFrame, log: KeyedLog, checkpoint: str) -> DataStreamWriter:
+def keyed_update_writer(df: DataFrame, log: KeyedLog, checkpoint: str) -> DataStreamWriter:
+    """Update-mode writer that appends each micro-batch's changed rows to a keyed log."""
     return (df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
             .foreachBatch(lambda batch, batch_id: log.write_batch(batch, batch_id)))
 
@@ -124,7 +125,7 @@ def count_upsert_stream(feed: DataFrame, log: KeyedLog, checkpoint: str) -> Data
     totals = cfp.source_totals(rows)
     msgs = totals.select("source_id", "total", F.col("source_id").alias("key"),
                          F.to_json(F.struct("source_id", "total"), {"ignoreNullFields": "false"}).alias("value"))
-    return _keyed(msgs, log, checkpoint)
+    return keyed_update_writer(msgs, log, checkpoint)
 
 
 def count_upsert_changelog(spark: SparkSession, base: str) -> DataFrame:
@@ -143,7 +144,7 @@ def window_keyed_stream(feed: DataFrame, log: KeyedLog, checkpoint: str, kind: s
     """Per-source 5-second windows (``kind`` 'max' or 'count') into a table keyed by (source_id, win_start)."""
     rows = _typed_feed_stream(feed, delay)
     out = cfp.window_max(rows) if kind == "max" else cfp.window_count(rows)
-    return _keyed(out, log, checkpoint)
+    return keyed_update_writer(out, log, checkpoint)
 
 
 def _window_job(spark: SparkSession, base: str, kind: str, delay: str) -> DataFrame:
@@ -177,7 +178,7 @@ def idle_tolerant_stream(feed: DataFrame, partitions: list[int], log: KeyedLog,
         F.count(F.lit(1)).alias("records"), F.sum("cnt").cast("long").alias("cnt_sum"))
     out = g.select("source_id", F.col("w.start").alias("win_start"), F.col("w.end").alias("win_end"),
                    "records", "cnt_sum")
-    return _keyed(out, log, checkpoint)
+    return keyed_update_writer(out, log, checkpoint)
 
 
 def idle_tolerant_windows(spark: SparkSession, base: str) -> DataFrame:
@@ -222,7 +223,7 @@ def exactly_once_sink(spark: SparkSession, base: str) -> DataFrame:
 
 def key_totals_stream(ticks: DataFrame, log: KeyedLog, checkpoint: str) -> DataStreamWriter:
     """Incremental totals and row counts per key; state and position live in the checkpoint."""
-    return _keyed(tickp.key_totals(ticks), log, checkpoint)
+    return keyed_update_writer(tickp.key_totals(ticks), log, checkpoint)
 
 
 def resume_key_totals(spark: SparkSession, base: str) -> DataFrame:
@@ -265,7 +266,7 @@ def latest_value_stream(writes: DataFrame, log: KeyedLog, checkpoint: str) -> Da
     w = writes.filter(F.col("value").isNotNull())
     g = w.groupBy(*ts.SERIES).agg(F.max(F.struct("time", "write_seq", "value")).alias("p"))
     out = g.select(*ts.SERIES, F.col("p.time").alias("time"), F.col("p.value").alias("value"))
-    return _keyed(out, log, checkpoint)
+    return keyed_update_writer(out, log, checkpoint)
 
 
 def latest_value(spark: SparkSession, base: str) -> DataFrame:
@@ -279,7 +280,7 @@ def latest_value(spark: SparkSession, base: str) -> DataFrame:
 
 def word_count_stream(docs: DataFrame, log: KeyedLog, checkpoint: str) -> DataStreamWriter:
     """Streaming word count: updated counts per batch into a keyed log."""
-    return _keyed(count_words(docs), log, checkpoint)
+    return keyed_update_writer(count_words(docs), log, checkpoint)
 
 
 def word_count(spark: SparkSession, base: str) -> DataFrame:

@@ -24,10 +24,17 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 _BLOCK = "_block"
 
 
+# Session setting naming the block count of global scans; size it so a block is a few
+# hundred megabytes (for example input bytes / 256 MB).  Defaults to the shuffle partitions.
+BLOCKS_SETTING = "tidemark.scan.blocks"
+
+
 def _block_count(df: DataFrame, blocks: int | None) -> int:
     if blocks:
         return blocks
-    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    conf = df.sparkSession.conf
+    chosen = conf.get(BLOCKS_SETTING, None) or conf.get("spark.sql.shuffle.partitions")
+    return max(int(chosen), 1)
 
 
 def ranged_blocks(df: DataFrame, order: Sequence[str], blocks: int | None = None) -> DataFrame:

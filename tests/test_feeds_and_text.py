@@ -115,3 +115,20 @@ def test_words_match_model(spark, small):
     assert words.split_words(spark, small).count() == want_tokens
     got = {r.word: r["count"] for r in words.word_count(spark, small).collect()}
     assert got == dict(counts)
+
+
+def test_nested_fail_fast_and_quarantine(spark, odd):
+    from tidemark.sources.nested_json import decode_lines
+    lines = spark.read.parquet(f"{odd}/nested_lines.parquet")
+    rows, bad = decode_lines(lines)
+    assert rows.count() + bad.count() == lines.count()
+    assert bad.count() > 0
+    strict, _ = decode_lines(lines, fail_fast=True)
+    with pytest.raises(Exception, match="unreadable line"):
+        strict.collect()
+
+
+def test_feed_quarantine_holds_unparsed_times(spark, tables):
+    typed = count_feed.count_feed_typed(spark, tables)
+    q = count_feed.count_feed_quarantine(typed)
+    assert q.count() == typed.filter("ts IS NULL").count()

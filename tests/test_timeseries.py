@@ -154,3 +154,38 @@ def test_device_ingest_lag_matches_model(spark, tables):
         "device", F.unix_millis("day_start").alias("day"), "requests", "lag_max_ms", "late_requests").collect()
     got = {(r.device, r.day): (r.requests, r.lag_max_ms, r.late_requests) for r in rows}
     assert got == want
+
+
+def test_series_plus_table_function_equals_native(spark, medium):
+    from tidemark.functions.registry import register_series_plus
+    register_series_plus(spark)
+    devices.align_series(spark, medium).createOrReplaceTempView("aligned")
+    via_sql = spark.sql("SELECT a.time, p.plus FROM aligned a, LATERAL series_plus(a.speed, a.torque) p")
+    native = devices.series_plus(spark, medium)
+    assert sorted(map(tuple, via_sql.collect())) == sorted(map(tuple, native.collect()))
+
+
+def test_type_offenders_agree_with_the_check(spark, tables):
+    check = {r.series_path: r.non_integral + r.out_of_range for r in devices.catalog_type_check(spark, tables).collect()}
+    bad = devices.catalog_type_offenders(spark, tables).groupBy(
+        F.concat_ws(".", "device", "measurement").alias("p")).count().collect()
+    assert {r.p: r["count"] for r in bad} == {k: v for k, v in check.items() if v}
+
+
+def test_rollup_written_by_day(spark, small, tmp_path):
+    path = str(tmp_path / "rollup")
+    rollup = devices.device_hourly_rollup(spark, small)
+    devices.write_rollup(rollup, path)
+    back = spark.read.parquet(path)
+    assert back.count() == rollup.count() and "day" in back.columns
+
+
+def test_ingest_registers_unknown_series(spark, tables):
+    from tidemark.sources.device_ingest import undeclared_series
+    points = devices.ingest_device_records(spark, tables)
+    cat = devices.catalog(spark, tables)
+    new = undeclared_series(points, cat).collect()
+    declared = {(r.device, r.measurement) for r in cat.collect()}
+    seen = {(r.device, r.measurement) for r in points.select("device", "measurement").distinct().collect()}
+    assert {(r.device, r.measurement) for r in new} == seen - declared
+    assert all(r.data_type == "DOUBLE" for r in new)

@@ -61,3 +61,33 @@ def register_functions(spark: SparkSession) -> list[str]:
 def list_functions(spark: SparkSession) -> DataFrame:
     """Names of the registered user functions (``SHOW USER FUNCTIONS``)."""
     return spark.sql("SHOW USER FUNCTIONS")
+
+
+class SeriesPlusRows:
+    """Row-wise table function on two aligned series: ``(long)(a + b + addend)``.
+
+    Rows where either input is null or NaN give no output; the sum is in
+    double, truncated toward zero and clamped to the 64-bit range; ``addend``
+    is taken as a 32-bit float.  The DataFrame form
+    ``operators.timeseries.series_plus`` computes the same in generated code.
+    """
+
+    def eval(self, a, b, addend=0.0):
+        import math
+
+        import numpy as np
+
+        if a is None or b is None or math.isnan(a) or math.isnan(b):
+            return
+        x = a + b + float(np.float32(addend))
+        if math.isnan(x):
+            return
+        limit = 9223372036854775807
+        yield (limit if x >= 9.223372036854775807e18 else -limit - 1 if x <= -9.223372036854775808e18 else int(x),)
+
+
+def register_series_plus(spark: SparkSession, name: str = "series_plus") -> None:
+    """Register ``SeriesPlusRows`` for SQL, e.g. ``SELECT * FROM t, LATERAL series_plus(t.a, t.b)``."""
+    from pyspark.sql.functions import udtf
+
+    spark.udtf.register(name, udtf(SeriesPlusRows, returnType="plus: bigint"))

@@ -164,6 +164,33 @@ def reading_late_audit(spark: SparkSession, base: str, size: int = 3_600_000, de
                        F.col("_watermark").alias("watermark"))
 
 
+def write_rollup(rollup: DataFrame, path: str) -> None:
+    """Write an hourly rollup partitioned by its UTC day, as a new table version."""
+    from tidemark.functions.timefmt import utc_date
+
+    rollup.withColumn("day", utc_date("hour_start")).write.mode("error").partitionBy("day").parquet(path)
+
+
+def _integer_fit(v):
+    """(non-integral, integral but outside INT32) flags of a double; NaN is non-integral, infinities are integral."""
+    infinite = F.abs(v) == F.lit(float("inf"))
+    fractional = F.isnan(v) | (~infinite & (F.pmod(v, F.lit(1.0)) != F.lit(0.0)))
+    int32_out = ~fractional & ((v < F.lit(-2147483648.0)) | (v > F.lit(2147483647.0)))
+    return fractional, int32_out
+
+
+def catalog_type_offenders(spark: SparkSession, base: str) -> DataFrame:
+    """Stored rows that break their declared integer type (for the quarantine table)."""
+    r = readings(spark, base).dropDuplicates(["write_seq"]).filter(F.col("value").isNotNull())
+    types = catalog(spark, base).groupBy("series_path").agg(F.min("data_type").alias("data_type"))
+    fractional, int32_out = _integer_fit(F.col("value"))
+    j = r.withColumn("series_path", ts.series_path()).join(types, "series_path")
+    reason = (F.when(F.col("data_type").isin("INT32", "INT64") & fractional, "non_integral")
+              .when((F.col("data_type") == "INT32") & int32_out, "out_of_range"))
+    return j.select("write_seq", "device", "measurement", "time", "value", "data_type",
+                    reason.alias("reason")).filter(F.col("reason").isNotNull())
+
+
 def catalog_type_check(spark: SparkSession, base: str) -> DataFrame:
     """Stored values checked against declared types.
 
@@ -171,10 +198,7 @@ def catalog_type_check(spark: SparkSession, base: str) -> DataFrame:
     before the shuffle), so the catalog join sees one row per series.
     """
     r = readings(spark, base).dropDuplicates(["write_seq"]).filter(F.col("value").isNotNull())
-    v = F.col("value")
-    infinite = F.abs(v) == F.lit(float("inf"))
-    fractional = F.isnan(v) | (~infinite & (F.pmod(v, F.lit(1.0)) != F.lit(0.0)))
-    int32_out = ~fractional & ((v < F.lit(-2147483648.0)) | (v > F.lit(2147483647.0)))
+    fractional, int32_out = _integer_fit(F.col("value"))
     per_series = r.groupBy("device", "measurement").agg(
         F.count(F.lit(1)).alias("values"), F.count(F.when(fractional, 1)).alias("_fractional"),
         F.count(F.when(int32_out, 1)).alias("_int32_out")).withColumn("series_path", ts.series_path())

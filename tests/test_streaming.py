@@ -149,3 +149,39 @@ def test_alerts_stream_one_per_row(spark, small, tmp_path):
     got = Counter(r.account_id for r in spark.read.parquet(sink).collect())
     want = Counter(r.account_id for r in read_table(spark, small, "transactions").collect())
     assert got == want
+
+
+def test_province_stream_resumes_within_bounds(spark, medium, tmp_path):
+    from tidemark.functions.labels import PROVINCES
+    log = payments.payment_log(spark, medium)
+    first, rest = halves(log.withColumn("_ts", F.unix_micros("broker_ts")), "_ts")
+    src, ckpt = str(tmp_path / "topic"), str(tmp_path / "ckpt")
+    index = KeyedLog(str(tmp_path / "index"), ["doc_id"])
+    write_part(first.drop("_ts"), src, "a")
+    run_available(jobs.province_revenue_stream(stream_folder(spark, src, log), index, ckpt))
+    write_part(rest.drop("_ts"), src, "b")
+    run_available(jobs.province_revenue_stream(stream_folder(spark, src, log), index, ckpt))
+    got = {(r.province, r.rowtime): r.pay_amount for r in index.latest(spark).collect()}
+    upper = {(r.province, r.rowtime): r.pay_amount for r in payments.province_revenue_backfill(spark, medium).collect()}
+    late = {}
+    for r in payments.payment_late_audit(spark, medium).collect():
+        key = (PROVINCES[r.province_id], r.window_start)
+        late[key] = late.get(key, 0.0) + r.pay_amount
+    for key, u in upper.items():
+        lower = u - late.get(key, 0.0)
+        on_time = key not in late or late[key] < u - 1e-9
+        if key in got:
+            assert lower - 1e-6 <= got[key] <= u + 1e-6
+        else:
+            assert not on_time or abs(lower) < 1e-9
+    assert set(got) <= set(upper)
+
+
+def test_stream_join_with_time_bound(spark, small, tmp_path):
+    sink = str(tmp_path / "out")
+    run_available(jobs.payment_order_stream(stream_table(spark, small, "payment_msgs"),
+                                            stream_table(spark, small, "order_msgs"), sink,
+                                            str(tmp_path / "ckpt"), within="3 days"))
+    got = Counter(map(tuple, spark.read.parquet(sink).collect()))
+    want = Counter(map(tuple, payments.payment_order_join(spark, small).collect()))
+    assert got == want

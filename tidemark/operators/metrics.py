@@ -17,14 +17,17 @@ def metric_columns(value: str) -> list[Column]:
             pct.alias("_pct")]
 
 
-def observe_metrics(df: DataFrame, value: str, name: str = "metrics") -> tuple[DataFrame, Observation]:
+def observe_metrics(df: DataFrame, value: str, name: str = "metrics") -> tuple[DataFrame, Observation | str]:
     """Pass ``df`` through unchanged while collecting its metrics in the same pass.
 
-    The metrics are available from the returned Observation once an action on
-    the returned DataFrame has run (per micro-batch when streaming).
+    Batch: the metrics are in the returned Observation once an action on the
+    returned DataFrame has run.  Stream: they are published with every
+    micro-batch under ``name`` in the query progress (``observedMetrics``).
     """
-    obs = Observation(name)
     cols = metric_columns(value)
+    if df.isStreaming:
+        return df.observe(name, *cols), name
+    obs = Observation(name)
     return df.observe(obs, *cols), obs
 
 

@@ -198,3 +198,17 @@ def test_bulk_requests_round_trip(spark, small, tmp_path):
     write_bulk_files(bulk_requests(docs, "province_revenue"), path)
     back = {(r.doc_id, r.doc) for r in read_bulk_documents(spark, path).collect()}
     assert back == {(r.doc_id, r.doc) for r in docs.collect()}
+
+
+def test_broker_shaped_records_decode_the_same(spark, small):
+    from tidemark.sources.payments import from_broker, to_broker, valid_payments
+    log = payments.payment_log(spark, small)
+    broker = log.select("topic", "partition", "offset", F.col("msg_key").cast("binary").alias("key"),
+                        F.col("value").cast("binary").alias("value"), F.col("broker_ts").alias("timestamp"))
+    back = from_broker(broker)
+    assert sorted(map(tuple, valid_payments(back).collect())) == sorted(map(tuple, valid_payments(log).collect()))
+    out = to_broker(payments.payment_republish(spark, small), "payments_out")
+    assert out.columns == ["topic", "key", "value", "partition"]
+    decoded = valid_payments(out.select(F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"),
+                                        F.col("value").cast("string").alias("value")))
+    assert decoded.count() == out.count()

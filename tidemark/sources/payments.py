@@ -179,3 +179,16 @@ def replay_from(log: DataFrame, starts: dict[int, int] | None = None, mode: str
     m = F.create_map(*[x for p, o in sorted(starts.items()) for x in (F.lit(int(p)), F.lit(int(o)))])
     start = F.coalesce(F.try_element_at(m, F.col("partition")), F.lit(None).cast("long"))
     return base.filter(start.isNull() | (F.col("offset") >= start))
+
+
+def from_broker(records: DataFrame) -> DataFrame:
+    """Records of a message-broker source (binary key and value, ``timestamp``) in the
+    archived-log shape used here: topic, partition, offset, msg_key, value, broker_ts."""
+    return records.select("topic", "partition", "offset", F.col("key").cast("string").alias("msg_key"),
+                          F.col("value").cast("string").alias("value"), F.col("timestamp").alias("broker_ts"))
+
+
+def to_broker(messages: DataFrame, topic: str) -> DataFrame:
+    """Keyed messages (key, value, out_partition) in the shape a broker sink writes."""
+    return messages.select(F.lit(topic).alias("topic"), F.col("key").cast("binary").alias("key"),
+                           F.col("value").cast("binary").alias("value"), F.col("out_partition").alias("partition"))

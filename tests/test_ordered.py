@@ -35,3 +35,15 @@ def test_keyed_scan_matches_pandas(spark):
     merged = got.merge(p, on="id", suffixes=("", "_want"))
     assert len(merged) == 500
     assert (merged.pos == merged.pos_want).all() and (merged.run == merged.run_want).all()
+
+
+def test_keyed_scan_with_a_hot_key(spark):
+    # one key holds a third of the rows, spread over many time buckets
+    rows = [(0 if i % 3 == 0 else i % 50, i, i % 13, i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k int, t long, v long, id long")
+    got = keyed_scan(df, ["k"], ["t", "id"], time_bucket("t", 50), value="v", position="pos", running="run").toPandas()
+    p = df.toPandas().sort_values(["k", "t", "id"])
+    p["pos"] = p.groupby("k").cumcount() + 1
+    p["run"] = p.groupby("k")["v"].cumsum()
+    m = got.merge(p, on="id", suffixes=("", "_want"))
+    assert len(m) == 3000 and (m.pos == m.pos_want).all() and (m.run == m.run_want).all()

@@ -93,15 +93,20 @@ def prefixed_names(students: DataFrame) -> DataFrame:
 
 
 def sql_functions(spark: SparkSession, base: str) -> DataFrame:
-    """The registered functions called from SQL over students and decoded payments."""
+    """The registered functions called by name from SQL and from the DataFrame API over students.
+
+    ``functions.registry.list_functions`` lists what is registered.
+    """
     students, = _tables(spark, base, "students")
     register_functions(spark)
     students.createOrReplaceTempView("students")
-    return spark.sql("""SELECT sno, pass_by(name) AS tagged,
-                               person_row(name, age).name AS row_name, person_row(name, age).age AS row_age,
-                               province_name(pmod(hash(sno), 9) - 1) AS sample_province,
-                               size(map_keys(to_multiset(split(name, '')))) AS distinct_chars
-                        FROM students""")
+    via_sql = spark.sql("""SELECT sno, pass_by(name) AS tagged,
+                                  person_row(name, age).name AS row_name, person_row(name, age).age AS row_age,
+                                  province_name(pmod(hash(sno), 9) - 1) AS sample_province,
+                                  size(map_keys(to_multiset(split(name, '')))) AS distinct_chars
+                           FROM students""")
+    via_api = students.select("sno", F.call_function("pass_by", F.col("name")).alias("tagged_by_api"))
+    return via_sql.join(via_api, "sno")
 
 
 def make_row(spark: SparkSession, base: str) -> DataFrame:

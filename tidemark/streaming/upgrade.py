@@ -16,7 +16,6 @@ The new job runs on a new checkpoint, so nothing is counted twice or missed.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -123,28 +122,34 @@ def committed_files(spark: SparkSession, checkpoint: str) -> DataFrame:
 _SCHEME = r"^([A-Za-z][A-Za-z0-9+.-]*):/+"
 
 
-def normalise_path(path: str) -> str:
+def normalised_path(path):
     """One spelling per file URI ('file:///x' and 'file:/x' are the same file)."""
-    return re.sub(_SCHEME, r"\1:/", path)
+    return F.regexp_replace(path, _SCHEME, "$1:/")
 
 
-def new_job(ticks: DataFrame, initial: DataFrame, skip_paths: list[str], totals: KeyedLog,
+def new_job(ticks: DataFrame, initial: DataFrame, already_read: DataFrame | None, totals: KeyedLog,
             checkpoint: str) -> DataStreamWriter:
-    """The new job, starting from ``initial`` state and skipping already-read files."""
+    """The new job, starting from ``initial`` state and skipping the files in ``already_read``.
+
+    The skip is a stream-static anti join on the normalised file path, so the
+    list of files read before the switch stays distributed however long it is.
+    """
     use_rocksdb(ticks.sparkSession)
-    skip = sorted({normalise_path(p) for p in skip_paths})
-    file_path = F.regexp_replace(F.col("_metadata.file_path"), _SCHEME, "$1:/")
-    rest = ticks.filter(~file_path.isin(skip)) if skip else ticks
+    rest = ticks
+    if already_read is not None:
+        rows = ticks.withColumn("_file", normalised_path(F.col("_metadata.file_path")))
+        done = already_read.select(normalised_path(F.col("path")).alias("_file"))
+        rest = rows.join(done, "_file", "left_anti").drop("_file")
     out = rest.select("key", "n").groupBy("key").transformWithStateInPandas(
         NewTotals(), NEW_OUT, "Update", "None", initialState=initial.groupBy("key"))
     return (out.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
             .foreachBatch(lambda batch, batch_id: totals.write_batch(batch, batch_id)))
 
 
-def switch(spark: SparkSession, old_checkpoint: str, totals: KeyedLog) -> tuple[DataFrame, list[str]]:
+def switch(spark: SparkSession, old_checkpoint: str, totals: KeyedLog) -> tuple[DataFrame, DataFrame]:
     """Hand-over: the old state (also seeded into the new job's table, so keys the new
-    job never sees keep their totals) and the list of files already read."""
+    job never sees keep their totals) and the files already read, both pinned by a
+    reliable checkpoint."""
     state = saved_state(spark, old_checkpoint).checkpoint()
     totals.write_batch(state, -1)
-    paths = [r.path for r in committed_files(spark, old_checkpoint).collect()]
-    return state, paths
+    return state, committed_files(spark, old_checkpoint).checkpoint()

@@ -185,3 +185,16 @@ def test_stream_join_with_time_bound(spark, small, tmp_path):
     got = Counter(map(tuple, spark.read.parquet(sink).collect()))
     want = Counter(map(tuple, payments.payment_order_join(spark, small).collect()))
     assert got == want
+
+
+def test_replay_stream_resumes_after_committed_position(spark, small, tmp_path):
+    log = payments.payment_log(spark, small)
+    first, rest = halves(log, "offset")
+    src, sink, ckpt = str(tmp_path / "topic"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    write_part(first, src, "a")
+    run_available(jobs.replay_stream(stream_folder(spark, src, log), sink, ckpt, {0: 5}))
+    write_part(rest, src, "b")
+    run_available(jobs.replay_stream(stream_folder(spark, src, log), sink, ckpt, {0: 5}))
+    got = Counter(map(tuple, spark.read.parquet(sink).collect()))
+    want = Counter(map(tuple, payments.payment_offset_replay(spark, small, {0: 5}).collect()))
+    assert got == want

@@ -289,3 +289,18 @@ def word_count(spark: SparkSession, base: str) -> DataFrame:
     run_available(word_count_stream(stream_table(spark, base, "documents").select("doc_id", "text"), log,
                                     f"{work}/checkpoint"))
     return log.latest(spark).select("word", "count")
+
+
+# ------------------------------------------------------------------ topic replay
+
+def replay_stream(log: DataFrame, sink: str, checkpoint: str, starts: dict[int, int] | None = None,
+                  mode: str = "offsets") -> DataStreamWriter:
+    """Replay an archived topic as a stream from chosen start positions.
+
+    The start map applies to the first run only in effect: a run on an
+    existing checkpoint continues after the last committed micro-batch.
+    Stored copies of a record are dropped by (partition, offset).
+    """
+    rows = pay.replay_from(log, starts, mode)
+    return (rows.writeStream.format("parquet").outputMode("append").option("path", sink)
+            .option("checkpointLocation", checkpoint))

@@ -212,3 +212,22 @@ def test_broker_shaped_records_decode_the_same(spark, small):
     decoded = valid_payments(out.select(F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"),
                                         F.col("value").cast("string").alias("value")))
     assert decoded.count() == out.count()
+
+
+def test_product_revenue_matches_model(spark, tables):
+    import pandas as pd
+    orders = pd.read_parquet(f"{tables}/order_msgs.parquet").drop_duplicates("order_id").set_index("order_id")
+    want = defaultdict(lambda: [0, set(), 0.0])
+    for r in valid_records(tables):
+        if r["order_id"] not in orders.index:
+            continue
+        pid = orders.loc[r["order_id"], "product_id"].strip().lower()
+        day = window_start(r["event_time"], 86_400_000_000)
+        w = want[(pid, day)]
+        w[0] += 1
+        w[1].add(r["order_id"])
+        w[2] += r["pay_amount"]
+    got = {(r.product_id, micros(r.day_start)): r for r in payments.product_revenue_daily(spark, tables).collect()}
+    assert got.keys() == want.keys()
+    for k, (n, ids, amt) in want.items():
+        assert got[k].payments == n and got[k].orders == len(ids) and got[k].revenue == pytest.approx(amt)

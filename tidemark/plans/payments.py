@@ -245,3 +245,25 @@ def payment_redeliveries(spark: SparkSession, base: str) -> DataFrame:
         "order_id", "create_time", "pay_amount", "deliveries",
         F.col("_first.partition").alias("first_partition"), F.col("_first.offset").alias("first_offset"),
         F.col("_last.partition").alias("last_partition"), F.col("_last.offset").alias("last_offset"))
+
+
+def product_key(col: str = "product_id"):
+    """Product id as one spelling: trimmed and lower case (producers differ in both)."""
+    return F.lower(F.trim(F.col(col)))
+
+
+def product_revenue_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Paid revenue per product and UTC day of payment.
+
+    Valid payments are joined to their order (repeated order messages count
+    once) and summed per normalised product id.  Products are skewed; the sum
+    is combined per task before the shuffle, so a best-selling product does
+    not land whole in one task.
+    """
+    valid = pay.valid_payments(payment_log(spark, base), cluster_by="order_id")
+    orders = distinct_orders(order_log(spark, base)).select("order_id", product_key().alias("product_id"))
+    j = valid.join(orders, "order_id")
+    g = j.groupBy("product_id", F.window("event_time", "1 day").alias("w")).agg(
+        F.count(F.lit(1)).alias("payments"), F.countDistinct("order_id").alias("orders"),
+        F.sum("pay_amount").alias("revenue"))
+    return g.select("product_id", F.col("w.start").alias("day_start"), "payments", "orders", "revenue")

@@ -1,6 +1,5 @@
 """Parallel order-dependent scans equal their single-task definitions."""
 
-import pandas as pd
 from pyspark.sql import Window, functions as F
 
 from tidemark.operators.keyed import time_bucket

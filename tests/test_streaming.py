@@ -86,6 +86,7 @@ def test_points_upsert_stream_equals_merge(spark, small, tmp_path):
     ckpt = str(tmp_path / "ckpt")
     write_part(first, src, "a")
     run_available(jobs.points_upsert_stream(stream_folder(spark, src, r), table, ckpt))
+    table.compact(spark, order=("write_seq",))
     write_part(rest, src, "b")
     run_available(jobs.points_upsert_stream(stream_folder(spark, src, r), table, ckpt))
     got = sorted(map(tuple, jobs.points_table(table, spark).collect()), key=str)
@@ -198,3 +199,25 @@ def test_replay_stream_resumes_after_committed_position(spark, small, tmp_path):
     got = Counter(map(tuple, spark.read.parquet(sink).collect()))
     want = Counter(map(tuple, payments.payment_offset_replay(spark, small, {0: 5}).collect()))
     assert got == want
+
+
+def test_keyed_log_compaction_keeps_the_newest_rows(spark, tmp_path):
+    log = KeyedLog(str(tmp_path / "log"), ["k"])
+    log.write_batch(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int"), 0)
+    log.write_batch(spark.createDataFrame([("a", 3)], "k string, v int"), 1)
+    assert log.compact(spark) == 1
+    log.write_batch(spark.createDataFrame([("b", 7), ("c", 9)], "k string, v int"), 2)
+    log.write_batch(spark.createDataFrame([("b", 7), ("c", 9)], "k string, v int"), 2)  # a replayed batch
+    assert sorted(map(tuple, log.latest(spark).collect())) == [("a", 3), ("b", 7), ("c", 9)]
+    assert log.compact(spark) == 2 and log.compact(spark) == 2
+    log.write_batch(spark.createDataFrame([("a", 4)], "k string, v int"), 3)
+    assert sorted(map(tuple, log.latest(spark).collect())) == [("a", 4), ("b", 7), ("c", 9)]
+
+
+def test_compacted_upsert_table_orders_by_write_seq(spark, tmp_path):
+    table = KeyedLog(str(tmp_path / "points"), ["k"])
+    table.write_batch(spark.createDataFrame([("a", 1.0, 5), ("b", 2.0, 1)], "k string, value double, write_seq long"), 0)
+    table.compact(spark, order=("write_seq",))
+    table.write_batch(spark.createDataFrame([("a", 9.0, 3), ("b", 8.0, 4)], "k string, value double, write_seq long"), 1)
+    got = sorted(map(tuple, table.latest(spark, order=("write_seq",)).collect()))
+    assert got == [("a", 1.0, 5), ("b", 8.0, 4)]

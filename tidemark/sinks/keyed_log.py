@@ -9,6 +9,11 @@ twice.  Deletes are not forwarded (update mode emits only inserts and
 updates).  The current table is the newest row per key, read with one
 aggregation; ``order`` picks which row is newest (by default the batch id, or
 a column such as a write sequence for upserts).
+
+``compact`` bounds the cost of reading: it writes a snapshot of the newest row
+per key up to a batch (under ``_snapshot``, which plain reads of the log
+skip), and later reads take the newest snapshot plus only the batches after
+it, selected by partition pruning.  Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -20,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 BATCH = "batch"
 ATTEMPT = "attempt"
+SNAPSHOT = "_snapshot"
+UPTO = "upto"
 
 
 def attempt_path(path: str) -> str:
@@ -46,14 +53,50 @@ class KeyedLog:
             w = w.partitionBy(*self.partition_by)
         w.parquet(attempt_path(f"{self.path}/{BATCH}={batch_id}"))
 
-    def changelog(self, spark: SparkSession) -> DataFrame:
-        """Every row written, with its batch id, each batch once."""
+    def changelog(self, spark: SparkSession, after: int | None = None) -> DataFrame:
+        """Every row written (after batch ``after`` when given), with its batch id, each batch once."""
         log = spark.read.option("basePath", self.path).parquet(self.path)
+        if after is not None:
+            log = log.filter(F.col(BATCH) > after)
         return one_attempt_per_batch(log.withColumn(ATTEMPT, F.col(ATTEMPT).cast("string")))
 
+    def _snapshot(self, spark: SparkSession) -> tuple[int, DataFrame] | None:
+        """The newest committed snapshot and the batch it covers, if any."""
+        root = f"{self.path}/{SNAPSHOT}"
+        try:
+            snaps = spark.read.option("basePath", root).parquet(root)
+        except Exception as err:  # no snapshot written yet
+            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+                raise
+            return None
+        upto = snaps.agg(F.max(UPTO)).first()[0]
+        if upto is None:
+            return None
+        rows = snaps.filter(F.col(UPTO) == upto).withColumn(ATTEMPT, F.col(ATTEMPT).cast("string"))
+        first = rows.agg(F.min(ATTEMPT)).first()[0]
+        return int(upto), rows.filter(F.col(ATTEMPT) == first).drop(ATTEMPT, UPTO)
+
     def latest(self, spark: SparkSession, order: Sequence[str] = (BATCH,)) -> DataFrame:
         """Newest row per key by ``order``."""
-        log = self.changelog(spark)
+        snap = self._snapshot(spark)
+        if snap is None:
+            log = self.changelog(spark)
+        else:
+            upto, rows = snap
+            log = self.changelog(spark, after=upto)
+            log = rows.unionByName(log, allowMissingColumns=True)
         values = [c for c in log.columns if c not in self.keys and c != BATCH and c not in self.partition_by]
         newest = F.max_by(F.struct(*values), F.struct(*order))
         return log.groupBy(*self.keys).agg(newest.alias("_v")).select(*self.keys, "_v.*")
+
+    def compact(self, spark: SparkSession, order: Sequence[str] = (BATCH,)) -> int | None:
+        """Snapshot the newest row per key up to the last batch written; returns that batch id."""
+        upto = self.changelog(spark).agg(F.max(BATCH)).first()[0]
+        if upto is None:
+            return None
+        snap = self._snapshot(spark)
+        if snap is not None and snap[0] >= upto:
+            return snap[0]
+        current = self.latest(spark, order).withColumn(BATCH, F.lit(int(upto)))
+        current.write.mode("error").parquet(attempt_path(f"{self.path}/{SNAPSHOT}/{UPTO}={upto}"))
+        return int(upto)

@@ -55,7 +55,10 @@ def write_frame_files(frames: DataFrame, folder: str, order: str) -> DataFrame:
 
     Returns one row per file written: path, frames, bytes.  Files are written
     by the executors through pyarrow's file systems, so ``folder`` may be any
-    URI they can reach.
+    URI they can reach.  A file's name depends only on the write and the
+    partition, and it is first written under a temporary name and then moved
+    into place, so a retried or speculative task replaces its own file instead
+    of adding a second one.
     """
     out_schema = T.StructType([T.StructField("path", T.StringType()), T.StructField("frames", T.LongType()),
                                T.StructField("bytes", T.LongType())])
@@ -64,6 +67,8 @@ def write_frame_files(frames: DataFrame, folder: str, order: str) -> DataFrame:
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs
+        from pyspark import TaskContext
+
         chunks = list(batches)
         if not chunks:
             return
@@ -72,11 +77,14 @@ def write_frame_files(frames: DataFrame, folder: str, order: str) -> DataFrame:
             return
         pdf = pdf.sort_values(order, kind="stable")
         blob = b"".join(bytes.fromhex(h) for h in pdf["frame_hex"])
-        path = f"{base}/part-{run}-{uuid.uuid4().hex[:8]}.bin"
+        ctx = TaskContext.get()
+        path = f"{base}/part-{run}-{ctx.partitionId():05d}.bin"
         filesystem, inner = fs.FileSystem.from_uri(path)
         filesystem.create_dir(inner.rsplit("/", 1)[0], recursive=True)
-        with filesystem.open_output_stream(inner) as out:
+        staging = f"{inner}.attempt-{ctx.taskAttemptId()}"
+        with filesystem.open_output_stream(staging) as out:
             out.write(blob)
+        filesystem.move(staging, inner)
         yield pd.DataFrame({"path": [path], "frames": [len(pdf)], "bytes": [len(blob)]})
 
     return frames.select(order, "frame_hex").mapInPandas(write, out_schema)

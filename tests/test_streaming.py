@@ -221,3 +221,15 @@ def test_compacted_upsert_table_orders_by_write_seq(spark, tmp_path):
     table.write_batch(spark.createDataFrame([("a", 9.0, 3), ("b", 8.0, 4)], "k string, value double, write_seq long"), 1)
     got = sorted(map(tuple, table.latest(spark, order=("write_seq",)).collect()))
     assert got == [("a", 1.0, 5), ("b", 8.0, 4)]
+
+
+def test_writer_compacts_every_few_batches(spark, small, tmp_path):
+    t = read_table(spark, small, "tick_log")
+    src, log = str(tmp_path / "in"), KeyedLog(str(tmp_path / "log"), ["key"])
+    for i, part in enumerate(t.randomSplit([1.0] * 4, seed=3)):
+        write_part(part, src, f"p{i}")
+    stream = spark.readStream.schema(t.schema).option("maxFilesPerTrigger", "1").parquet(src)
+    run_available(jobs.keyed_update_writer(ticks.key_totals(stream), log, str(tmp_path / "ckpt"), compact_every=2))
+    assert os.path.isdir(os.path.join(str(tmp_path / "log"), "_snapshot"))
+    got = {r.key: (r.total, r.events) for r in log.latest(spark).collect()}
+    assert got == {r.key: (r.total, r.events) for r in ticks.key_totals(t).collect()}

@@ -27,10 +27,16 @@ from tidemark.sources import payments as pay
 from tidemark.streaming.runner import run_available, session_conf
 
 
-def keyed_update_writer(df: DataFrame, log: KeyedLog, checkpoint: str) -> DataStreamWriter:
-    """Update-mode writer that appends each micro-batch's changed rows to a keyed log."""
-    return (df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda batch, batch_id: log.write_batch(batch, batch_id)))
+def keyed_update_writer(df: DataFrame, log: KeyedLog, checkpoint: str,
+                        compact_every: int | None = None) -> DataStreamWriter:
+    """Update-mode writer that appends each micro-batch's changed rows to a keyed log,
+    compacting the log every ``compact_every`` batches when given."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        log.write_batch(batch, batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            log.compact(batch.sparkSession)
+
+    return (df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write))
 
 
 # ------------------------------------------------------------------ payments
@@ -235,7 +241,8 @@ def resume_key_totals(spark: SparkSession, base: str) -> DataFrame:
 
 # ------------------------------------------------------------------ device writes
 
-def points_upsert_stream(writes: DataFrame, table: KeyedLog, checkpoint: str) -> DataStreamWriter:
+def points_upsert_stream(writes: DataFrame, table: KeyedLog, checkpoint: str,
+                         compact_every: int | None = None) -> DataStreamWriter:
     """Upsert device writes into a stored points table keyed by (series, time).
 
     Each micro-batch is reduced to its newest write per key and stored as a
@@ -245,6 +252,8 @@ def points_upsert_stream(writes: DataFrame, table: KeyedLog, checkpoint: str) ->
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.write_batch(ts.with_layout(ts.merge_points(batch)), batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            table.compact(batch.sparkSession, order=("write_seq",))
 
     return (writes.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
             .foreachBatch(upsert))

@@ -99,6 +99,7 @@ def add_days(ts: Column | str, days: int) -> Column:
 
 
 def add_seconds(ts: Column | str, seconds: float) -> Column:
+    """Exact second arithmetic (negative to subtract)."""
     return _col(ts) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(seconds))
 
 

@@ -32,6 +32,7 @@ def split_path(path: str) -> tuple[str, str]:
 
 
 def series_path() -> Column:
+    """Series path 'device.measurement'."""
     return F.concat_ws(".", F.col("device"), F.col("measurement"))
 
 

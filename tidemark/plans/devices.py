@@ -18,18 +18,22 @@ PROBE_DAY = 1772496000000   # 2026-03-03 00:00 UTC
 
 
 def readings(spark: SparkSession, base: str) -> DataFrame:
+    """Stored device writes."""
     return read_table(spark, base, "readings")
 
 
 def catalog(spark: SparkSession, base: str) -> DataFrame:
+    """Series declarations."""
     return read_table(spark, base, "series_catalog")
 
 
 def merged(spark: SparkSession, base: str) -> DataFrame:
+    """Merged points: the last write of each (series, time)."""
     return ts.merge_points(readings(spark, base))
 
 
 def merge_points(spark: SparkSession, base: str) -> DataFrame:
+    """Merged points with the write sequence of each winning write."""
     return merged(spark, base).select("device", "measurement", "time", "value", "write_seq")
 
 
@@ -62,32 +66,39 @@ def register_series(spark: SparkSession, catalog_path: str, candidates: DataFram
 
 
 def ingest_device_records(spark: SparkSession, base: str) -> DataFrame:
+    """Typed points from raw device requests (malformed requests and bad values set aside)."""
     points, _ = ingest_records(read_table(spark, base, "device_records"), catalog(spark, base))
     return points
 
 
 def align_series(spark: SparkSession, base: str) -> DataFrame:
+    """The reference device's listed measurements aligned by time."""
     return ts.align(readings(spark, base), DEVICE, MEASUREMENTS)
 
 
 def range_scan(spark: SparkSession, base: str) -> DataFrame:
+    """Merged points of two series of the reference device over one UTC day."""
     return ts.range_scan(readings(spark, base), [f"{DEVICE}.speed", f"{DEVICE}.temperature"],
                          PROBE_DAY, PROBE_DAY + DAY_MS)
 
 
 def last_point(spark: SparkSession, base: str) -> DataFrame:
+    """Newest time and merged value of every series."""
     return ts.last_point(readings(spark, base))
 
 
 def first_last_value(spark: SparkSession, base: str) -> DataFrame:
+    """Merged values at the first and last time of every series."""
     return ts.first_last_value(readings(spark, base))
 
 
 def series_extremes(spark: SparkSession, base: str) -> DataFrame:
+    """First and last time and smallest and largest value of every series."""
     return ts.series_extremes(merged(spark, base))
 
 
 def series_count_avg(spark: SparkSession, base: str) -> DataFrame:
+    """Merged point count and mean value of every series."""
     return ts.series_count_avg(merged(spark, base))
 
 
@@ -103,28 +114,34 @@ def fill_previous(spark: SparkSession, base: str, device: str = DEVICE, day: int
 
 
 def sample_points(spark: SparkSession, base: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """Repeatable uniform sample of ``k`` merged points per series."""
     return ts.sample_points(merged(spark, base), k, seed).select("device", "measurement", "time", "value")
 
 
 def series_arith(spark: SparkSession, base: str) -> DataFrame:
+    """speed + torque of the reference device per time (null when either is missing)."""
     a = ts.align(readings(spark, base), DEVICE, ("speed", "torque"))
     return a.select("time", (F.col("speed") + F.col("torque")).alias("speed_plus_torque"))
 
 
 def sdt_downsample(spark: SparkSession, base: str) -> DataFrame:
+    """Swinging-door compression of every series (deviation 0.01, gaps 2 and 10 ms)."""
     return ts.sdt_downsample(merged(spark, base), 0.01, 2, 10)
 
 
 def delete_points(spark: SparkSession, base: str, path: str = f"{DEVICE}.temperature",
                   up_to: int = PROBE_DAY) -> DataFrame:
+    """Merged points without one series' points up to a time."""
     return ts.delete_up_to(merged(spark, base), path, up_to).select("device", "measurement", "time", "value")
 
 
 def drop_series(spark: SparkSession, base: str, group: str = "root.site03") -> DataFrame:
+    """Merged points outside a dropped storage group."""
     return ts.outside_group(merged(spark, base), group).select("device", "measurement", "time", "value")
 
 
 def drop_group_from_catalog(spark: SparkSession, base: str, group: str = "root.site03") -> DataFrame:
+    """Catalog rows outside a dropped storage group."""
     return ts.outside_group(catalog(spark, base), group)
 
 
@@ -134,15 +151,18 @@ def limit_rows(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
 
 
 def series_plus(spark: SparkSession, base: str, addend: float = 0.0) -> DataFrame:
+    """Integer part of speed + torque + addend on the reference device's aligned rows."""
     a = ts.align(readings(spark, base), DEVICE, ("speed", "torque"))
     return ts.series_plus(a, "speed", "torque", addend)
 
 
 def heartbeat_alert(spark: SparkSession, base: str) -> DataFrame:
+    """Minutes of the data week in which fewer than two devices reported a measurement."""
     return ts.heartbeat(readings(spark, base), SPAN_START, SPAN_END, 60_000, 2)
 
 
 def device_hourly_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly count, extremes, mean, first and last value of every series."""
     return ts.hourly_rollup(merged(spark, base))
 
 

@@ -10,6 +10,7 @@ from tidemark.sources.nested_json import decode_lines
 
 
 def nested_json_decode(spark: SparkSession, base: str) -> DataFrame:
+    """Typed rows of the JSON lines that decode."""
     rows, _ = decode_lines(read_table(spark, base, "nested_lines"))
     return rows
 

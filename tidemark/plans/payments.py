@@ -17,10 +17,12 @@ DOC_TIME = "yyyy-MM-dd HH:mm:ss.SSS"
 
 
 def payment_log(spark: SparkSession, base: str) -> DataFrame:
+    """The archived payment topic."""
     return read_table(spark, base, "payment_msgs")
 
 
 def order_log(spark: SparkSession, base: str) -> DataFrame:
+    """The order messages."""
     return read_table(spark, base, "order_msgs")
 
 
@@ -116,6 +118,7 @@ def republish(valid: DataFrame, partitioner: str = "every_21st", partitions: int
 
 
 def payment_republish(spark: SparkSession, base: str) -> DataFrame:
+    """Valid payments as keyed messages routed by the every-21st partitioner."""
     return republish(pay.valid_payments(payment_log(spark, base)))
 
 
@@ -139,6 +142,7 @@ def enrich_payments(valid: DataFrame, orders: DataFrame, price_bound: float = 10
 
 
 def payment_order_join(spark: SparkSession, base: str) -> DataFrame:
+    """Valid payments joined to their orders priced below 1000."""
     valid = pay.valid_payments(payment_log(spark, base), cluster_by="order_id")
     return enrich_payments(valid, order_log(spark, base))
 
@@ -167,6 +171,7 @@ def reconcile(valid: DataFrame, orders: DataFrame, tolerance: float = 0.01) -> D
 
 
 def order_payment_reconcile(spark: SparkSession, base: str) -> DataFrame:
+    """Every order and orphan payment with its payment status."""
     valid = pay.valid_payments(payment_log(spark, base), cluster_by="order_id")
     return reconcile(valid, distinct_orders(order_log(spark, base)))
 

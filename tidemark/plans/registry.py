@@ -49,32 +49,38 @@ def student_course_pairs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def students_in_course(spark: SparkSession, base: str, cno: str = "C003") -> DataFrame:
+    """Students with an enrolment in course ``cno`` (IN semi-join)."""
     students, enrolments = _tables(spark, base, "students", "enrolments")
     return rel.semi_join(students.select("sno", "name"), enrolments.filter(F.col("cno") == cno).select("sno"), "sno")
 
 
 def students_with_low_score(spark: SparkSession, base: str, below: int = 60) -> DataFrame:
+    """Students with some enrolment scored below ``below`` (EXISTS semi-join)."""
     students, enrolments = _tables(spark, base, "students", "enrolments")
     return rel.semi_join(students.select("sno", "name"), enrolments.filter(F.col("score") < below).select("sno"), "sno")
 
 
 def distinct_enrolments(spark: SparkSession, base: str) -> DataFrame:
+    """Each (student, course) combination once."""
     (enrolments,) = _tables(spark, base, "enrolments")
     return enrolments.select("sno", "cno").distinct()
 
 
 def student_projection(spark: SparkSession, base: str) -> DataFrame:
+    """Name, age minus 2 and the folded constant 37 per student."""
     (students,) = _tables(spark, base, "students")
     return rel.project(students, {"sno": "sno", "name": "name", "age_minus_2": F.col("age") - F.lit(2),
                                   "const_37": F.lit(35) + F.lit(2)})
 
 
 def student_field_mapping(spark: SparkSession, base: str) -> DataFrame:
+    """Students renamed, reordered and without age."""
     (students,) = _tables(spark, base, "students")
     return rel.map_fields(students, {"department": "dept", "student_no": "sno", "full_name": "name"})
 
 
 def passing_enrolments(spark: SparkSession, base: str, pass_mark: int = 60) -> DataFrame:
+    """Enrolments with a score of at least ``pass_mark``."""
     (enrolments,) = _tables(spark, base, "enrolments")
     return enrolments.filter(F.col("score") >= pass_mark).select("sno", "cno", "score", "term")
 
@@ -110,6 +116,7 @@ def sql_functions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def make_row(spark: SparkSession, base: str) -> DataFrame:
+    """A (name, age) row value per student."""
     (students,) = _tables(spark, base, "students")
     return students.select("sno", row_of(name="name", age="age").alias("info"))
 

@@ -15,22 +15,26 @@ BUCKET_MS = 10 * 60 * 1000
 
 
 def ticks(spark: SparkSession, base: str) -> DataFrame:
+    """The tick log of the replayable sources."""
     return read_table(spark, base, "tick_log")
 
 
 def running_sum_by_key(spark: SparkSession, base: str) -> DataFrame:
+    """Each tick with the running total of n for its key."""
     t = ticks(spark, base)
     out = keyed.running_sum(t, ["key"], "n", ORDER, keyed.time_bucket("emitted_ms", BUCKET_MS))
     return out.select(*COLUMNS, "running_total")
 
 
 def key_sequence(spark: SparkSession, base: str) -> DataFrame:
+    """Each tick with its zero-based position within its key."""
     t = ticks(spark, base)
     out = keyed.key_sequence(t, ["key"], ORDER, keyed.time_bucket("emitted_ms", BUCKET_MS))
     return out.select(*COLUMNS, "seq")
 
 
 def repeat_detector(spark: SparkSession, base: str) -> DataFrame:
+    """Second and later occurrences of each (source, key, n)."""
     t = ticks(spark, base)
     out = keyed.find_repeats(t, ["source", "key", "n"], ["emitted_ms"], keyed.time_bucket("emitted_ms", BUCKET_MS))
     return out.select(*COLUMNS, "occurrence")
@@ -65,6 +69,7 @@ def tick_sources(spark: SparkSession, base: str) -> dict[str, DataFrame]:
 
 
 def union_sources(spark: SparkSession, base: str) -> DataFrame:
+    """Both tick sources merged, duplicates kept, tagged with their origin."""
     return keyed.union_tagged(tick_sources(spark, base))
 
 
@@ -74,6 +79,7 @@ def key_totals(rows: DataFrame) -> DataFrame:
 
 
 def resume_key_totals_batch(spark: SparkSession, base: str) -> DataFrame:
+    """Total of n and row count per key over the whole log (batch form)."""
     return key_totals(ticks(spark, base))
 
 

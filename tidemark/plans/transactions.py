@@ -10,6 +10,7 @@ from tidemark.session import read_table
 
 
 def transactions(spark: SparkSession, base: str) -> DataFrame:
+    """Card transactions as delivered."""
     return read_table(spark, base, "transactions")
 
 
@@ -24,6 +25,7 @@ def keyed_alerts(df: DataFrame, key: str = "account_id", rule=None) -> DataFrame
 
 
 def fraud_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """One alert per transaction delivery."""
     return keyed_alerts(transactions(spark, base))
 
 
@@ -52,6 +54,7 @@ def transaction_window_totals(spark: SparkSession, base: str, size: str = "5 sec
 
 
 def amount_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Count, extremes, mean, deviation and approximate percentiles of amounts."""
     return metrics_table(transactions(spark, base), "amount")
 
 

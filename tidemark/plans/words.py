@@ -28,8 +28,10 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def split_words(spark: SparkSession, base: str) -> DataFrame:
+    """Every token of every document line with its position."""
     return tokens(read_table(spark, base, "documents").select("doc_id", "text"))
 
 
 def word_count(spark: SparkSession, base: str) -> DataFrame:
+    """Occurrences of each token over all document lines (batch form)."""
     return count_words(read_table(spark, base, "documents").select("doc_id", "text"))

@@ -63,6 +63,7 @@ def job_dir(spark: SparkSession, job: str) -> str:
 
 
 def table_path(base: str, name: str) -> str:
+    """Path of table ``name`` below ``base``."""
     return f"{base.rstrip('/')}/{name}.parquet"
 
 

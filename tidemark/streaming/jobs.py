@@ -76,6 +76,7 @@ def province_revenue_stream(payments: DataFrame, log: KeyedLog, checkpoint: str,
 
 
 def province_revenue_windows(spark: SparkSession, base: str) -> DataFrame:
+    """Runs the flagship stream over the payment log and returns the indexed rows."""
     work = job_dir(spark, "province_revenue_windows")
     log = KeyedLog(f"{work}/index", ["doc_id"])
     run_available(province_revenue_stream(stream_table(spark, base, "payment_msgs"), log, f"{work}/checkpoint",
@@ -114,6 +115,7 @@ def payment_order_stream(payments: DataFrame, orders: DataFrame, sink: str, chec
 
 
 def payment_order_stream_join(spark: SparkSession, base: str) -> DataFrame:
+    """Runs the stream-stream payment/order join to the end of both inputs."""
     work = job_dir(spark, "payment_order_stream_join")
     run_available(payment_order_stream(stream_table(spark, base, "payment_msgs"),
                                        stream_table(spark, base, "order_msgs"), f"{work}/out", f"{work}/checkpoint"))
@@ -135,6 +137,7 @@ def count_upsert_stream(feed: DataFrame, log: KeyedLog, checkpoint: str) -> Data
 
 
 def count_upsert_changelog(spark: SparkSession, base: str) -> DataFrame:
+    """Runs the upsert changelog stream and returns the newest total per source."""
     work = job_dir(spark, "count_upsert_changelog")
     log = KeyedLog(f"{work}/log", ["source_id"])
     run_available(count_upsert_stream(stream_table(spark, base, "count_feed"), log, f"{work}/checkpoint"))
@@ -161,10 +164,12 @@ def _window_job(spark: SparkSession, base: str, kind: str, delay: str) -> DataFr
 
 
 def window_max_keyed_sink(spark: SparkSession, base: str) -> DataFrame:
+    """Runs the keyed window-maximum stream (no watermark delay) and returns the table."""
     return _window_job(spark, base, "max", "0 seconds").select("source_id", "win_start", "max_cnt")
 
 
 def window_count_keyed_sink(spark: SparkSession, base: str) -> DataFrame:
+    """Runs the keyed window-count stream (1-second delay) and returns the table."""
     return _window_job(spark, base, "count", "1 second").select("source_id", "win_start", "cnt_count")
 
 
@@ -188,6 +193,7 @@ def idle_tolerant_stream(feed: DataFrame, partitions: list[int], log: KeyedLog,
 
 
 def idle_tolerant_windows(spark: SparkSession, base: str) -> DataFrame:
+    """Runs the idle-tolerant window stream over the feed partitions and returns the table."""
     work = job_dir(spark, "idle_tolerant_windows")
     log = KeyedLog(f"{work}/table", ["source_id", "win_start"])
     parts = [r[0] for r in read_table(spark, base, "count_feed")
@@ -221,6 +227,7 @@ def exactly_once_stream(rows: DataFrame, sink: str, checkpoint: str) -> DataStre
 
 
 def exactly_once_sink(spark: SparkSession, base: str) -> DataFrame:
+    """Runs the two tick sources into the exactly-once sink and returns its contents."""
     work = job_dir(spark, "exactly_once_sink")
     rows = tick_union_stream(spark, base).drop("origin")
     run_available(exactly_once_stream(rows, f"{work}/out", f"{work}/checkpoint"))
@@ -233,6 +240,7 @@ def key_totals_stream(ticks: DataFrame, log: KeyedLog, checkpoint: str) -> DataS
 
 
 def resume_key_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Runs the resumable key totals stream and returns the newest totals."""
     work = job_dir(spark, "resume_key_totals")
     log = KeyedLog(f"{work}/log", ["key"])
     run_available(key_totals_stream(stream_table(spark, base, "tick_log"), log, f"{work}/checkpoint"))
@@ -260,10 +268,12 @@ def points_upsert_stream(writes: DataFrame, table: KeyedLog, checkpoint: str,
 
 
 def points_table(table: KeyedLog, spark: SparkSession) -> DataFrame:
+    """Current contents of a stored points table: the newest write per (series, time)."""
     return table.latest(spark, order=("write_seq",)).select("device", "measurement", "time", "value", "write_seq")
 
 
 def points_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Runs the upsert stream of device writes and returns the stored points table."""
     work = job_dir(spark, "points_upsert_stream")
     table = KeyedLog(f"{work}/points", list(ts.POINT), partition_by=("storage_group", "day"))
     run_available(points_upsert_stream(stream_table(spark, base, "readings"), table, f"{work}/checkpoint"))
@@ -279,6 +289,7 @@ def latest_value_stream(writes: DataFrame, log: KeyedLog, checkpoint: str) -> Da
 
 
 def latest_value(spark: SparkSession, base: str) -> DataFrame:
+    """Runs the latest-value stream and returns the newest point per series."""
     work = job_dir(spark, "latest_value_stream")
     log = KeyedLog(f"{work}/log", list(ts.SERIES))
     run_available(latest_value_stream(stream_table(spark, base, "readings"), log, f"{work}/checkpoint"))
@@ -293,6 +304,7 @@ def word_count_stream(docs: DataFrame, log: KeyedLog, checkpoint: str) -> DataSt
 
 
 def word_count(spark: SparkSession, base: str) -> DataFrame:
+    """Runs the streaming word count over the documents and returns the final counts."""
     work = job_dir(spark, "word_count")
     log = KeyedLog(f"{work}/log", ["word"])
     run_available(word_count_stream(stream_table(spark, base, "documents").select("doc_id", "text"), log,

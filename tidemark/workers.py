@@ -13,4 +13,5 @@ from pyspark import cloudpickle
 
 
 def ship_by_value(module_name: str) -> None:
+    """Send the named module's code with each task instead of importing it on executors."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -42,6 +42,7 @@ def one_attempt_per_batch(df: DataFrame) -> DataFrame:
 
 class KeyedLog:
     """A keyed table stored as a log of micro-batch writes."""
+
     def __init__(self, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()):
         self.path = path.rstrip("/")
         self.keys = list(keys)

@@ -108,7 +108,6 @@ def sql_functions(spark: SparkSession, base: str) -> DataFrame:
     students.createOrReplaceTempView("students")
     via_sql = spark.sql("""SELECT sno, pass_by(name) AS tagged,
                                   person_row(name, age).name AS row_name, person_row(name, age).age AS row_age,
-                                  province_name(pmod(hash(sno), 9) - 1) AS sample_province,
                                   size(map_keys(to_multiset(split(name, '')))) AS distinct_chars
                            FROM students""")
     via_api = students.select("sno", F.call_function("pass_by", F.col("name")).alias("tagged_by_api"))

@@ -291,7 +291,7 @@ DROP_SERIES_SQL = f"""WITH {MERGED_CTE}
 SELECT device, measurement, time, value FROM merged WHERE NOT starts_with(device, 'root.site03.')"""
 
 DEVICE_HOURLY_ROLLUP_SQL = f"""WITH {MERGED_CTE}
-SELECT device, measurement, make_timestamp((time - time % 3600000) * 1000) AS hour_start, count(*) AS points,
+SELECT device, measurement, to_timestamp((time - time % 3600000) / 1000) AS hour_start, count(*) AS points,
        min(value) FILTER (WHERE NOT (lower(CAST(value AS VARCHAR)) = 'nan')) AS min_value, max(value) FILTER (WHERE NOT (lower(CAST(value AS VARCHAR)) = 'nan')) AS max_value,
        avg(value) FILTER (WHERE NOT (lower(CAST(value AS VARCHAR)) = 'nan')) AS avg_value,
        arg_min(value, time) AS first_value, arg_max(value, time) AS last_value
@@ -302,7 +302,7 @@ WITH steps AS (SELECT unnest(generate_series(1772409600000, 1773014400000 - 6000
 metrics AS (SELECT DISTINCT measurement FROM readings),
 counts AS (SELECT measurement, time - time % 60000 AS step, count(DISTINCT device) AS sources FROM readings
            WHERE time >= 1772409600000 AND time < 1773014400000 GROUP BY ALL)
-SELECT m.measurement, make_timestamp(s.step * 1000) AS minute_start, coalesce(c.sources, 0) AS sources
+SELECT m.measurement, to_timestamp(s.step / 1000) AS minute_start, coalesce(c.sources, 0) AS sources
 FROM metrics m CROSS JOIN steps s LEFT JOIN counts c ON c.measurement = m.measurement AND c.step = s.step
 WHERE coalesce(c.sources, 0) < 2"""
 
@@ -320,7 +320,7 @@ REGULAR_GRID_FILL_SQL = f"""WITH {MERGED_CTE},
 pts AS (SELECT * FROM merged WHERE time >= 1772409600000 AND time < 1773014400000),
 grid AS (SELECT s.device, s.measurement, g.grid FROM (SELECT DISTINCT device, measurement FROM pts) s
          CROSS JOIN (SELECT unnest(generate_series(1772409600000, 1773014400000 - 600000, 600000)) AS grid) g)
-SELECT q.device, q.measurement, make_timestamp(q.grid * 1000) AS grid_time,
+SELECT q.device, q.measurement, to_timestamp(q.grid / 1000) AS grid_time,
        CASE WHEN q.grid - p.time <= 600000 THEN p.value END AS value,
        CASE WHEN q.grid - p.time <= 600000 THEN q.grid - p.time END AS age_ms
 FROM grid q ASOF LEFT JOIN pts p ON q.device = p.device AND q.measurement = p.measurement AND q.grid >= p.time"""

@@ -233,3 +233,37 @@ def test_writer_compacts_every_few_batches(spark, small, tmp_path):
     assert os.path.isdir(os.path.join(str(tmp_path / "log"), "_snapshot"))
     got = {r.key: (r.total, r.events) for r in log.latest(spark).collect()}
     assert got == {r.key: (r.total, r.events) for r in ticks.key_totals(t).collect()}
+
+
+def test_account_window_stream_within_bounds(spark, small, tmp_path):
+    t = read_table(spark, small, "transactions")
+    first, rest = halves(t.withColumn("_a", F.unix_micros("ingested_at")), "_a")
+    src, log = str(tmp_path / "in"), KeyedLog(str(tmp_path / "log"), ["account_id", "window_start"])
+    ckpt = str(tmp_path / "ckpt")
+    write_part(first.drop("_a"), src, "a")
+    run_available(jobs.account_window_stream(stream_folder(spark, src, t), log, ckpt))
+    write_part(rest.drop("_a"), src, "b")
+    run_available(jobs.account_window_stream(stream_folder(spark, src, t), log, ckpt))
+    import pandas as pd
+    rows = t.filter(F.col("amount").isNotNull()).select(
+        "account_id", F.unix_micros("txn_time").alias("et"), F.unix_micros("ingested_at").alias("at"), "txn_id",
+        "amount").toPandas().sort_values(["at", "txn_id"], kind="stable")
+    best, lo, hi, on_time = None, {}, {}, {}
+    for r in rows.itertuples(index=False):
+        start = r.et - r.et % 5_000_000
+        key = (r.account_id, start)
+        late = best is not None and start + 5_000_000 - 1000 <= best - 3_000_000
+        on_time.setdefault(key, False)
+        if late:
+            lo[key] = lo.get(key, 0.0) + min(r.amount, 0.0)
+            hi[key] = hi.get(key, 0.0) + max(r.amount, 0.0)
+        else:
+            on_time[key] = True
+            lo[key] = lo.get(key, 0.0) + r.amount
+            hi[key] = hi.get(key, 0.0) + r.amount
+        best = r.et if best is None else max(best, r.et)
+    got = {(r.account_id, pd.Timestamp(r.window_start).value // 1000): r.amount_sum for r in log.latest(spark).collect()}
+    assert set(got) <= set(lo)
+    assert {k for k, v in on_time.items() if v} <= set(got)
+    for k, v in got.items():
+        assert lo[k] - 1e-6 <= v <= hi[k] + 1e-6

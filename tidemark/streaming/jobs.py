@@ -325,3 +325,18 @@ def replay_stream(log: DataFrame, sink: str, checkpoint: str, starts: dict[int,
     rows = pay.replay_from(log, starts, mode)
     return (rows.writeStream.format("parquet").outputMode("append").option("path", sink)
             .option("checkpointLocation", checkpoint))
+
+
+# ------------------------------------------------------------------ transactions
+
+def account_window_stream(txns: DataFrame, log: KeyedLog, checkpoint: str, delay: str = "3 seconds",
+                          size: str = "5 seconds") -> DataStreamWriter:
+    """Per-account sums of non-null amounts per tumbling window over out-of-order arrivals.
+
+    Repeated deliveries count (as in the batch form); rows whose window has
+    closed when they arrive are dropped by the watermark.
+    """
+    rows = txns.filter(F.col("amount").isNotNull()).withWatermark("txn_time", delay)
+    g = rows.groupBy("account_id", F.window("txn_time", size).alias("w")).agg(F.sum("amount").alias("amount_sum"))
+    out = g.select("account_id", F.col("w.start").alias("window_start"), "amount_sum")
+    return keyed_update_writer(out, log, checkpoint)

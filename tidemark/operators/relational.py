@@ -15,15 +15,16 @@ def divide(dividend: DataFrame, divisor: DataFrame, key: str, item: str) -> Data
     match count zero); a key qualifies when its count equals the divisor
     size.  Repeats and items outside the divisor do not matter; a null key
     never qualifies; an empty divisor admits every key; a divisor holding a
-    null admits none.  The divisor summary is a single row, broadcast.
+    null admits none.  The divisor size and null check are scalar subqueries,
+    evaluated once.
     """
     pairs = dividend.filter(F.col(key).isNotNull()).select(key, item).distinct()
     items = divisor.select(item).distinct()
-    summary = items.agg(F.count(F.col(item)).alias("_size"),
-                        F.coalesce(F.max(F.col(item).isNull()), F.lit(False)).alias("_has_null"))
+    size = items.agg(F.count(F.col(item))).scalar()
+    has_null = items.agg(F.coalesce(F.max(F.col(item).isNull()), F.lit(False))).scalar()
     marked = pairs.join(items.select(F.col(item), F.lit(1).alias("_hit")), item, "left")
-    counted = marked.groupBy(key).agg(F.count("_hit").alias("_matched")).crossJoin(F.broadcast(summary))
-    return counted.filter(~F.col("_has_null") & (F.col("_matched") == F.col("_size"))).select(key)
+    counted = marked.groupBy(key).agg(F.count("_hit").alias("_matched"))
+    return counted.filter(~has_null & (F.col("_matched") == size)).select(key)
 
 
 def semi_join(left: DataFrame, right: DataFrame, on: str | list[str]) -> DataFrame:

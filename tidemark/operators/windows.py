@@ -20,18 +20,15 @@ def window_start_us(event_us: Column, size_us: int) -> Column:
     return event_us - F.pmod(event_us, F.lit(size_us))
 
 
-def tumble(df: DataFrame, keys: Sequence[str | Column], ts: str, size: str, aggs: Sequence[Column],
+def tumble(df: DataFrame, keys: Sequence[str], ts: str, size: str, aggs: Sequence[Column],
            start: str = "window_start", end: str | None = None) -> DataFrame:
-    """Keyed tumbling-window aggregation; works on batch and streaming DataFrames."""
+    """Keyed tumbling-window aggregation, epoch-aligned; works on batch and streaming DataFrames.
+
+    Output: ``keys, start[, end], aggregates``.
+    """
     g = df.groupBy(*keys, F.window(ts, size).alias("_w")).agg(*aggs)
-    cols = [c for c in g.columns if c != "_w"]
-    extra = [F.col("_w.start").alias(start)]
-    if end:
-        extra.append(F.col("_w.end").alias(end))
-    names = [k if isinstance(k, str) else None for k in keys]
-    key_cols = [c for c in cols if c in names]
-    rest = [c for c in cols if c not in names]
-    return g.select(*key_cols, *extra, *rest)
+    bounds = [F.col("_w.start").alias(start)] + ([F.col("_w.end").alias(end)] if end else [])
+    return g.select(*keys, *bounds, *[c for c in g.columns if c not in (*keys, "_w")])
 
 
 def late_rows(df: DataFrame, order: Sequence[str], event: str, size: int, delay: int,

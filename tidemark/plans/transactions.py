@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.functions.timefmt import elapsed_micros, processing_time, utc_text, zone_text
 from tidemark.operators.metrics import metrics_table
+from tidemark.operators.windows import tumble
 from tidemark.session import read_table
 
 
@@ -32,8 +33,7 @@ def fraud_alerts(spark: SparkSession, base: str) -> DataFrame:
 def account_window_sums(spark: SparkSession, base: str, size: str = "5 seconds") -> DataFrame:
     """Sum of non-null amounts per account per window, every delivery counted, none dropped."""
     t = transactions(spark, base).filter(F.col("amount").isNotNull())
-    g = t.groupBy("account_id", F.window("txn_time", size).alias("w")).agg(F.sum("amount").alias("amount_sum"))
-    return g.select("account_id", F.col("w.start").alias("window_start"), "amount_sum")
+    return tumble(t, ["account_id"], "txn_time", size, [F.sum("amount").alias("amount_sum")])
 
 
 def transaction_window_totals(spark: SparkSession, base: str, size: str = "5 seconds") -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tidemark.functions.timefmt import utc_text
 from tidemark.operators import timeseries as ts
+from tidemark.operators.windows import tumble
 from tidemark.plans import count_feed as cfp
 from tidemark.plans import payments as payp
 from tidemark.plans import ticks as tickp
@@ -185,10 +186,9 @@ def idle_tolerant_stream(feed: DataFrame, partitions: list[int], log: KeyedLog,
     merged = inputs[0]
     for other in inputs[1:]:
         merged = merged.unionByName(other)
-    g = merged.groupBy("source_id", F.window("ts", size).alias("w")).agg(
-        F.count(F.lit(1)).alias("records"), F.sum("cnt").cast("long").alias("cnt_sum"))
-    out = g.select("source_id", F.col("w.start").alias("win_start"), F.col("w.end").alias("win_end"),
-                   "records", "cnt_sum")
+    out = tumble(merged, ["source_id"], "ts", size,
+                 [F.count(F.lit(1)).alias("records"), F.sum("cnt").cast("long").alias("cnt_sum")],
+                 start="win_start", end="win_end")
     return keyed_update_writer(out, log, checkpoint)
 
 
@@ -337,6 +337,5 @@ def account_window_stream(txns: DataFrame, log: KeyedLog, checkpoint: str, delay
     closed when they arrive are dropped by the watermark.
     """
     rows = txns.filter(F.col("amount").isNotNull()).withWatermark("txn_time", delay)
-    g = rows.groupBy("account_id", F.window("txn_time", size).alias("w")).agg(F.sum("amount").alias("amount_sum"))
-    out = g.select("account_id", F.col("w.start").alias("window_start"), "amount_sum")
+    out = tumble(rows, ["account_id"], "txn_time", size, [F.sum("amount").alias("amount_sum")])
     return keyed_update_writer(out, log, checkpoint)

@@ -174,22 +174,26 @@ def window_count_keyed_sink(spark: SparkSession, base: str) -> DataFrame:
     return _window_job(spark, base, "count", "1 second").select("source_id", "win_start", "cnt_count")
 
 
-def idle_tolerant_stream(feed: DataFrame, partitions: list[int], log: KeyedLog, checkpoint: str,
-                         size: str = "5 seconds") -> DataStreamWriter:
-    """Windows over a partitioned feed where a nearly idle partition must not hold windows open.
+def idle_tolerant_counts(feed: DataFrame, partitions: list[int], size: str = "5 seconds") -> DataFrame:
+    """Per-source window counts over a partitioned feed, one watermarked input per partition.
 
-    Each partition is its own input with its own watermark; with the
-    session's multiple-watermark policy set to 'max' the global watermark
-    follows the active partitions.
+    With the session's multiple-watermark policy 'max', the global watermark
+    follows the active partitions, so a nearly idle partition does not hold
+    windows open; with 'min' the slowest partition decides.
     """
     inputs = [_typed_feed_stream(feed.filter(F.col("partition") == p), "0 seconds") for p in partitions]
     merged = inputs[0]
     for other in inputs[1:]:
         merged = merged.unionByName(other)
-    out = tumble(merged, ["source_id"], "ts", size,
-                 [F.count(F.lit(1)).alias("records"), F.sum("cnt").cast("long").alias("cnt_sum")],
-                 start="win_start", end="win_end")
-    return keyed_update_writer(out, log, checkpoint)
+    return tumble(merged, ["source_id"], "ts", size,
+                  [F.count(F.lit(1)).alias("records"), F.sum("cnt").cast("long").alias("cnt_sum")],
+                  start="win_start", end="win_end")
+
+
+def idle_tolerant_stream(feed: DataFrame, partitions: list[int], log: KeyedLog, checkpoint: str,
+                         size: str = "5 seconds") -> DataStreamWriter:
+    """``idle_tolerant_counts`` into a table keyed by (source_id, win_start)."""
+    return keyed_update_writer(idle_tolerant_counts(feed, partitions, size), log, checkpoint)
 
 
 def idle_tolerant_windows(spark: SparkSession, base: str) -> DataFrame:

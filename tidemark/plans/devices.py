@@ -9,7 +9,7 @@ from tidemark.operators.windows import late_rows
 from tidemark.session import read_table
 from tidemark.sources.device_ingest import ingest_records
 
-DEVICE = "root.site00.gw000000"  # the busiest gateway, about a tenth of all writes
+DEVICE = "root.site00.gw000000"  # default device of the single-device jobs
 MEASUREMENTS = ("speed", "torque", "vibration", "temperature", "status")
 DAY_MS = 86_400_000
 SPAN_START = 1772409600000  # 2026-03-02 00:00 UTC
@@ -72,12 +72,12 @@ def ingest_device_records(spark: SparkSession, base: str) -> DataFrame:
 
 
 def align_series(spark: SparkSession, base: str) -> DataFrame:
-    """The busiest gateway's listed measurements aligned by time."""
+    """The chosen device's listed measurements aligned by time."""
     return ts.align(readings(spark, base), DEVICE, MEASUREMENTS)
 
 
 def range_scan(spark: SparkSession, base: str) -> DataFrame:
-    """Merged points of two series of the busiest gateway over one UTC day."""
+    """Merged points of two series of the chosen device over one UTC day."""
     return ts.range_scan(readings(spark, base), [f"{DEVICE}.speed", f"{DEVICE}.temperature"],
                          PROBE_DAY, PROBE_DAY + DAY_MS)
 
@@ -119,7 +119,7 @@ def sample_points(spark: SparkSession, base: str, k: int = 5, seed: int = 42) ->
 
 
 def series_arith(spark: SparkSession, base: str) -> DataFrame:
-    """speed + torque of the busiest gateway per time (null when either is missing)."""
+    """speed + torque of the chosen device per time (null when either is missing)."""
     a = ts.align(readings(spark, base), DEVICE, ("speed", "torque"))
     return a.select("time", (F.col("speed") + F.col("torque")).alias("speed_plus_torque"))
 
@@ -151,7 +151,7 @@ def limit_rows(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
 
 
 def series_plus(spark: SparkSession, base: str, addend: float = 0.0) -> DataFrame:
-    """Integer part of speed + torque + addend on the busiest gateway's aligned rows."""
+    """Integer part of speed + torque + addend on the chosen device's aligned rows."""
     a = ts.align(readings(spark, base), DEVICE, ("speed", "torque"))
     return ts.series_plus(a, "speed", "torque", addend)
 

@@ -9,6 +9,7 @@ writes (ordering by ``(time, write_seq)``) instead of merging first.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -236,41 +237,44 @@ def swinging_door(t: np.ndarray, v: np.ndarray, dev: float, min_gap: int, max_ga
     For consecutive kept points a and b every dropped point p satisfies
     ``t[p] - t[a] <= max_gap`` and, when ``t[p] - t[a] >= min_gap``, lies
     within ``dev`` of the line through a and b.  First, last and NaN points
-    (and the neighbours of NaN points) are kept.
+    (and the neighbours of NaN points) are kept.  The walk is sequential, so
+    it runs on plain Python numbers, which are much faster than numpy scalars
+    one element at a time.
     """
     n = len(t)
     if n <= 2:
         return np.arange(n)
+    tt, vv = t.tolist(), v.tolist()
+    isnan = math.isnan
+    inf = math.inf
     keep = [0]
     a = 0
-    lo, hi = -np.inf, np.inf
+    lo, hi = -inf, inf
     i = 1
     while i < n:
-        if np.isnan(v[i]) or np.isnan(v[a]):
+        if isnan(vv[i]) or isnan(vv[a]):
             if keep[-1] != i - 1:
                 keep.append(i - 1)
             keep.append(i)
-            a, lo, hi = i, -np.inf, np.inf
+            a, lo, hi = i, -inf, inf
             i += 1
             continue
         # Is i a valid end point of the segment from a?  Intermediate points a < p < i
         # are summarised by the slope bounds lo..hi and were all within max_gap.
-        dt = t[i] - t[a]
-        slope = (v[i] - v[a]) / dt
+        dt = tt[i] - tt[a]
+        slope = (vv[i] - vv[a]) / dt
         if lo <= slope <= hi:
-            # extend: i becomes an intermediate candidate for later end points
-            dp = t[i] - t[a]
-            if dp > max_gap:
+            # i may be dropped later: it becomes an intermediate point of the segment
+            if dt > max_gap:
                 keep.append(i)
-                a, lo, hi = i, -np.inf, np.inf
-            else:
-                if dp >= min_gap:
-                    lo = max(lo, (v[i] - dev - v[a]) / dp)
-                    hi = min(hi, (v[i] + dev - v[a]) / dp)
+                a, lo, hi = i, -inf, inf
+            elif dt >= min_gap:
+                lo = max(lo, (vv[i] - dev - vv[a]) / dt)
+                hi = min(hi, (vv[i] + dev - vv[a]) / dt)
             i += 1
         else:
             keep.append(i - 1)
-            a, lo, hi = i - 1, -np.inf, np.inf
+            a, lo, hi = i - 1, -inf, inf
     if keep[-1] != n - 1:
         keep.append(n - 1)
     return np.unique(np.array(keep))
@@ -300,12 +304,15 @@ def sdt_downsample(merged: DataFrame, dev: float = 0.01, min_gap: int = 2, max_g
                 batch = pd.concat([pending, batch], ignore_index=True)
             if batch.empty:
                 continue
-            key = batch[keys].astype(str).agg("\x1f".join, axis=1)
-            last = key.iloc[-1]
-            done, pending = batch[key != last], batch[key == last]
-            if not done.empty:
-                starts = done[keys].ne(done[keys].shift()).any(axis=1).cumsum()
-                yield pd.concat([compress(g) for _, g in done.groupby(starts, sort=False)])[list(SDT_SCHEMA.names)]
+            # runs of equal (series, chunk) keys; the last run may continue in the next batch
+            run = batch[keys].ne(batch[keys].shift()).any(axis=1).cumsum()
+            last = run.iloc[-1]
+            finished = run != last
+            pending = batch[~finished]
+            if finished.any():
+                done = batch[finished]
+                parts = [compress(g) for _, g in done.groupby(run[finished], sort=False)]
+                yield pd.concat(parts)[list(SDT_SCHEMA.names)]
         if pending is not None and not pending.empty:
             yield compress(pending)[list(SDT_SCHEMA.names)]
 

@@ -28,6 +28,16 @@ from tidemark.sources import payments as pay
 from tidemark.streaming.runner import run_available, session_conf
 
 
+def run_updates(spark: SparkSession, writer: DataStreamWriter) -> None:
+    """Run an update-mode query to the end of its input.
+
+    Batches without new data only expire state in update mode and emit
+    nothing, so they are skipped.
+    """
+    with session_conf(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+        run_available(writer)
+
+
 def keyed_update_writer(df: DataFrame, log: KeyedLog, checkpoint: str,
                         compact_every: int | None = None) -> DataStreamWriter:
     """Update-mode writer that appends each micro-batch's changed rows to a keyed log,
@@ -80,8 +90,8 @@ def province_revenue_windows(spark: SparkSession, base: str) -> DataFrame:
     """Runs the flagship stream over the payment log and returns the indexed rows."""
     work = job_dir(spark, "province_revenue_windows")
     log = KeyedLog(f"{work}/index", ["doc_id"])
-    run_available(province_revenue_stream(stream_table(spark, base, "payment_msgs"), log, f"{work}/checkpoint",
-                                          bulk_path=f"{work}/bulk"))
+    stream = stream_table(spark, base, "payment_msgs")
+    run_updates(spark, province_revenue_stream(stream, log, f"{work}/checkpoint", bulk_path=f"{work}/bulk"))
     return log.latest(spark).select("province", "pay_amount", "rowtime")
 
 
@@ -141,7 +151,7 @@ def count_upsert_changelog(spark: SparkSession, base: str) -> DataFrame:
     """Runs the upsert changelog stream and returns the newest total per source."""
     work = job_dir(spark, "count_upsert_changelog")
     log = KeyedLog(f"{work}/log", ["source_id"])
-    run_available(count_upsert_stream(stream_table(spark, base, "count_feed"), log, f"{work}/checkpoint"))
+    run_updates(spark, count_upsert_stream(stream_table(spark, base, "count_feed"), log, f"{work}/checkpoint"))
     return log.latest(spark).select("source_id", "total")
 
 
@@ -160,7 +170,8 @@ def window_keyed_stream(feed: DataFrame, log: KeyedLog, checkpoint: str, kind: s
 def _window_job(spark: SparkSession, base: str, kind: str, delay: str) -> DataFrame:
     work = job_dir(spark, f"window_{kind}_keyed_sink")
     log = KeyedLog(f"{work}/table", ["source_id", "win_start"])
-    run_available(window_keyed_stream(stream_table(spark, base, "count_feed"), log, f"{work}/checkpoint", kind, delay))
+    stream = stream_table(spark, base, "count_feed")
+    run_updates(spark, window_keyed_stream(stream, log, f"{work}/checkpoint", kind, delay))
     return log.latest(spark)
 
 
@@ -247,7 +258,7 @@ def resume_key_totals(spark: SparkSession, base: str) -> DataFrame:
     """Runs the resumable key totals stream and returns the newest totals."""
     work = job_dir(spark, "resume_key_totals")
     log = KeyedLog(f"{work}/log", ["key"])
-    run_available(key_totals_stream(stream_table(spark, base, "tick_log"), log, f"{work}/checkpoint"))
+    run_updates(spark, key_totals_stream(stream_table(spark, base, "tick_log"), log, f"{work}/checkpoint"))
     return log.latest(spark).select("key", "total", "events")
 
 
@@ -296,7 +307,7 @@ def latest_value(spark: SparkSession, base: str) -> DataFrame:
     """Runs the latest-value stream and returns the newest point per series."""
     work = job_dir(spark, "latest_value_stream")
     log = KeyedLog(f"{work}/log", list(ts.SERIES))
-    run_available(latest_value_stream(stream_table(spark, base, "readings"), log, f"{work}/checkpoint"))
+    run_updates(spark, latest_value_stream(stream_table(spark, base, "readings"), log, f"{work}/checkpoint"))
     return log.latest(spark).select("device", "measurement", "time", "value")
 
 
@@ -311,8 +322,8 @@ def word_count(spark: SparkSession, base: str) -> DataFrame:
     """Runs the streaming word count over the documents and returns the final counts."""
     work = job_dir(spark, "word_count")
     log = KeyedLog(f"{work}/log", ["word"])
-    run_available(word_count_stream(stream_table(spark, base, "documents").select("doc_id", "text"), log,
-                                    f"{work}/checkpoint"))
+    docs = stream_table(spark, base, "documents").select("doc_id", "text")
+    run_updates(spark, word_count_stream(docs, log, f"{work}/checkpoint"))
     return log.latest(spark).select("word", "count")
 
 

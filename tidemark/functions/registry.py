@@ -41,7 +41,8 @@ FUNCTIONS = {
     "pass_by": f"(s STRING) RETURNS STRING RETURN concat('{PREFIX}', s)",
     "province_name": ("(id INT) RETURNS STRING RETURN CASE WHEN id BETWEEN 0 AND "
                       f"{len(PROVINCES) - 1} THEN get({_sql_array(PROVINCES)}, id) END"),
-    "person_row": "(name STRING, age INT) RETURNS STRUCT<name: STRING, age: INT> RETURN named_struct('name', name, 'age', age)",
+    "person_row": ("(name STRING, age INT) RETURNS STRUCT<name: STRING, age: INT> "
+                   "RETURN named_struct('name', name, 'age', age)"),
     "to_multiset": ("(a ARRAY<STRING>) RETURNS MAP<STRING, INT> RETURN map_from_entries(transform("
                     "array_distinct(filter(a, x -> x IS NOT NULL)), "
                     "x -> struct(x AS key, size(filter(a, y -> y = x)) AS value)))"),

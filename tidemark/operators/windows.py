@@ -45,5 +45,6 @@ def late_rows(df: DataFrame, order: Sequence[str], event: str, size: int, delay:
     start = window_start_us(F.col(event), size)
     return (w.withColumn("_window_start", start)
             .withColumn("_watermark", F.col("_max_before") - F.lit(delay))
-            .filter(F.col("_watermark").isNotNull() & (F.col("_window_start") + F.lit(size - tick) <= F.col("_watermark")))
+            .filter(F.col("_watermark").isNotNull()
+                    & (F.col("_window_start") + F.lit(size - tick) <= F.col("_watermark")))
             .drop("_max_before"))

@@ -70,7 +70,8 @@ def read_bulk_documents(spark: SparkSession, path: str) -> DataFrame:
         F.split(F.regexp_replace("body", "\n$", ""), "\n")).alias("pos", "line"))
     lines = lines.withColumn("entry", F.floor(F.col("pos") / 2))
     keys = ["partition", "request", "entry"]
-    actions = lines.filter(F.col("pos") % 2 == 0).select(*keys, F.get_json_object("line", "$.index._id").alias("doc_id"))
+    doc_id = F.get_json_object("line", "$.index._id").alias("doc_id")
+    actions = lines.filter(F.col("pos") % 2 == 0).select(*keys, doc_id)
     sources = lines.filter(F.col("pos") % 2 == 1).select(*keys, F.col("line").alias("doc"))
     both = actions.join(sources, keys)
     return both.groupBy("doc_id").agg(F.max_by("doc", F.struct(*keys)).alias("doc"))

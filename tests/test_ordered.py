@@ -46,3 +46,14 @@ def test_keyed_scan_with_a_hot_key(spark):
     p["run"] = p.groupby("k")["v"].cumsum()
     m = got.merge(p, on="id", suffixes=("", "_want"))
     assert len(m) == 3000 and (m.pos == m.pos_want).all() and (m.run == m.run_want).all()
+
+
+def test_block_count_setting_is_used(spark):
+    from tidemark.operators.ordered import BLOCKS_SETTING, ranged_blocks
+    df = frame(spark, 200)
+    spark.conf.set(BLOCKS_SETTING, "5")
+    try:
+        blocks = ranged_blocks(df, ["t", "id"]).select("_block").distinct().count()
+    finally:
+        spark.conf.unset(BLOCKS_SETTING)
+    assert blocks == 5

@@ -54,7 +54,7 @@ def keyed_update_writer(df: DataFrame, log: KeyedLog, checkpoint: str,
 
 def province_revenue_stream(payments: DataFrame, log: KeyedLog, checkpoint: str, delay: str = "2 seconds",
                             size: str = payp.WINDOW, bulk_path: str | None = None,
-                            index: str = "province_revenue") -> DataStreamWriter:
+                            index: str = "province_revenue", compact_every: int | None = None) -> DataStreamWriter:
     """The flagship: decode, watermark on createTime, revenue per province window, labelled,
     written as search-index documents keyed by doc_id.
 
@@ -81,6 +81,8 @@ def province_revenue_stream(payments: DataFrame, log: KeyedLog, checkpoint: str,
         if bulk_path:
             write_bulk_files(bulk_requests(batch, index), f"{bulk_path}/batch={batch_id}")
         batch.unpersist()
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            log.compact(batch.sparkSession)
 
     return (out.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
             .foreachBatch(publish))

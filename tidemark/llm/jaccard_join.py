@@ -86,20 +86,25 @@ def allocation(low: int, high: int, percent: int) -> tuple[int, int, int, int]:
 
     Exact segments count 1 and deletion segments 2; together they must exceed H, the
     most that two similar sets can differ if the smaller is in the band.  The spare
-    weight makes up for empty segments, which say nothing.  Fewer, larger segments
-    are more selective but need more deletions: the cheapest split in expected
-    index entries and chance meetings is taken.
+    weight makes up for segments with too few shingles to tell anything; a set with
+    more of them has to be dealt again.  The split with the fewest expected index
+    entries is taken, where each empty segment counts as four more for the chance
+    meetings that so small segments bring.
     """
     most = (100 - percent) * (high + high * 100 // percent) // (100 + percent)
-    size, best = (low + high) / 2, None
-    for n in range(max(1, (most + 2) // 2), 2 * most + 3):
-        empty = n * math.exp(-size / n)
-        extra = round(3 * empty)
-        twice = max(0, most + 1 + extra - n)
-        if twice <= n:
-            cost = n + twice * size / n + 32 * empty
+    best = None
+    for n in range(max(1, (most + 2) // 2), 2 * most + 3, max(1, most // 50)):
+        empty = math.exp(-low / n)
+        for width in range(4):
+            extra = max(n - most - 1, round(n * empty + width * math.sqrt(n * empty)))
+            twice = most + 1 + extra - n
+            if twice > n:
+                continue
+            lost = n * empty + twice * empty * (1 + low / n) if n > 1 else 1e-9
+            enough = (1 + math.erf((extra + 0.5 - lost) / math.sqrt(2 * lost))) / 2  # share of sets done at once
+            cost = (n + twice * low / n + 4 * n * empty) / max(enough, 1e-9)
             if best is None or cost < best[0]:
-                best = cost, n - twice, twice, n + twice - most - 1
+                best = cost, n - twice, twice, extra
     return *best[1:], most
 
 

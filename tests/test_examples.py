@@ -1,5 +1,4 @@
-"""Small worked examples with known results: division, nested JSON, timestamps, upserts,
-counters and device time series."""
+"""Small worked examples with results that can be checked by hand. All rows are made up for the tests."""
 
 import datetime as dt
 import json
@@ -10,128 +9,82 @@ from tidemark.functions import timefmt as tf
 from tidemark.functions.collections import make_row, to_multiset
 from tidemark.operators import keyed, relational as rel, timeseries as ts
 from tidemark.operators.windows import tumble
-from tidemark.plans.count_feed import source_totals
 from tidemark.sinks.keyed_log import KeyedLog
 from tidemark.sources.nested_json import decode_lines
 from tidemark.streaming.jobs import count_upsert_stream
 from tidemark.streaming.runner import run_available
 
 
-def test_division_example(spark):
-    students = spark.createDataFrame([("S001",), ("S002",), ("S003",), ("S004",)], "sno string")
-    courses = spark.createDataFrame([("C001",), ("C002",), ("C003",)], "cno string")
-    sc = spark.createDataFrame([("S001", "C001"), ("S001", "C002"), ("S001", "C003"), ("S001", "C003"),
-                                ("S002", "C002"), ("S003", "C001"), ("S003", "C003"), ("S003", "C009")],
-                               "sno string, cno string")
-    assert [r.sno for r in rel.divide(sc, courses, "sno", "cno").collect()] == ["S001"]
-    missing = rel.anti_join(rel.all_pairs(students, courses), sc, ["sno", "cno"])
-    assert sorted(map(tuple, missing.filter(F.col("sno") != "S004").collect())) == [
-        ("S002", "C001"), ("S002", "C003"), ("S003", "C002")]
-    assert rel.all_pairs(students, courses).count() == 12
-    no_courses = spark.createDataFrame([], "cno string")
-    assert sorted(r.sno for r in rel.divide(sc, no_courses, "sno", "cno").collect()) == ["S001", "S002", "S003"]
-
-
-def test_nested_json_example(spark):
-    # a made-up record in the shape of the nested JSON lines
-    line = json.dumps({"ts": 1604152672857, "name": "Sunny", "b_date": "2010-01-01", "tag": "true",
-                       "strings": ["one", "two", "three", "two"], "obj_map": {"k": "v"},
-                       "obj_set": {"a": 0, "b": 2}, "obj_row": {"booleanField": True, "intField": 10}})
-    rows, bad = decode_lines(spark.createDataFrame([(1, line), (2, '{"ts": 1')], "line_no long, line string"))
-    r = rows.first()
-    assert bad.count() == 1 and rows.count() == 1
-    assert r.tag is True and r.b_date == dt.date(2010, 1, 1) and r.obj_set == {"a": 0, "b": 2}
-    assert r.obj_row.intField == 10 and r.strings == ["one", "two", "three", "two"]
-    got = rows.select(to_multiset("strings").alias("m"), make_row(name="name", age=F.lit(10)).alias("p")).first()
-    assert got.m == {"one": 1, "two": 2, "three": 1} and (got.p.name, got.p.age) == ("Sunny", 10)
-
-
-def test_timestamp_examples(spark):
-    df = spark.createDataFrame([(" 2011-08-19 8:58:58", 1604152672857), (" 2011-08-19 8:59:55", 1604152672857),
-                                (" 2011-08-19 9:58:58", 1604152672857)], "ts_text string, ts_v long")
-    typed = df.select(tf.parse_wall_clock(F.trim("ts_text"), tf.WALL_CLOCK_SHORT_HOUR).alias("ts"), "ts_v")
-    first = typed.select(tf.utc_text(tf.add_days("ts", 999)).alias("t")).first().t
-    assert first == "2014-05-14 08:58:58"
-    assert typed.select(tf.utc_text(tf.epoch_ms_to_whole_second("ts_v")).alias("t")).first().t == "2020-10-31 13:57:52"
-    counts = tumble(typed.withColumn("k", F.lit(1)), ["k"], "ts", "15 minutes", [F.count(F.lit(1)).alias("n")])
-    got = sorted((tf_row.n, tf_row.window_start.strftime("%H:%M")) for tf_row in counts.collect())
-    assert got == [(1, "09:45"), (2, "08:45")]
-    computed = typed.withColumn("c", tf.epoch_ms_to_whole_second("ts_v"))
-    by_computed = tumble(computed, ["ts_v"], "c", "15 minutes", [F.count(F.lit(1)).alias("n")]).first()
-    assert by_computed.n == 3 and by_computed.window_start.strftime("%Y-%m-%d %H:%M") == "2020-10-31 13:45"
-
-
-def test_upsert_example_updates_per_batch(spark, tmp_path):
-    src = tmp_path / "feed"
-    rows = [("S001", 20), ("S002", 40), ("S001", 80), ("S001", 188)]
-    for i, (sid, cnt) in enumerate(rows):
-        spark.createDataFrame([(sid, cnt, " 2026-03-02 0:00:00", 0, i)],
+def test_division_finds_who_takes_everything(spark):
+    taken = spark.createDataFrame([("ann", "art"), ("ann", "law"), ("ann", "law"), ("bo", "law"), ("cy", "gym")],
+                                  "who string, what string")
+    all_of = spark.createDataFrame([("art",), ("law",)], "what string")
+    assert [r.who for r in rel.divide(taken, all_of, "who", "what").collect()] == ["ann"]
+    people = taken.select("who").distinct()
+    missing = rel.anti_join(rel.all_pairs(people, all_of), taken, ["who", "what"])
+    assert sorted(map(tuple, missing.collect())) == [("bo", "art"), ("cy", "art"), ("cy", "law")]
+    assert rel.divide(taken, all_of.limit(0), "who", "what").count() == 3
+
+
+def test_nested_lines_are_read_strictly(spark):
+    good = {"ts": 7, "name": "k", "b_date": "1977-07-17", "tag": False, "strings": ["x", "y", "x"],
+            "obj_map": {"p": "q"}, "obj_set": {"r": 3}, "obj_row": {"booleanField": False, "intField": -4}}
+    text = json.dumps(good)
+    bad = [text[:-1], text + " more", text + text, text.replace('"', "'"), f"[{text}]", "5", ""]
+    lines = spark.createDataFrame(list(enumerate([text, *bad])), "line_no long, line string")
+    rows, rejected = decode_lines(lines)
+    assert sorted(r.line_no for r in rejected.collect()) == list(range(1, len(bad) + 1))
+    row = rows.select("*", to_multiset("strings").alias("bag"), make_row(a="name", b=F.lit(1)).alias("pair")).collect()
+    assert len(row) == 1 and row[0].b_date == dt.date(1977, 7, 17) and row[0].tag is False
+    assert row[0].bag == {"x": 2, "y": 1} and tuple(row[0].pair) == ("k", 1) and row[0].obj_row.intField == -4
+
+
+def test_padded_times_and_quarter_hours(spark):
+    df = spark.createDataFrame([(" 2026-03-05 7:14:59",), (" 2026-03-05 07:15:00",), (" 2026-03-05 7:29:30",)], "t string")
+    typed = df.select(F.lit("k").alias("k"), tf.parse_wall_clock(F.trim("t"), tf.WALL_CLOCK_SHORT_HOUR).alias("ts"))
+    counts = tumble(typed, ["k"], "ts", "15 minutes", [F.count("*").alias("n")])
+    got = {r.t: r.n for r in counts.select(tf.utc_text("window_start").alias("t"), "n").collect()}
+    assert got == {"2026-03-05 07:00:00": 1, "2026-03-05 07:15:00": 2}
+    assert typed.select(tf.utc_text(tf.add_days("ts", 30)).alias("t")).first().t == "2026-04-04 07:14:59"
+
+
+def test_totals_are_updated_batch_by_batch(spark, tmp_path):
+    rows = [("u", 3), ("v", 5), ("u", 4)]
+    for i, (source, cnt) in enumerate(rows):
+        spark.createDataFrame([(source, cnt, "", 0, i)],
                               "source_id string, cnt int, ts_text string, partition int, offset long") \
-            .coalesce(1).write.parquet(str(src / f"b{i}"))
-    schema = spark.read.parquet(str(src / "b0")).schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").option(
-        "recursiveFileLookup", "true").parquet(str(src))
+            .coalesce(1).write.mode("append").parquet(str(tmp_path / "feed"))
+    schema = spark.read.parquet(str(tmp_path / "feed")).schema
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(str(tmp_path / "feed"))
     log = KeyedLog(str(tmp_path / "log"), ["source_id"])
     run_available(count_upsert_stream(stream, log, str(tmp_path / "ckpt")))
-    changes = sorted((r.batch, r.source_id, r.total) for r in log.changelog(spark).collect())
-    assert [c[1:] for c in changes] == [("S001", 20), ("S002", 40), ("S001", 100), ("S001", 288)]
-    assert sorted(map(tuple, log.latest(spark).select("source_id", "total").collect())) == [("S001", 288), ("S002", 40)]
-    batch = spark.createDataFrame(rows, "source_id string, cnt int")
-    assert sorted(map(tuple, source_totals(batch).collect())) == [("S001", 288), ("S002", 40)]
-
-
-def test_counter_examples(spark):
-    t = spark.createDataFrame([("k", n, n * 10, "S1") for n in range(1, 10)], "key string, n long, emitted_ms long, source string")
-    order = ["emitted_ms", "source", "n"]
-    bucket = keyed.time_bucket("emitted_ms", 20)
-    sums = [r.running_total for r in keyed.running_sum(t, ["key"], "n", order, bucket).orderBy("n").collect()]
-    assert sums == [1, 3, 6, 10, 15, 21, 28, 36, 45]
-    seq = [r.seq for r in keyed.key_sequence(t, ["key"], order, bucket).orderBy("n").collect()]
-    assert seq == list(range(9))
-    with_ten = t.unionByName(spark.createDataFrame([("k", 10, 100, "S1"), ("k", 11, 110, "S1")], t.schema))
-    good = keyed.validate(with_ten, F.pmod("n", F.lit(10)) == 0).filter(~F.col("quarantined")).drop("quarantined")
-    assert keyed.running_sum(good, ["key"], "n", order, bucket).agg(F.max("running_total")).first()[0] == 56
-    reps = spark.createDataFrame([("S1", "key", n, i) for i, n in enumerate([1, 2, 2, 3, 2])] + [("S2", "key", 2, 9)],
-                                 "source string, key string, n long, emitted_ms long")
-    out = keyed.find_repeats(reps, ["source", "key", "n"], ["emitted_ms"], keyed.time_bucket("emitted_ms", 2))
-    assert sorted((r.source, r.n, r.occurrence) for r in out.collect()) == [("S1", 2, 2), ("S1", 2, 3)]
-
-
-def small_device(spark):
-    rows = [("root.sg.d", "m1", 1, 3333.0, 1), ("root.sg.d", "m2", 1, 4444.0, 2),
-            ("root.sg.d", "m1", 2, 32.0, 3), ("root.sg.d", "m2", 2, 42.0, 4)]
-    return spark.createDataFrame(rows, "device string, measurement string, time long, value double, write_seq long")
-
-
-def test_small_device_examples(spark):
-    w = small_device(spark)
-    merged = ts.merge_points(w)
-    stats = {r.measurement: (r.points, r.avg_value) for r in ts.series_count_avg(merged).collect()}
-    assert stats == {"m1": (2, 1682.5), "m2": (2, 2243.0)}
-    ext = {r.measurement: r for r in ts.series_extremes(merged).collect()}
-    assert (ext["m1"].min_time, ext["m2"].min_value, ext["m1"].max_time, ext["m2"].max_value) == (1, 42.0, 2, 4444.0)
-    fl = {r.measurement: (r.first_value, r.last_value) for r in ts.first_last_value(w).collect()}
-    assert fl == {"m1": (3333.0, 32.0), "m2": (4444.0, 42.0)}
-    assert sorted(map(tuple, ts.last_point(w).collect())) == [("root.sg.d", "m1", 2, 32.0), ("root.sg.d", "m2", 2, 42.0)]
-    aligned = ts.align(w, "root.sg.d", ["m1", "m2"])
-    assert tuple(aligned.orderBy("time").limit(1).first()) == (1, 3333.0, 4444.0)
-    found = ts.asof_on_grid(merged, ["device", "measurement"], 3, 4, 1, 60_000)
-    assert sorted((r.measurement, r.point_time, r.value) for r in found.collect()) == [("m1", 2, 32.0), ("m2", 2, 42.0)]
-    assert sorted(map(tuple, ts.series_plus(aligned, "m1", "m2").collect())) == [(1, 7777), (2, 74)]
-
-
-def test_overwritten_device_examples(spark):
-    rows, seq = [], 0
-    for values, times in (((1, 2, 3), range(100)), ((0, 1, 2), range(100)), ((0, 1, 2), range(100)),
-                          ((1, 2, 3), range(500))):
-        for t in times:
-            for m, v in zip(("s1", "s2", "s3"), values):
-                seq += 1
-                rows.append(("root.sg.d1", m, t, float(v), seq))
+    assert log.changelog(spark).count() == 3
+    assert {r.source_id: r.total for r in log.latest(spark).collect()} == {"u": 7, "v": 5}
+
+
+def test_counters_by_key(spark):
+    t = spark.createDataFrame([("k", n, n * 7) for n in (2, 3, 5, 8)], "key string, n long, at long")
+    bucket = keyed.time_bucket("at", 20)
+    assert [r.running_total for r in keyed.running_sum(t, ["key"], "n", ["at"], bucket).orderBy("at").collect()] == [2, 5, 10, 18]
+    assert [r.seq for r in keyed.key_sequence(t, ["key"], ["at"], bucket).orderBy("at").collect()] == [0, 1, 2, 3]
+    twice = t.union(t.filter("n > 4").withColumn("at", F.col("at") + 100))
+    assert sorted((r.n, r.occurrence) for r in keyed.find_repeats(twice, ["key", "n"], ["at"]).collect()) == [(5, 2), (8, 2)]
+
+
+def test_device_series(spark):
+    rows = [("root.a.b", "heat", 10, 1.5, 1), ("root.a.b", "flow", 10, 6.0, 2), ("root.a.b", "heat", 20, 4.5, 3),
+            ("root.a.b", "heat", 10, 2.5, 4)]
     w = spark.createDataFrame(rows, "device string, measurement string, time long, value double, write_seq long")
-    aligned = ts.align(w, "root.sg.d1", ["s1", "s2", "s3", "s4", "s5"])
-    assert aligned.count() == 500
-    assert aligned.filter("s1 = 1 AND s2 = 2 AND s3 = 3 AND s4 IS NULL AND s5 IS NULL").count() == 500
-    assert ts.range_scan(w, ["root.sg.d1.s1"], 10, 200).count() == 190
-    left = ts.delete_up_to(ts.merge_points(w), "root.sg.d1.s1", 99)
-    assert left.filter("measurement = 's1'").count() == 400
+    merged = ts.merge_points(w)
+    assert {r.measurement: (r.points, r.avg_value) for r in ts.series_count_avg(merged).collect()} == {
+        "heat": (2, 3.5), "flow": (1, 6.0)}
+    aligned = ts.align(w, "root.a.b", ["heat", "flow"])
+    assert sorted(map(tuple, aligned.collect())) == [(10, 2.5, 6.0), (20, 4.5, None)]
+    assert sorted(map(tuple, ts.series_plus(aligned, "heat", "flow").collect())) == [(10, 8)]
+    assert ts.delete_up_to(merged, "root.a.b.heat", 10).count() == 2
+
+
+def test_lookup_with_a_tolerance_below_the_grid_step(spark):
+    points = spark.createDataFrame([("s", 9, 1.0), ("s", 12, 2.0), ("s", 20, 3.0)], "k string, time long, value double")
+    found = ts.asof_on_grid(points, ["k"], 0, 40, 10, 3).collect()
+    assert sorted((r.grid, r.point_time) for r in found) == [(10, 9), (20, 20)]

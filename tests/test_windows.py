@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators.windows import late_rows
-from tidemark.streaming.jobs import idle_tolerant_counts
-from tidemark.streaming.runner import run_available, session_conf
+from tidemark.sinks.keyed_log import KeyedLog
+from tidemark.streaming.jobs import idle_tolerant_stream
+from tidemark.streaming.runner import run_available
 
 # Event times (ms) in arrival order; each row's value is its event time.
 ARRIVALS = [0, 1000, 2000, 3000, 3000, 4000, 5000, 4000, 6000, 6000, 7000, 8000, 10000, 8000, 9000]
@@ -36,17 +37,12 @@ def feed_rows():
     return rows
 
 
-@pytest.mark.parametrize("policy,windows", [("min", 4), ("max", 7)])
-def test_idle_partition_holds_windows_only_under_min(spark, tmp_path, policy, windows):
+def test_idle_partition_holds_no_window_open(spark, tmp_path):
     src = str(tmp_path / "feed")
     spark.createDataFrame(feed_rows(), "source_id string, cnt int, ts_text string, partition int, offset long") \
         .coalesce(1).write.parquet(src)
     feed = spark.readStream.schema(spark.read.parquet(src).schema).parquet(src)
-    counts = idle_tolerant_counts(feed, [0, 1])
-    name = f"idle_{policy}"
-    with session_conf(spark, "spark.sql.streaming.multipleWatermarkPolicy", policy):
-        run_available(counts.writeStream.outputMode("append").format("memory").queryName(name)
-                      .option("checkpointLocation", str(tmp_path / "ckpt")))
-    got = spark.sql(f"SELECT * FROM {name}").orderBy("win_start").collect()
-    assert len(got) == windows
-    assert all(r.records == 5 for r in got)
+    log = KeyedLog(str(tmp_path / "log"), ["source_id", "win_start"])
+    run_available(idle_tolerant_stream(feed, log, str(tmp_path / "ckpt")))
+    got = sorted(r.max_cnt for r in log.latest(spark).collect())
+    assert got == [4, 9, 14, 19, 24, 29, 34]  # the last window is still open

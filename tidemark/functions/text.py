@@ -12,7 +12,7 @@ from pyspark.sql import Column, functions as F
 
 def split_line(line: Column) -> Column:
     """Tokens of one line under the single-space rule."""
-    trimmed = F.regexp_replace(line, " +$", "")
+    trimmed = F.regexp_replace(line, r" +\z", "")
     return (F.when(line == "", F.array(F.lit("")))
             .when(trimmed == "", F.array().cast("array<string>"))
             .otherwise(F.split(trimmed, " ")))

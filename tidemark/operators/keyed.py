@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tidemark.operators.ordered import keyed_scan
 
@@ -27,11 +27,14 @@ def key_sequence(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucke
     return scanned.withColumn(out, F.col("_pos") - 1).drop("_pos")
 
 
-def find_repeats(df: DataFrame, identity: Sequence[str], order: Sequence[str], bucket: Column,
-                 out: str = "occurrence") -> DataFrame:
-    """Second and later occurrences of each record identity (the complement of de-duplication)."""
-    scanned = keyed_scan(df, identity, order, bucket, position=out)
-    return scanned.filter(F.col(out) >= 2)
+def find_repeats(df: DataFrame, identity: Sequence[str], order: Sequence[str], out: str = "occurrence") -> DataFrame:
+    """Second and later occurrences of each record identity (the complement of de-duplication).
+
+    One window over the identity: an identity recurs as often as it was replayed,
+    so its rows are few and need no splitting.
+    """
+    earlier = Window.partitionBy(*identity).orderBy(*order)
+    return df.withColumn(out, F.row_number().over(earlier).cast("long")).filter(F.col(out) >= 2)
 
 
 def validate(df: DataFrame, bad: Column, flag: str = "quarantined", fail_fast: bool = False,

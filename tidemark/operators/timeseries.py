@@ -131,8 +131,8 @@ def asof_on_grid(merged: DataFrame, keys: Sequence[str], start: int, end: int, s
     last = F.floor((F.col("time") + F.lit(tolerance)) / F.lit(step)) * F.lit(step)
     cand = (merged.filter((F.col("time") >= start - tolerance) & (F.col("time") < end))
             .select(*keys, "time", "value",
-                    F.explode(F.sequence(first.cast("long"), last.cast("long"),
-                                         F.lit(step).cast("long"))).alias("grid"))
+                    F.explode(F.when(first <= last, F.sequence(first.cast("long"), last.cast("long"),
+                                                               F.lit(step).cast("long")))).alias("grid"))
             .filter(F.col("grid") >= F.col("time")))
     cand = cand.filter((F.col("grid") >= start) & (F.col("grid") < end))
     best = cand.groupBy(*keys, "grid").agg(F.max_by(F.struct("time", "value"), "time").alias("p"))

@@ -20,13 +20,24 @@ def window_start_us(event_us: Column, size_us: int) -> Column:
     return event_us - F.pmod(event_us, F.lit(size_us))
 
 
+def once_per_window(df: DataFrame, keys: Sequence[str], ts: str, size: str) -> DataFrame:
+    """Drop repeated ``keys`` of a stream with a watermark on ``ts``, within each window of ``size``.
+
+    De-duplicating on ``ts`` itself would drop every row older than the
+    watermark; on the window, rows stay welcome until their window closes.
+    """
+    return df.withColumn("_w", F.window(ts, size)).dropDuplicates([*keys, "_w"])
+
+
 def tumble(df: DataFrame, keys: Sequence[str], ts: str, size: str, aggs: Sequence[Column],
            start: str = "window_start", end: str | None = None) -> DataFrame:
     """Keyed tumbling-window aggregation, epoch-aligned; works on batch and streaming DataFrames.
 
-    Output: ``keys, start[, end], aggregates``.
+    Uses the windows that ``once_per_window`` has set, if any.  Output: ``keys,
+    start[, end], aggregates``.
     """
-    g = df.groupBy(*keys, F.window(ts, size).alias("_w")).agg(*aggs)
+    window = F.col("_w") if "_w" in df.columns else F.window(ts, size)
+    g = df.groupBy(*keys, window.alias("_w")).agg(*aggs)
     bounds = [F.col("_w.start").alias(start)] + ([F.col("_w.end").alias(end)] if end else [])
     return g.select(*keys, *bounds, *[c for c in g.columns if c not in (*keys, "_w")])
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tidemark.functions.labels import PROVINCES, code_to_label, platform_label
 from tidemark.functions.timefmt import utc_text
 from tidemark.operators.ordered import row_number_global
-from tidemark.operators.windows import late_rows
+from tidemark.operators.windows import late_rows, tumble
 from tidemark.session import read_table
 from tidemark.sources import payments as pay
 
@@ -31,10 +31,8 @@ def province_revenue(valid: DataFrame, size: str = WINDOW) -> DataFrame:
 
     Works on batch and on streaming input (add the watermark before calling).
     """
-    g = valid.groupBy("province_id", F.window("event_time", size).alias("w")).agg(
-        F.sum("pay_amount").alias("pay_amount"))
-    return g.select(code_to_label("province_id").alias("province"), "pay_amount",
-                    F.col("w.start").alias("rowtime"))
+    g = tumble(valid, ["province_id"], "event_time", size, [F.sum("pay_amount").alias("pay_amount")], start="rowtime")
+    return g.select(code_to_label("province_id").alias("province"), "pay_amount", "rowtime")
 
 
 def province_revenue_backfill(spark: SparkSession, base: str) -> DataFrame:

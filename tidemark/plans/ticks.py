@@ -36,8 +36,7 @@ def key_sequence(spark: SparkSession, base: str) -> DataFrame:
 def repeat_detector(spark: SparkSession, base: str) -> DataFrame:
     """Second and later occurrences of each (source, key, n)."""
     t = ticks(spark, base)
-    out = keyed.find_repeats(t, ["source", "key", "n"], ["emitted_ms"], keyed.time_bucket("emitted_ms", BUCKET_MS))
-    return out.select(*COLUMNS, "occurrence")
+    return keyed.find_repeats(t, ["source", "key", "n"], ["emitted_ms"]).select(*COLUMNS, "occurrence")
 
 
 def quarantine_bad_ticks(spark: SparkSession, base: str, fail_fast: bool = False) -> DataFrame:

@@ -75,14 +75,15 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
     """Replayable streaming read of the same table.
 
-    The file source needs a folder, so the folder is streamed with a glob that
-    keeps only this table's files; new files appear as new micro-batches.
+    The file source wants a folder or a pattern.  A pattern that only this table
+    matches serves a table stored as one file as well as a folder of part files;
+    new files appear as new micro-batches, ``max_files`` of them at a time.
     """
     schema = read_table(spark, base, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(base.rstrip("/"))
+    return reader.parquet(f"{table_path(base, name)[:-1]}[t]")
 
 
 def stream_folder(spark: SparkSession, path: str, like: DataFrame, max_files: int | None = None) -> DataFrame:

@@ -1,11 +1,10 @@
 """An idempotent keyed log: the sink of updating streaming results.
 
 Each micro-batch of an update-mode query is written below ``batch=<id>`` in a
-fresh ``attempt=<id>`` folder; nothing is ever overwritten or deleted.  A
-failed attempt leaves no visible files (Spark commits a write's files only
-when the whole write succeeds), and when a batch is replayed after a failure
-readers keep a single committed attempt per batch, so a batch never counts
-twice.  Deletes are not forwarded (update mode emits only inserts and
+fresh ``attempt=<id>`` folder; nothing is ever overwritten or deleted.  Once
+an attempt is complete, a one-row file below ``_commits`` says so.  Readers
+keep a single recorded attempt per batch, so neither a write that broke off
+nor a batch replayed after a failure changes what they see.  Deletes are not forwarded (update mode emits only inserts and
 updates).  The current table is the newest row per key, read with one
 aggregation; ``order`` picks which row is newest (by default the batch id, or
 a column such as a write sequence for upserts).
@@ -21,23 +20,42 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 BATCH = "batch"
 ATTEMPT = "attempt"
 SNAPSHOT = "_snapshot"
 UPTO = "upto"
+COMMITS = "_commits"
+FILES = 4
 
 
-def attempt_path(path: str) -> str:
-    """A new folder for one write attempt below ``path``."""
-    return f"{path.rstrip('/')}/{ATTEMPT}=w{uuid.uuid4().hex}"
+def write_attempt(df: DataFrame, root: str, part: str, number: int, partition_by: Sequence[str] = ()) -> None:
+    """Write ``df`` as a new attempt at ``<part>=<number>`` below ``root``, then record that it is complete."""
+    attempt = f"w{uuid.uuid4().hex}"
+    df.write.mode("error").partitionBy(*partition_by).parquet(f"{root}/{part}={number}/{ATTEMPT}={attempt}")
+    done = df.sparkSession.createDataFrame([(int(number), attempt)], f"{part} long, {ATTEMPT} string")
+    done.coalesce(1).write.mode("append").parquet(f"{root}/{COMMITS}")
 
 
-def one_attempt_per_batch(df: DataFrame) -> DataFrame:
-    """Keep the rows of the first committed attempt of each batch."""
-    chosen = df.groupBy(BATCH).agg(F.min(ATTEMPT).alias(ATTEMPT))
-    return df.join(chosen, [BATCH, ATTEMPT]).drop(ATTEMPT)
+def finished_attempts(spark: SparkSession, root: str, part: str) -> DataFrame:
+    """One complete attempt for each number of ``part`` below ``root``; none if nothing was completed."""
+    schema = f"{part} long, {ATTEMPT} string"
+    try:
+        done = spark.read.schema(schema).parquet(f"{root}/{COMMITS}")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+    return done.groupBy(part).agg(F.min(ATTEMPT).alias(ATTEMPT))
+
+
+def read_attempts(spark: SparkSession, root: str, part: str) -> DataFrame:
+    """Rows written below ``root``, each number of ``part`` once, without attempts that never finished."""
+    rows = spark.read.option("basePath", root).parquet(root)
+    return (rows.withColumn(ATTEMPT, F.col(ATTEMPT).cast("string"))
+            .join(finished_attempts(spark, root, part), [part, ATTEMPT], "left_semi").drop(ATTEMPT))
 
 
 class KeyedLog:
@@ -49,34 +67,27 @@ class KeyedLog:
         self.partition_by = list(partition_by)
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        """Write one micro-batch as a new attempt; a replay adds an attempt readers ignore."""
-        w = df.write.mode("error")
+        """Write one micro-batch as a new attempt; a replay adds an attempt readers ignore.
+
+        In a partitioned log the rows of a partition are gathered into at most
+        ``FILES`` files before they are written.
+        """
         if self.partition_by:
-            w = w.partitionBy(*self.partition_by)
-        w.parquet(attempt_path(f"{self.path}/{BATCH}={batch_id}"))
+            df = df.repartition(*self.partition_by, F.pmod(F.xxhash64(*self.keys), F.lit(FILES)))
+        write_attempt(df, self.path, BATCH, batch_id, self.partition_by)
 
     def changelog(self, spark: SparkSession, after: int | None = None) -> DataFrame:
         """Every row written (after batch ``after`` when given), with its batch id, each batch once."""
-        log = spark.read.option("basePath", self.path).parquet(self.path)
-        if after is not None:
-            log = log.filter(F.col(BATCH) > after)
-        return one_attempt_per_batch(log.withColumn(ATTEMPT, F.col(ATTEMPT).cast("string")))
+        log = read_attempts(spark, self.path, BATCH)
+        return log if after is None else log.filter(F.col(BATCH) > after)
 
     def _snapshot(self, spark: SparkSession) -> tuple[int, DataFrame] | None:
-        """The newest committed snapshot and the batch it covers, if any."""
+        """The newest complete snapshot and the batch it covers, if any."""
         root = f"{self.path}/{SNAPSHOT}"
-        try:
-            snaps = spark.read.option("basePath", root).parquet(root)
-        except Exception as err:  # no snapshot written yet
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
-            return None
-        upto = snaps.agg(F.max(UPTO)).first()[0]
+        upto = finished_attempts(spark, root, UPTO).agg(F.max(UPTO)).first()[0]
         if upto is None:
             return None
-        rows = snaps.filter(F.col(UPTO) == upto).withColumn(ATTEMPT, F.col(ATTEMPT).cast("string"))
-        first = rows.agg(F.min(ATTEMPT)).first()[0]
-        return int(upto), rows.filter(F.col(ATTEMPT) == first).drop(ATTEMPT, UPTO)
+        return int(upto), read_attempts(spark, root, UPTO).filter(F.col(UPTO) == upto).drop(UPTO)
 
     def latest(self, spark: SparkSession, order: Sequence[str] = (BATCH,)) -> DataFrame:
         """Newest row per key by ``order``."""
@@ -100,5 +111,5 @@ class KeyedLog:
         if snap is not None and snap[0] >= upto:
             return snap[0]
         current = self.latest(spark, order).withColumn(BATCH, F.lit(int(upto)))
-        current.write.mode("error").parquet(attempt_path(f"{self.path}/{SNAPSHOT}/{UPTO}={upto}"))
+        write_attempt(current, f"{self.path}/{SNAPSHOT}", UPTO, int(upto))
         return int(upto)

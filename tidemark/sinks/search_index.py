@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from tidemark.sinks.keyed_log import ATTEMPT, attempt_path
+from tidemark.sinks.keyed_log import BATCH, read_attempts, write_attempt
 from tidemark.workers import ship_by_value
 
 ship_by_value(__name__)
@@ -58,18 +58,18 @@ def bulk_requests(docs: DataFrame, index: str, max_actions: int = MAX_ACTIONS, m
     return docs.select("doc_id", "doc").mapInPandas(build, REQUEST_SCHEMA)
 
 
-def write_bulk_files(requests: DataFrame, path: str) -> None:
-    """Store bulk request bodies (a stand-in for sending them) as a new attempt below ``path``."""
-    requests.write.mode("error").parquet(attempt_path(path))
+def write_bulk_files(requests: DataFrame, path: str, batch_id: int = 0) -> None:
+    """Store the bulk request bodies of a batch (a stand-in for sending them) as a new attempt below ``path``."""
+    write_attempt(requests, path, BATCH, batch_id)
 
 
 def read_bulk_documents(spark: SparkSession, path: str) -> DataFrame:
     """The index contents the stored requests produce: the last document sent per _id."""
-    req = spark.read.parquet(path).drop(ATTEMPT)
-    lines = req.select("partition", "request", F.posexplode(
+    req = read_attempts(spark, path, BATCH)
+    lines = req.select(BATCH, "partition", "request", F.posexplode(
         F.split(F.regexp_replace("body", "\n$", ""), "\n")).alias("pos", "line"))
     lines = lines.withColumn("entry", F.floor(F.col("pos") / 2))
-    keys = ["partition", "request", "entry"]
+    keys = [BATCH, "partition", "request", "entry"]
     doc_id = F.get_json_object("line", "$.index._id").alias("doc_id")
     actions = lines.filter(F.col("pos") % 2 == 0).select(*keys, doc_id)
     sources = lines.filter(F.col("pos") % 2 == 1).select(*keys, F.col("line").alias("doc"))

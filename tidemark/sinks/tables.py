@@ -52,9 +52,10 @@ def write_version(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
     w.parquet(path)
 
 
-def print_rows(df: DataFrame, rows: int = 20):
-    """Print every row: ``show`` for a batch, the console sink (unstarted writer) for a stream."""
-    if df.isStreaming:
-        return df.writeStream.format("console").option("truncate", "false").option("numRows", str(rows))
-    df.show(rows, truncate=False)
-    return None
+def print_rows(df: DataFrame):
+    """Print every row, tab-separated: at once for a batch, by an unstarted writer for a stream."""
+    def show(batch: DataFrame, _: int = 0) -> None:
+        for row in batch.toLocalIterator():
+            print(*row, sep="\t")
+
+    return df.writeStream.foreachBatch(show) if df.isStreaming else show(df)

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F, types as T
 
+from tidemark.sources.payments import is_one_object
+
 _CORRUPT = "_corrupt_record"
 ROW_TYPE = T.StructType([T.StructField("booleanField", T.BooleanType()),
                          T.StructField("intField", T.IntegerType())])
@@ -37,13 +39,14 @@ def decode_lines(lines: DataFrame, key: str = "line_no", text: str = "line",
     hold a value that does not convert.  With ``fail_fast`` the first such line
     fails the query.
     """
-    j = F.from_json(text, READ_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
-    p = lines.select(key, text, j.alias("j"))
+    j = F.from_json(text, READ_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE",
+                                           "allowSingleQuotes": "false"})
+    p = lines.select(key, text, F.explode(F.array(j)).alias("j"))
     tag_text = F.col("j.tag")
     tag = F.when(tag_text == "true", True).when(tag_text == "false", False)
     b_text = F.col("j.b_date")
     b_date = F.when(b_text.rlike(DATE_LAYOUT), b_text.try_cast("date"))
-    is_object = F.col("j").isNotNull() & F.col(f"j.{_CORRUPT}").isNull() & F.ltrim(text).startswith("{")
+    is_object = F.col("j").isNotNull() & F.col(f"j.{_CORRUPT}").isNull() & is_one_object(F.col(text))
     converts = (tag_text.isNull() | tag.isNotNull()) & (b_text.isNull() | b_date.isNotNull())
     ok = is_object & converts
     checked = p.select(key, text, ok.alias("_ok"), F.col("j.ts").alias("ts"), F.col("j.name").alias("name"),

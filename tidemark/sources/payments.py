@@ -23,18 +23,26 @@ FIELDS = ("createTime", "orderId", "payAmount", "payPlatform", "provinceId")
 FIELD_TYPES = {"createTime": "string", "orderId": "bigint", "payAmount": "double",
                "payPlatform": "int", "provinceId": "int"}
 _CORRUPT = "_corrupt_record"
+_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 RAW_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in FIELDS]
                           + [T.StructField(_CORRUPT, T.StringType())])
 POSITION = ("partition", "offset")
 PROVINCE_COUNT = 7
 
 
+def is_one_object(text: Column) -> Column:
+    """Whether a text that starts with an object ends with it, too."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.ltrim(text).startswith("{") & F.coalesce(alone, F.lit(False))
+
+
 def _convert(text: Column, target: str) -> Column:
     """Text to ``target``; numeric texts with surrounding spaces convert, NaN and infinities do not."""
     if target == "string":
         return text
     value = F.trim(text).try_cast(target)
     if target == "double":
+        value = F.when(F.trim(text).rlike(_NUMBER), value)  # a cast alone accepts Java suffixes such as 12d
         value = F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
     return value
 
@@ -43,12 +51,13 @@ def parse_messages(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse ``value`` into raw text fields plus ``is_object``.
 
     Output: ``partition, offset, *keep, is_object, raw_<field>...``.  A value
-    is an object when it parses as a JSON object (truncated text, arrays,
-    scalars and ``null`` do not).
+    is an object when all of it parses as one JSON object (truncated text, text
+    after the object, single quotes, arrays, scalars and ``null`` do not).
+    Exploding a one-element array keeps later filters from repeating the parse.
     """
-    j = F.from_json("value", RAW_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
-    parsed = log.select(*POSITION, *keep, "value", j.alias("j"))
-    is_object = F.col("j").isNotNull() & F.col(f"j.{_CORRUPT}").isNull() & F.ltrim("value").startswith("{")
+    options = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    parsed = log.select(*POSITION, *keep, "value", F.explode(F.array(F.from_json("value", RAW_SCHEMA, options))).alias("j"))
+    is_object = F.col("j").isNotNull() & F.col(f"j.{_CORRUPT}").isNull() & is_one_object(F.col("value"))
     return parsed.select(*POSITION, *keep, "value", is_object.alias("is_object"),
                          *[F.col(f"j.{f}").alias(f"raw_{f}") for f in FIELDS])
 

@@ -15,12 +15,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tidemark.functions.timefmt import utc_text
 from tidemark.operators import timeseries as ts
-from tidemark.operators.windows import tumble
+from tidemark.operators.windows import once_per_window, tumble
 from tidemark.plans import count_feed as cfp
 from tidemark.plans import payments as payp
 from tidemark.plans import ticks as tickp
 from tidemark.plans.words import count_words
-from tidemark.session import job_dir, read_table, stream_table
+from tidemark.session import job_dir, stream_table
 from tidemark.sinks.keyed_log import KeyedLog
 from tidemark.sinks.search_index import bulk_requests, write_bulk_files
 from tidemark.sources import count_feed as cf
@@ -62,12 +62,13 @@ def province_revenue_stream(payments: DataFrame, log: KeyedLog, checkpoint: str,
     bulk index requests (32 actions or 42 MB per request); run it with a
     one-second processing-time trigger to flush at least every second.
 
-    Copies stored twice share (partition, offset) and createTime; keying the
-    de-duplication by createTime too lets the watermark expire its state.
+    Copies stored twice share (partition, offset) and createTime, so they are
+    dropped within their window and the watermark expires what is remembered.
     """
     typed = pay.typed_messages(payments).filter(pay.is_valid_payment())
-    valid = (typed.select(*pay.POSITION, "order_id", "pay_amount", "province_id", "event_time")
-             .withWatermark("event_time", delay).dropDuplicates([*pay.POSITION, "event_time"]))
+    timed = (typed.select(*pay.POSITION, "order_id", "pay_amount", "province_id", "event_time")
+             .withWatermark("event_time", delay))
+    valid = once_per_window(timed, pay.POSITION, "event_time", size)
     rows = payp.province_revenue(valid, size)
     rowtime_text = utc_text(F.col("rowtime"), payp.DOC_TIME)
     out = rows.select(F.concat_ws("$", F.coalesce("province", F.lit("n/a")), F.coalesce(rowtime_text, F.lit("n/a")))
@@ -79,7 +80,7 @@ def province_revenue_stream(payments: DataFrame, log: KeyedLog, checkpoint: str,
         batch.persist()
         log.write_batch(batch, batch_id)
         if bulk_path:
-            write_bulk_files(bulk_requests(batch, index), f"{bulk_path}/batch={batch_id}")
+            write_bulk_files(bulk_requests(batch, index), bulk_path, batch_id)
         batch.unpersist()
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
             log.compact(batch.sparkSession)
@@ -88,11 +89,11 @@ def province_revenue_stream(payments: DataFrame, log: KeyedLog, checkpoint: str,
             .foreachBatch(publish))
 
 
-def province_revenue_windows(spark: SparkSession, base: str) -> DataFrame:
+def province_revenue_windows(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
     """Runs the flagship stream over the payment log and returns the indexed rows."""
     work = job_dir(spark, "province_revenue_windows")
     log = KeyedLog(f"{work}/index", ["doc_id"])
-    stream = stream_table(spark, base, "payment_msgs")
+    stream = stream_table(spark, base, "payment_msgs", max_files)
     run_updates(spark, province_revenue_stream(stream, log, f"{work}/checkpoint", bulk_path=f"{work}/bulk"))
     return log.latest(spark).select("province", "pay_amount", "rowtime")
 
@@ -127,11 +128,11 @@ def payment_order_stream(payments: DataFrame, orders: DataFrame, sink: str, chec
             .option("checkpointLocation", checkpoint))
 
 
-def payment_order_stream_join(spark: SparkSession, base: str) -> DataFrame:
+def payment_order_stream_join(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
     """Runs the stream-stream payment/order join to the end of both inputs."""
     work = job_dir(spark, "payment_order_stream_join")
-    run_available(payment_order_stream(stream_table(spark, base, "payment_msgs"),
-                                       stream_table(spark, base, "order_msgs"), f"{work}/out", f"{work}/checkpoint"))
+    run_available(payment_order_stream(stream_table(spark, base, "payment_msgs", max_files),
+                                       stream_table(spark, base, "order_msgs", max_files), f"{work}/out", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/out")
 
 
@@ -149,17 +150,17 @@ def count_upsert_stream(feed: DataFrame, log: KeyedLog, checkpoint: str) -> Data
     return keyed_update_writer(msgs, log, checkpoint)
 
 
-def count_upsert_changelog(spark: SparkSession, base: str) -> DataFrame:
+def count_upsert_changelog(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
     """Runs the upsert changelog stream and returns the newest total per source."""
     work = job_dir(spark, "count_upsert_changelog")
     log = KeyedLog(f"{work}/log", ["source_id"])
-    run_updates(spark, count_upsert_stream(stream_table(spark, base, "count_feed"), log, f"{work}/checkpoint"))
+    run_updates(spark, count_upsert_stream(stream_table(spark, base, "count_feed", max_files), log, f"{work}/checkpoint"))
     return log.latest(spark).select("source_id", "total")
 
 
-def _typed_feed_stream(feed: DataFrame, delay: str) -> DataFrame:
+def _typed_feed_stream(feed: DataFrame, delay: str, size: str = "5 seconds") -> DataFrame:
     rows = feed.select(*cf.POSITION, "source_id", "cnt", cf.event_time().alias("ts")).filter(F.col("ts").isNotNull())
-    return rows.withWatermark("ts", delay).dropDuplicates([*cf.POSITION, "ts"])
+    return once_per_window(rows.withWatermark("ts", delay), cf.POSITION, "ts", size)
 
 
 def window_keyed_stream(feed: DataFrame, log: KeyedLog, checkpoint: str, kind: str, delay: str) -> DataStreamWriter:
@@ -169,84 +170,68 @@ def window_keyed_stream(feed: DataFrame, log: KeyedLog, checkpoint: str, kind: s
     return keyed_update_writer(out, log, checkpoint)
 
 
-def _window_job(spark: SparkSession, base: str, kind: str, delay: str) -> DataFrame:
+def _window_job(spark: SparkSession, base: str, kind: str, delay: str, max_files: int | None) -> DataFrame:
     work = job_dir(spark, f"window_{kind}_keyed_sink")
     log = KeyedLog(f"{work}/table", ["source_id", "win_start"])
-    stream = stream_table(spark, base, "count_feed")
+    stream = stream_table(spark, base, "count_feed", max_files)
     run_updates(spark, window_keyed_stream(stream, log, f"{work}/checkpoint", kind, delay))
     return log.latest(spark)
 
 
-def window_max_keyed_sink(spark: SparkSession, base: str) -> DataFrame:
+def window_max_keyed_sink(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
     """Runs the keyed window-maximum stream (no watermark delay) and returns the table."""
-    return _window_job(spark, base, "max", "0 seconds").select("source_id", "win_start", "max_cnt")
+    return _window_job(spark, base, "max", "0 seconds", max_files).select("source_id", "win_start", "max_cnt")
 
 
-def window_count_keyed_sink(spark: SparkSession, base: str) -> DataFrame:
+def window_count_keyed_sink(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
     """Runs the keyed window-count stream (1-second delay) and returns the table."""
-    return _window_job(spark, base, "count", "1 second").select("source_id", "win_start", "cnt_count")
+    return _window_job(spark, base, "count", "1 second", max_files).select("source_id", "win_start", "cnt_count")
 
 
-def idle_tolerant_counts(feed: DataFrame, partitions: list[int], size: str = "5 seconds") -> DataFrame:
-    """Per-source window counts over a partitioned feed, one watermarked input per partition.
+def idle_tolerant_stream(feed: DataFrame, log: KeyedLog, checkpoint: str, size: str = "5 seconds") -> DataStreamWriter:
+    """Largest cnt per source and closed window, into a table keyed by (source_id, win_start).
 
-    With the session's multiple-watermark policy 'max', the global watermark
-    follows the active partitions, so a nearly idle partition does not hold
-    windows open; with 'min' the slowest partition decides.
+    One stream reads all partitions, so its watermark follows the largest event
+    time of any of them and a silent partition holds no window open.  Windows are
+    written once, when they close.
     """
-    inputs = [_typed_feed_stream(feed.filter(F.col("partition") == p), "0 seconds") for p in partitions]
-    merged = inputs[0]
-    for other in inputs[1:]:
-        merged = merged.unionByName(other)
-    return tumble(merged, ["source_id"], "ts", size,
-                  [F.count(F.lit(1)).alias("records"), F.sum("cnt").cast("long").alias("cnt_sum")],
-                  start="win_start", end="win_end")
+    return keyed_update_writer(cfp.window_max(_typed_feed_stream(feed, "0 seconds", size), size), log,
+                               checkpoint).outputMode("append")
 
 
-def idle_tolerant_stream(feed: DataFrame, partitions: list[int], log: KeyedLog, checkpoint: str,
-                         size: str = "5 seconds") -> DataStreamWriter:
-    """``idle_tolerant_counts`` into a table keyed by (source_id, win_start)."""
-    return keyed_update_writer(idle_tolerant_counts(feed, partitions, size), log, checkpoint)
-
-
-def idle_tolerant_windows(spark: SparkSession, base: str) -> DataFrame:
-    """Runs the idle-tolerant window stream over the feed partitions and returns the table."""
+def idle_tolerant_windows(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
+    """Runs the idle-tolerant window stream over the feed and returns the closed windows."""
     work = job_dir(spark, "idle_tolerant_windows")
     log = KeyedLog(f"{work}/table", ["source_id", "win_start"])
-    parts = [r[0] for r in read_table(spark, base, "count_feed")
-             .select("partition").distinct().collect()]
-    with session_conf(spark, "spark.sql.streaming.multipleWatermarkPolicy", "max"):
-        run_available(idle_tolerant_stream(stream_table(spark, base, "count_feed"), sorted(parts), log,
-                                           f"{work}/checkpoint"))
-    return log.latest(spark).select("source_id", "win_start", "win_end", "records", "cnt_sum")
+    run_available(idle_tolerant_stream(stream_table(spark, base, "count_feed", max_files), log, f"{work}/checkpoint"))
+    return log.latest(spark).select("source_id", "win_start", "max_cnt")
 
 
 # ------------------------------------------------------------------ ticks
 
-def tick_union_stream(spark: SparkSession, base: str) -> DataFrame:
+def tick_union_stream(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
     """The two replayable tick sources (S1..., S2...) as one stream, duplicates kept."""
-    t = stream_table(spark, base, "tick_log").select(*tickp.COLUMNS)
+    t = stream_table(spark, base, "tick_log", max_files).select(*tickp.COLUMNS)
     s1 = t.filter(F.col("source").startswith("S1")).withColumn("origin", F.lit("S1"))
     s2 = t.filter(F.col("source").startswith("S2")).withColumn("origin", F.lit("S2"))
     return s1.unionByName(s2)
 
 
 def exactly_once_stream(rows: DataFrame, sink: str, checkpoint: str) -> DataStreamWriter:
-    """Keyed rows into a file sink that publishes each micro-batch atomically.
+    """Rows into a file sink that publishes each micro-batch atomically.
 
     Files of a batch become visible only when the batch is logged in the
     sink's metadata; a replayed batch is skipped, an aborted one leaves only
     unreferenced files that readers ignore.
     """
-    keyed = rows.repartition("key")
-    return (keyed.writeStream.format("parquet").outputMode("append").option("path", sink)
+    return (rows.writeStream.format("parquet").outputMode("append").option("path", sink)
             .option("checkpointLocation", checkpoint))
 
 
-def exactly_once_sink(spark: SparkSession, base: str) -> DataFrame:
+def exactly_once_sink(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
     """Runs the two tick sources into the exactly-once sink and returns its contents."""
     work = job_dir(spark, "exactly_once_sink")
-    rows = tick_union_stream(spark, base).drop("origin")
+    rows = tick_union_stream(spark, base, max_files).drop("origin")
     run_available(exactly_once_stream(rows, f"{work}/out", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/out").select(*tickp.COLUMNS)
 
@@ -256,11 +241,11 @@ def key_totals_stream(ticks: DataFrame, log: KeyedLog, checkpoint: str) -> DataS
     return keyed_update_writer(tickp.key_totals(ticks), log, checkpoint)
 
 
-def resume_key_totals(spark: SparkSession, base: str) -> DataFrame:
+def resume_key_totals(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
     """Runs the resumable key totals stream and returns the newest totals."""
     work = job_dir(spark, "resume_key_totals")
     log = KeyedLog(f"{work}/log", ["key"])
-    run_updates(spark, key_totals_stream(stream_table(spark, base, "tick_log"), log, f"{work}/checkpoint"))
+    run_updates(spark, key_totals_stream(stream_table(spark, base, "tick_log", max_files), log, f"{work}/checkpoint"))
     return log.latest(spark).select("key", "total", "events")
 
 
@@ -289,11 +274,11 @@ def points_table(table: KeyedLog, spark: SparkSession) -> DataFrame:
     return table.latest(spark, order=("write_seq",)).select("device", "measurement", "time", "value", "write_seq")
 
 
-def points_upsert(spark: SparkSession, base: str) -> DataFrame:
+def points_upsert(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
     """Runs the upsert stream of device writes and returns the stored points table."""
     work = job_dir(spark, "points_upsert_stream")
     table = KeyedLog(f"{work}/points", list(ts.POINT), partition_by=("storage_group", "day"))
-    run_available(points_upsert_stream(stream_table(spark, base, "readings"), table, f"{work}/checkpoint"))
+    run_available(points_upsert_stream(stream_table(spark, base, "readings", max_files), table, f"{work}/checkpoint"))
     return points_table(table, spark)
 
 
@@ -305,11 +290,11 @@ def latest_value_stream(writes: DataFrame, log: KeyedLog, checkpoint: str) -> Da
     return keyed_update_writer(out, log, checkpoint)
 
 
-def latest_value(spark: SparkSession, base: str) -> DataFrame:
+def latest_value(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
     """Runs the latest-value stream and returns the newest point per series."""
     work = job_dir(spark, "latest_value_stream")
     log = KeyedLog(f"{work}/log", list(ts.SERIES))
-    run_updates(spark, latest_value_stream(stream_table(spark, base, "readings"), log, f"{work}/checkpoint"))
+    run_updates(spark, latest_value_stream(stream_table(spark, base, "readings", max_files), log, f"{work}/checkpoint"))
     return log.latest(spark).select("device", "measurement", "time", "value")
 
 
@@ -320,11 +305,11 @@ def word_count_stream(docs: DataFrame, log: KeyedLog, checkpoint: str) -> DataSt
     return keyed_update_writer(count_words(docs), log, checkpoint)
 
 
-def word_count(spark: SparkSession, base: str) -> DataFrame:
+def word_count(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
     """Runs the streaming word count over the documents and returns the final counts."""
     work = job_dir(spark, "word_count")
     log = KeyedLog(f"{work}/log", ["word"])
-    docs = stream_table(spark, base, "documents").select("doc_id", "text")
+    docs = stream_table(spark, base, "documents", max_files).select("doc_id", "text")
     run_updates(spark, word_count_stream(docs, log, f"{work}/checkpoint"))
     return log.latest(spark).select("word", "count")
 

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import DataStreamWriter, StatefulProcessor, StatefulProcessorHandle
 
-from tidemark.sinks.keyed_log import KeyedLog, attempt_path
+from tidemark.sinks.keyed_log import BATCH, KeyedLog, write_attempt
 from tidemark.workers import ship_by_value
 
 ship_by_value(__name__)
@@ -99,8 +99,8 @@ def old_job(ticks: DataFrame, totals: KeyedLog, side_path: str, checkpoint: str)
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         totals.write_batch(batch.filter(F.col("kind") == "main").select("key", "total"), batch_id)
-        (batch.filter(F.col("kind") == "side").select("source", "key", "n", "emitted_ms")
-         .write.mode("error").parquet(attempt_path(f"{side_path}/batch={batch_id}")))
+        write_attempt(batch.filter(F.col("kind") == "side").select("source", "key", "n", "emitted_ms"),
+                      side_path, BATCH, batch_id)
         batch.unpersist()
 
     return out.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
@@ -114,9 +114,20 @@ def saved_state(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 
 def committed_files(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Files a stopped file-stream job has read, from its checkpoint's source log."""
-    log = spark.read.text(f"{checkpoint.rstrip('/')}/sources/0").filter(F.col("value").startswith("{"))
-    return log.select(F.get_json_object("value", "$.path").alias("path")).distinct()
+    """Files whose batches a stopped file-stream job has finished, from its checkpoint.
+
+    The source log also lists files of a batch that was planned but failed.  They
+    lie beyond the source position that the last committed batch has recorded.
+    """
+    root = checkpoint.rstrip("/")
+    commits = spark.read.text(f"{root}/commits").select(F.regexp_extract("_metadata.file_path", r"/(\d+)$", 1).alias("n"))
+    last = commits.agg(F.max(F.col("n").try_cast("long"))).first()[0]
+    position = -1 if last is None else (
+        spark.read.text(f"{root}/offsets/{last}").select(F.get_json_object("value", "$.logOffset").cast("long").alias("n"))
+        .agg(F.max("n")).first()[0])
+    log = spark.read.text(f"{root}/sources/0").filter(F.col("value").startswith("{"))
+    done = log.filter(F.get_json_object("value", "$.batchId").cast("long") <= position)
+    return done.select(F.get_json_object("value", "$.path").alias("path")).distinct()
 
 
 _SCHEME = r"^([A-Za-z][A-Za-z0-9+.-]*):/+"

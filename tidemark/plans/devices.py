@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.operators import timeseries as ts
 from tidemark.operators.windows import late_rows
-from tidemark.session import read_table
+from tidemark.session import job_dir, read_table
+from tidemark.sinks.tables import write_version
 from tidemark.sources.device_ingest import ingest_records
 
 DEVICE = "root.site00.gw000000"  # default device of the single-device jobs
@@ -145,6 +146,30 @@ def drop_group_from_catalog(spark: SparkSession, base: str, group: str = "root.s
     return ts.outside_group(catalog(spark, base), group)
 
 
+def device_snapshots(spark: SparkSession, base: str) -> DataFrame:
+    """One row per device and time with the value of every series the device has, null where it has no point."""
+    names = (catalog(spark, base).select("device", "measurement")
+             .union(readings(spark, base).select("device", "measurement")).distinct()
+             .groupBy("device").agg(F.collect_list("measurement").alias("names")))
+    rows = merged(spark, base).groupBy("device", "time").agg(
+        F.map_from_entries(F.collect_list(F.struct("measurement", "value"))).alias("found"))
+    values = F.map_from_arrays("names", F.transform("names", lambda n: F.try_element_at("found", n)))
+    return rows.join(names, "device").select("device", "time", values.alias("values"))
+
+
+def drop_listed_series(spark: SparkSession, base: str,
+                       paths: tuple[str, ...] = tuple(f"{DEVICE}.{m}" for m in MEASUREMENTS[:3])) -> DataFrame:
+    """Write new versions of the points and the catalog without the listed series; count what they still hold."""
+    work = job_dir(spark, "drop_listed_series")
+    points = merged(spark, base).withColumn("series_path", ts.series_path()).filter(~F.col("series_path").isin(*paths))
+    write_version(points, f"{work}/points")
+    write_version(catalog(spark, base).filter(~F.col("series_path").isin(*paths)), f"{work}/series_catalog")
+    count = lambda table, name: (spark.read.parquet(f"{work}/{table}").groupBy("series_path")
+                                 .agg(F.count(F.lit(1)).alias(name)))
+    left = count("series_catalog", "declarations").join(count("points", "points"), "series_path", "full")
+    return left.na.fill(0, ["declarations", "points"])
+
+
 def limit_rows(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """First ``n`` aligned rows of the device in ascending time (a top-n, not a full sort)."""
     return align_series(spark, base).orderBy("time").limit(n)
@@ -362,3 +387,10 @@ def device_ingest_lag(spark: SparkSession, base: str, late_ms: int = 600_000) ->
     return g.select("device", F.timestamp_millis("_day").alias("day_start"), "requests",
                     F.col("_p")[0].alias("lag_p50_ms"), F.col("_p")[1].alias("lag_p99_ms"), "lag_max_ms",
                     "late_requests")
+
+DROP_LISTED_SERIES_SQL = f"""WITH {MERGED_CTE},
+     p AS (SELECT device || '.' || measurement AS series_path, count(*) AS points FROM merged GROUP BY ALL),
+     c AS (SELECT series_path, count(*) AS declarations FROM series_catalog GROUP BY ALL)
+SELECT series_path, coalesce(declarations, 0) AS declarations, coalesce(points, 0) AS points
+FROM c FULL JOIN p USING (series_path)
+WHERE series_path NOT IN ({", ".join(f"'{DEVICE}.{m}'" for m in MEASUREMENTS[:3])})"""

@@ -174,6 +174,19 @@ def order_payment_reconcile(spark: SparkSession, base: str) -> DataFrame:
     return reconcile(valid, distinct_orders(order_log(spark, base)))
 
 
+def shop_conversion_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Per shop and UTC day: orders placed and paid, their amounts, and the mean wait for the first payment."""
+    paid = (pay.valid_payments(payment_log(spark, base), cluster_by="order_id").groupBy("order_id")
+            .agg(F.sum("pay_amount").alias("paid"), F.min("event_time").alias("first")))
+    placed = order_log(spark, base).dropDuplicates(["order_id"]).select("order_id", "shop", "total_price", "create_time_ms")
+    wait = F.unix_micros("first") / 1_000_000 - F.col("create_time_ms") / 1000
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("create_time_ms") / 86_400_000).cast("int"))
+    return placed.join(paid, "order_id", "left").groupBy("shop", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("total_price").alias("order_value"),
+        F.count("paid").alias("paid_orders"), F.coalesce(F.sum("paid"), F.lit(0.0)).alias("paid_amount"),
+        F.avg(wait).alias("avg_wait_s"))
+
+
 def platform_revenue_minutely(spark: SparkSession, base: str) -> DataFrame:
     """Payments and revenue per platform per one-minute event-time window."""
     valid = pay.valid_payments(payment_log(spark, base), require_platform=True)

@@ -39,6 +39,20 @@ def repeat_detector(spark: SparkSession, base: str) -> DataFrame:
     return keyed.find_repeats(t, ["source", "key", "n"], ["emitted_ms"]).select(*COLUMNS, "occurrence")
 
 
+def delivery_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Per source, how many counters were lost or repeated, and the delivery guarantee that this proves.
+
+    Counted per (source, n) first, so a busy source is spread over many tasks.
+    """
+    seen = ticks(spark, base).groupBy("source", "n").agg(F.count(F.lit(1)).alias("times"))
+    totals = seen.groupBy("source").agg(
+        F.sum("times").alias("events"), (F.sum("times") - F.count("n")).alias("repeats"),
+        (F.greatest(F.max("n"), F.lit(0)) - F.count_if(F.col("n") >= 1)).alias("missing"))
+    guarantee = (F.when((F.col("repeats") == 0) & (F.col("missing") == 0), "exactly_once")
+                 .when(F.col("missing") == 0, "at_least_once").when(F.col("repeats") == 0, "at_most_once").otherwise("none"))
+    return totals.withColumn("guarantee", guarantee)
+
+
 def quarantine_bad_ticks(spark: SparkSession, base: str, fail_fast: bool = False) -> DataFrame:
     """Every tick with ``quarantined`` = (n mod 10 = 0), the sample validation rule."""
     t = ticks(spark, base).select(*COLUMNS)
@@ -120,3 +134,11 @@ SELECT source, key, n, emitted_ms, 'S2' AS origin FROM tick_log WHERE starts_wit
 KEY_TOTALS_SQL = "SELECT key, sum(n) AS total, count(*) AS events FROM tick_log GROUP BY key"
 
 EXACTLY_ONCE_SINK_SQL = "SELECT source, key, n, emitted_ms FROM tick_log"
+
+DELIVERY_AUDIT_SQL = """
+SELECT source, events, repeats, missing,
+       CASE WHEN repeats = 0 AND missing = 0 THEN 'exactly_once' WHEN missing = 0 THEN 'at_least_once'
+            WHEN repeats = 0 THEN 'at_most_once' ELSE 'none' END AS guarantee
+FROM (SELECT source, count(*) AS events, count(*) - count(DISTINCT n) AS repeats,
+             greatest(max(n), 0) - count(DISTINCT n) FILTER (WHERE n >= 1) AS missing
+      FROM tick_log GROUP BY source)"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tidemark.functions.timefmt import elapsed_micros, processing_time, utc_text, zone_text
 from tidemark.operators.metrics import metrics_table
@@ -25,6 +25,29 @@ def keyed_alerts(df: DataFrame, key: str = "account_id", rule=None) -> DataFrame
     return rows.select(key)
 
 
+def large_transaction_screening(spark: SparkSession, base: str, small: float = 1.0, large: float = 500.0,
+                                within_s: int = 60) -> DataFrame:
+    """Large transactions, with the latest small one before them on the account and an alert if it was just before.
+
+    An account's rows are scanned day by day, and each day starts from the latest
+    small transaction of the days before, so a busy account is no single task.
+    """
+    valid = transactions(spark, base).filter((F.col("amount") >= 0) & ~F.isnan("amount"))
+    rows = (valid.filter((F.col("amount") < small) | (F.col("amount") > large))
+            .select("txn_id", "account_id", "txn_time", "amount").distinct()
+            .withColumn("_day", F.floor(F.unix_seconds("txn_time") / 86_400))
+            .withColumn("_small", F.when(F.col("amount") < small, F.col("txn_time"))))
+    same_day = Window.partitionBy("account_id", "_day").orderBy("txn_time")
+    days_before = Window.partitionBy("account_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy("account_id", "_day").agg(F.max("_small").alias("_last"))
+    carried = days.select("account_id", "_day", F.max("_last").over(days_before).alias("_carried"))
+    found = (rows.withColumn("_today", F.max("_small").over(same_day)).join(carried, ["account_id", "_day"])
+             .filter(F.col("amount") > large).withColumn("small_time", F.coalesce("_today", "_carried")))
+    gap = F.unix_micros("txn_time") - F.unix_micros("small_time")
+    return found.select("txn_id", "account_id", "txn_time", "amount", "small_time",
+                        F.coalesce(gap <= within_s * 1_000_000, F.lit(False)).alias("alert"))
+
+
 def fraud_alerts(spark: SparkSession, base: str) -> DataFrame:
     """One alert per transaction delivery."""
     return keyed_alerts(transactions(spark, base))
@@ -100,3 +123,10 @@ ELAPSED_SINCE_SQL = """
 SELECT txn_id, ingested_at, epoch_us(ingested_at) - epoch_us(txn_time) AS delay_us,
        CAST(trunc((epoch_us(ingested_at) - epoch_us(txn_time)) / 86400000000) AS INTEGER) AS delay_days
 FROM transactions"""
+
+LARGE_TRANSACTION_SQL = """
+WITH t AS (SELECT DISTINCT txn_id, account_id, txn_time, amount FROM transactions
+           WHERE amount >= 0 AND NOT isnan(amount)),
+     l AS (SELECT *, (SELECT max(s.txn_time) FROM t s WHERE s.account_id = b.account_id AND s.amount < 1
+                      AND s.txn_time <= b.txn_time) AS small_time FROM t b WHERE amount > 500)
+SELECT *, coalesce(txn_time - small_time <= INTERVAL 60 SECOND, false) AS alert FROM l"""

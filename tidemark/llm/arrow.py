@@ -13,7 +13,7 @@ from tidemark.workers import ship_by_value
 
 ship_by_value(__name__)
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def byte_slices(batch: pa.RecordBatch, column: int, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

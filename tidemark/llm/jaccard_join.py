@@ -163,7 +163,7 @@ def linked_groups(sets: Sequence[np.ndarray], percent: int) -> np.ndarray:
     owner, which = owner[shared], which[shared]
     column = np.cumsum(count > 1)[which] - 1
     both = np.zeros((n, n), dtype=np.float32)
-    width = 4096
+    width = 1024
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
     for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
@@ -171,7 +171,10 @@ def linked_groups(sets: Sequence[np.ndarray], percent: int) -> np.ndarray:
         block = np.zeros((n, min(width, int(column[b - 1]) - start + 1)), dtype=np.float32)
         block[owner[a:b], column[a:b] - start] = 1
         both += block @ block.T
-    linked = 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
+    linked = np.empty((n, n), dtype=bool)
+    for i in range(0, n, 128):  # in strips, to hold no second matrix of numbers
+        common = both[i:i + 128].astype(np.int64)
+        linked[i:i + 128] = 100 * common >= percent * (sizes[i:i + 128, None] + sizes[None, :] - common)
     group = np.full(n, -1)
     for i in range(n):
         if group[i] < 0:

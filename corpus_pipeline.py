@@ -34,9 +34,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether decoding them restores its text."""
     definition = byte_bpe.tokenizer_from_ranks(vocabulary("byte_bpe_50k.tiktoken"))
-    tokens = byte_bpe.decode(byte_bpe.encode(docs, definition), definition)
-    return tokens.select("doc_id", "source", "lang", "n_tokens", "ids",
-                         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+    tokens = byte_bpe.encode(docs, definition, restored=True)
+    return tokens.select("doc_id", "source", "lang", "n_tokens", "ids", "restored")
 
 
 STAGES = [

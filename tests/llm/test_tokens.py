@@ -26,14 +26,14 @@ def rank_encoding():
 def test_ids_equal_the_rank_encoding_and_decode_to_the_text(spark):
     texts = odd_texts(4, 40) + TRICKY
     definition = byte_bpe.tokenizer_from_ranks(vocabulary("byte_bpe_50k.tiktoken"))
-    encoded = byte_bpe.encode(documents(spark, texts), definition, offsets=True)
+    encoded = byte_bpe.encode(documents(spark, texts), definition, offsets=True, restored=True)
     rows = {r.doc_id: r for r in byte_bpe.decode(encoded, definition).collect()}
     reference = rank_encoding()
     for i, text in enumerate(texts):
         row = rows[i * 3]
         assert np.frombuffer(row.ids, "<u4").tolist() == reference.encode_ordinary(text or "")
         assert row.n_tokens == len(row.ids) // 4 == len(row.starts)
-        assert row.decoded == (text or "")
+        assert row.decoded == (text or "") and row.restored
         assert row.starts == sorted(row.starts) and all(0 <= s < len(text) for s in row.starts)
 
 

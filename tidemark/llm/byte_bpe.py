@@ -84,20 +84,25 @@ class PieceEncoder:
         return out
 
 
-def encode(docs: DataFrame, definition: str, text: str = "text", offsets: bool = False) -> DataFrame:
+def encode(docs: DataFrame, definition: str, text: str = "text", offsets: bool = False,
+           restored: bool = False) -> DataFrame:
     """Add ``ids`` (binary: little-endian unsigned 32-bit integers) and ``n_tokens``.
 
     With ``offsets``, also ``starts``: the character at which each token begins.
+    With ``restored``, also a flag of that name: whether decoding gives the text back.
     A null or empty text has no tokens.  Special tokens are neither added nor,
     for definitions from ranks, recognised in texts.
     """
     fields = [T.StructField("ids", T.BinaryType()), T.StructField("n_tokens", T.LongType())]
     if offsets:
         fields.append(T.StructField("starts", T.ArrayType(T.IntegerType())))
+    if restored:
+        fields.append(T.StructField("restored", T.BooleanType()))
     sent = docs.sparkSession.sparkContext.broadcast(definition)
 
     def prepare() -> Callable[[list], list[pa.Array]]:
         encoder = PieceEncoder(sent.value)
+        table = token_bytes(sent.value) if restored else []
 
         def work(texts: list) -> list[pa.Array]:
             ids = encoder.encode(texts)
@@ -105,6 +110,8 @@ def encode(docs: DataFrame, definition: str, text: str = "text", offsets: bool =
             if offsets:
                 starts = [[a for a, _ in encoder.offsets(t or "")] for t in texts]
                 made.append(pa.array(starts, pa.list_(pa.int32())))
+            if restored:
+                made.append(pa.array([text_of(x, table) == (t or "") for x, t in zip(ids, texts)], pa.bool_()))
             return made
         return work
 
@@ -121,6 +128,11 @@ def token_bytes(definition: str) -> list[bytes]:
     return table
 
 
+def text_of(ids: bytes, table: list[bytes]) -> str:
+    """The text of packed token ids, read as UTF-8 after the bytes of all tokens are joined."""
+    return b"".join(map(table.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
+
+
 def decode(tokens: DataFrame, definition: str, ids: str = "ids", out: str = "decoded") -> DataFrame:
     """Add ``out``: the text of the token ids.
 
@@ -132,12 +144,7 @@ def decode(tokens: DataFrame, definition: str, ids: str = "ids", out: str = "dec
     sent = tokens.sparkSession.sparkContext.broadcast(token_bytes(definition))
 
     def prepare() -> Callable[[list], list[pa.Array]]:
-        look_up = sent.value.__getitem__
-
-        def text_of(x: bytes | None) -> str | None:
-            if x is None:
-                return None
-            return b"".join(map(look_up, np.frombuffer(x, "<u4").tolist())).decode("utf-8", "replace")
-        return lambda rows: [pa.array(map(text_of, rows), pa.string())]
+        table = sent.value
+        return lambda rows: [pa.array([None if x is None else text_of(x, table) for x in rows], pa.string())]
 
     return add_columns(tokens, ids, [T.StructField(out, T.StringType())], prepare)

@@ -1,8 +1,9 @@
 """Byte-level BPE: texts to token ids and back, exact to the byte.
 
 Vocabulary strings write each byte as one printable character.  Encoding cuts
-a text only where the split pattern always ends a match, before white space
-that follows other characters.  Each distinct piece is encoded once per task.
+a text only where the split pattern always ends a match: before white space that
+follows other characters, and between a plain word and a punctuation mark.  Pieces
+met lately are looked up and not encoded again.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import base64
 import json
 import re
 from collections.abc import Callable, Iterable
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +27,8 @@ ship_by_value(__name__)
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Unicode white space.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-_CACHED_PIECES = 120_000
+_PIECES = re.compile(f"[{_SPACE}]*+(?:[A-Za-z]++(?=[{_SPACE}.,;:!?])|[^{_SPACE}]++)|[{_SPACE}]++")
+_CACHED_PIECES = 100_000
 
 
 def byte_characters() -> list[str]:
@@ -55,24 +57,34 @@ def tokenizer_from_ranks(ranks_file: bytes, pattern: str = SPLIT_PATTERN) -> str
 
 
 class PieceEncoder:
-    """Encodes texts with a tokenizer, looking up pieces it has met before."""
+    """Encodes texts with a tokenizer, looking up pieces it has met lately.
+
+    Pieces live in two tables.  When the younger one is full it replaces the older
+    one, so pieces in use move on and rare ones are forgotten.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
+        self.young: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
         pieces = [_PIECES.findall(t or "") for t in texts]
-        new = list(set().union(*pieces).difference(self.known))
-        if len(self.known) + len(new) > _CACHED_PIECES:
-            self.known = {}
-            new = list(set().union(*pieces))
+        distinct = set().union(*pieces)
+        if len(self.young) > _CACHED_PIECES:
+            self.young, self.old = {}, self.young
+        missing = distinct.difference(self.young)
+        met = missing.intersection(self.old)
+        self.young.update(zip(met, map(self.old.__getitem__, met)))
+        new = list(missing.difference(met))
         for i in range(0, len(new), 10_000):
             some = new[i:i + 10_000]
-            for piece, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[piece] = np.array(found.ids, dtype="<u4").tobytes()
-        look_up = self.known.__getitem__
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            packed = np.fromiter(chain.from_iterable(found), "<u4").tobytes()
+            ends = [4 * n for n in accumulate(map(len, found), initial=0)]
+            self.young.update(zip(some, map(packed.__getitem__, map(slice, ends, ends[1:]))))
+        look_up = self.young.__getitem__
         return [b"".join(map(look_up, p)) for p in pieces]
 
     def offsets(self, text: str) -> list[tuple[int, int]]:

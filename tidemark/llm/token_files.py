@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
@@ -38,8 +40,20 @@ class Grammar:
         return known[np.where(symbols >= self.first_rule, symbols.astype(np.int64) - self.first_rule, len(self.spans))]
 
     def expand(self, symbols: np.ndarray) -> np.ndarray:
-        """Ids behind the symbols: each pass replaces every rule by its two symbols."""
-        out = symbols.astype(np.int64)
+        """Ids behind the symbols, copied from the expansions of the rules."""
+        lengths = self.lengths(symbols)
+        out = np.repeat(symbols, lengths)
+        ruled = np.flatnonzero(out >= self.first_rule)
+        rule = out[ruled].astype(np.int64) - self.first_rule
+        first = np.repeat(np.cumsum(lengths) - lengths, lengths)[ruled]
+        texts, ends = self.expansions
+        out[ruled] = texts[ends[rule] - self.spans[rule] + ruled - first]
+        return out.astype(np.uint32)
+
+    @cached_property
+    def expansions(self) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all rules one after another, and where each rule ends; each pass replaces every rule by its two symbols."""
+        out = self.pairs.reshape(-1)
         while (rules := out >= self.first_rule).any():
             at = np.cumsum(rules) - rules + np.arange(len(out))
             longer = np.empty(len(out) + int(rules.sum()), dtype=np.int64)
@@ -47,7 +61,7 @@ class Grammar:
             pair = self.pairs[out[rules] - self.first_rule]
             longer[at[rules]], longer[at[rules] + 1] = pair[:, 0], pair[:, 1]
             out = longer
-        return out.astype(np.uint32)
+        return out, np.cumsum(self.spans)
 
     def read(self, start: int, stop: int) -> np.ndarray:
         """Ids ``start`` to ``stop``, expanding only the symbols that cover them."""
@@ -68,7 +82,8 @@ def compress(ids: np.ndarray, rounds: int = 10, least: int = 8) -> Grammar:
             break
         bucket = (out[:-1] * 0x9E3779B1 + out[1:] * 0x85EBCA6B) & (_BUCKETS - 1)
         at = np.flatnonzero(np.bincount(bucket, minlength=_BUCKETS)[bucket] >= least)
-        found, which, n = np.unique(out[at] << 32 | out[at + 1], return_inverse=True, return_counts=True)
+        which, found = pd.factorize(out[at] << 32 | out[at + 1])
+        n = np.bincount(which, minlength=len(found))
         rank = np.empty(len(found), dtype=np.int64)
         rank[np.argsort(-n, kind="stable")] = np.arange(len(found))
         frequent = n[which] >= least

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +29,6 @@ from tidemark.workers import ship_by_value
 ship_by_value(__name__)
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], dtype=np.uint64)
-_CACHED_WORDS = 500_000
 _LEVELS = 16
 BLOCK_SETS, BLOCK_SHINGLES = 1000, 4_000_000
 
@@ -42,30 +40,29 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-class Shingler(dict):
-    """Turns texts into sorted arrays of shingle hashes; remembers the hashes of words."""
+def word_hashes(text: str) -> np.ndarray:
+    """One 64-bit hash for each run of non-blank characters, A-Z in lower case: the sum of its scrambled (place, byte) pairs."""
+    data = np.frombuffer(text.encode().lower(), np.uint8)
+    inside = np.flatnonzero((data != 32) & ((data < 9) | (data > 13)))
+    if not len(inside):
+        return np.empty(0, dtype=np.uint64)
+    starts = np.flatnonzero(np.diff(inside, prepend=-2) > 1)
+    lengths = np.diff(starts, append=len(inside))
+    place = np.arange(len(inside)) - np.repeat(starts, lengths)
+    return np.add.reduceat(_mix((place << 8 | data[inside]).astype(np.uint64) * _ODD[0] + _ODD[3]), starts)
 
-    def __init__(self, width: int):
-        super().__init__()
-        self.width = width
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        value = self[word] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
-        return value
 
-    def shingles(self, text: str | None) -> np.ndarray:
-        """Distinct runs of ``width`` words, A-Z in lower case; a shorter text is one run, one without words none."""
-        words = (text or "").encode().lower().split()
-        if not words:
-            return np.empty(0, dtype=np.uint64)
-        h = np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
-        width = min(self.width, len(words))
-        total = np.full(len(h) - width + 1, width, dtype=np.uint64)
-        for i in range(width):
-            total = _mix(total + h[i:len(h) - width + 1 + i])
-        return np.unique(total)
+def shingle_set(text: str | None, width: int) -> np.ndarray:
+    """Sorted hashes of the distinct runs of ``width`` words; a shorter text is one run, one without words none."""
+    h = word_hashes(text or "")
+    if not len(h):
+        return h
+    width = min(width, len(h))
+    total = np.full(len(h) - width + 1, width, dtype=np.uint64)
+    for i in range(width):
+        total = _mix(total + h[i:len(h) - width + 1 + i])
+    total.sort()
+    return total[np.diff(total, prepend=~total[:1]) != 0]
 
 
 def identity(shingles: np.ndarray) -> int:
@@ -201,21 +198,20 @@ def similar_groups(docs: DataFrame, percent: int = 80, width: int = 5, doc_id: s
     id_type = texts.schema["doc_id"].dataType.simpleString()
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler(width)
         for batch in batches:
-            sets = [shingler.shingles(t.as_py()) for t in batch.column(2)]
+            sets = [shingle_set(t.as_py(), width) for t in batch.column(2)]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), batch.column(1), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([identity(s) if len(s) else None for s in sets], pa.int64())],
                 names=["doc_id", "body", "n_shingles", "node"])
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler, allocations = Shingler(width), Allocations(percent)
+        allocations = Allocations(percent)
         for batch in batches:
             for piece in byte_slices(batch, 0):
                 found: dict[int, np.ndarray] = {}
                 for t in piece.column(0):
-                    s = shingler.shingles(t.as_py())
+                    s = shingle_set(t.as_py(), width)
                     if len(s) and (name := identity(s)) not in found:
                         found[name] = index_entries(s, allocations)
                 if found:
@@ -260,7 +256,6 @@ def _compare(texts: DataFrame, sets: DataFrame, meetings: DataFrame, percent: in
             .select("host", "i", "j", "node", "text"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler(width)
         at, group = None, {}
         a: list[int] = []
         b: list[int] = []
@@ -280,7 +275,7 @@ def _compare(texts: DataFrame, sets: DataFrame, meetings: DataFrame, percent: in
                     close()
                     at, group = key, {}
                 if node not in group:
-                    group[node] = shingler.shingles(text.as_py())
+                    group[node] = shingle_set(text.as_py(), width)
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
             a.clear()
             b.clear()

@@ -93,3 +93,13 @@ def test_token_counts_equal_the_library(spark):
     got = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(documents(spark, texts), model, part_chars=300).collect()}
     assert got == {i * 3: len(library.encode(t or "")) for i, t in enumerate(texts)}
     assert all("".join(token_counts.safe_parts(t or "", 300)).replace(" ", "") == (t or "").replace(" ", "") for t in texts)
+
+
+def test_pieces_are_encoded_alike_after_they_were_forgotten(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "_CACHED_PIECES", 3)
+    definition = byte_bpe.tokenizer_from_ranks(vocabulary("byte_bpe_50k.tiktoken"))
+    encoder, plain = byte_bpe.PieceEncoder(definition), tokenizers.Tokenizer.from_str(definition)
+    texts = ["One word, two words.", "don't stop; isn't it?! a.b.c", "café. naïve, x1.5", " \n\n Two  words.\n", "", "One word."]
+    for text in texts + texts[::-1]:
+        expected = plain.encode(text, add_special_tokens=False).ids
+        assert encoder.encode([text]) == [np.array(expected, "<u4").tobytes()]

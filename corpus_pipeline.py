@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.llm import byte_bpe, jaccard_join, line_dedup, mixing, quality_rules
+from tidemark.llm.columns import BLANKS
 from tidemark.llm.queries import vocabulary
 from tidemark.session import job_dir, read_table
 
@@ -16,9 +17,13 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines found in ten documents or more and bring ``n_chars`` up to date."""
-    kept = line_dedup.keep_lines(docs, line_dedup.repeated_line_bitmaps(docs))
-    return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    """Leave lines found in ten documents or more only in the first of them, and bring ``n_chars`` up to date.
+
+    Documents that keep no text are left out: all they held stands in earlier ones.
+    """
+    kept = line_dedup.keep_lines(docs, line_dedup.repeated_line_bitmaps(docs, keep_first=True))
+    emptied = (F.btrim("text", F.lit(BLANKS)) == "") & (F.col("n_dropped") > 0)
+    return kept.where(~F.coalesce(emptied, F.lit(False))).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

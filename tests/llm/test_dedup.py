@@ -44,6 +44,14 @@ def test_line_removal_with_repeated_rows_null_ids_and_no_rows(spark):
     assert line_dedup.keep_lines(docs.limit(0), line_dedup.repeated_line_bitmaps(docs.limit(0))).count() == 0
 
 
+def test_common_lines_stay_in_their_first_document(spark):
+    rows = [(i, f"Shared\nown {i}\nshared ") for i in (7, 3, 5)] + [(None, "late"), (None, "Late\nmore"), (9, "late")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = line_dedup.keep_lines(docs, line_dedup.repeated_line_bitmaps(docs, min_docs=3, keep_first=True)).collect()
+    assert {r.doc_id: r.text for r in got if r.doc_id} == {3: "Shared\nown 3\nshared ", 5: "own 5", 7: "own 7", 9: ""}
+    assert sorted(r.text for r in got if not r.doc_id) in (["", "Late\nmore"], ["late", "more"])
+
+
 def shingles(text):
     w = (text or "").encode().lower().split()
     return {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()

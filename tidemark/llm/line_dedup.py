@@ -22,9 +22,11 @@ def _identified(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 
 def repeated_line_bitmaps(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, doc_id: str = "doc_id",
-                          text: str = "text") -> DataFrame:
+                          text: str = "text", keep_first: bool = False) -> DataFrame:
     """Which lines each document keeps when lines found in ``min_docs`` documents or more are dropped everywhere.
 
+    With ``keep_first`` such a line stays, as often as it stands there, in the first
+    of its documents by id and text hash, so no line vanishes from the whole.
     Lines are compared without blanks at their ends and with A-Z in lower case;
     lines shorter than ``min_chars`` after that always stay.  Returns ``doc``,
     ``body`` (hash of the text) and ``keep``: an array of 64-bit words, bit i of
@@ -39,8 +41,13 @@ def repeated_line_bitmaps(docs: DataFrame, min_docs: int = 10, min_chars: int =
     ranged = hashed.repartitionByRange("h1", "doc")
     in_document = Window.partitionBy("h1", "h2", *_DOC).orderBy("pos")
     firsts = ranged.withColumn("nth", F.row_number().over(in_document)).where("nth = 1")
-    common = firsts.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n_docs")).where(F.col("n_docs") >= min_docs)
-    dropped = hashed.join(common.select("h1", "h2"), ["h1", "h2"], "left_semi").select(*_DOC, "pos").distinct()
+    first = [F.min(F.struct(*_DOC)).alias("first")] if keep_first else []
+    common = (firsts.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n_docs"), *first)
+              .where(F.col("n_docs") >= min_docs).drop("n_docs"))
+    found = hashed.join(common, ["h1", "h2"], "inner" if keep_first else "left_semi")
+    if keep_first:
+        found = found.where(~F.struct(*_DOC).eqNullSafe(F.col("first")))
+    dropped = found.select(*_DOC, "pos").distinct()
     return (dropped.groupBy(*_DOC, F.expr("pos div 64").alias("word"))
             .agg(F.bit_or(F.expr("shiftleft(1L, cast(pos % 64 as int))")).alias("gone"))
             .groupBy(*_DOC).agg(F.collect_list(F.struct("word", F.bitwise_not("gone").alias("bits"))).alias("some"))

@@ -131,6 +131,15 @@ def test_similar_sets_always_share_an_index_entry(size):
         assert np.intersect1d(jj.index_entries(np.unique(a), allocations), jj.index_entries(np.unique(b), allocations)).size
 
 
+@pytest.mark.parametrize("percent", [30, 50, 65])
+def test_subsets_share_an_index_entry_at_low_thresholds(percent):
+    allocations = jj.Allocations(percent)
+    a = np.unique(np.random.default_rng(percent).integers(0, 2**63, 100, dtype=np.uint64))
+    whole = jj.index_entries(a, allocations)
+    for size in range(percent, 100):
+        assert np.intersect1d(whole, jj.index_entries(a[:size], allocations)).size, size
+
+
 def test_components_of_chains_stars_and_rings(spark):
     chain = [(i, i + 1) for i in range(0, 60)]
     star = [(100, i) for i in range(101, 140)]

@@ -126,8 +126,10 @@ def index_entries(shingles: np.ndarray, allocations: Allocations) -> np.ndarray:
     """
     out = []
     size = len(shingles)
-    bands = {band(size), band(-(-size * allocations.percent // 100))} if size else ()
-    for low, high in bands:
+    least = max(1, -(-size * allocations.percent // 100))
+    low = size + 1
+    while low > least:  # every band that can hold the smaller set of a similar pair
+        low, high = band(low - 1)
         once, twice, extra, most = allocations[low, high]
         n = once + twice
         for level in range(_LEVELS if most else 0):

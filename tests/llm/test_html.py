@@ -14,7 +14,12 @@ PAGES = {
     "<pre>  a\n   b</pre>": "  a\n   b",
     "a &amp; b &lt;c&gt; &eacute;&#x41;": "a & b <c> éA",
     "<details><summary>more</summary>secret</details><details open>shown</details>": "more\nshown",
-    "<select><option>a</select><textarea>b</textarea>": "b",
+    "<select><option>a</select><textarea>b</textarea>": "a b",
+    "in <select><option>a<option selected>b<option>c</select>cm": "in b cm",
+    "<select><option disabled>a<optgroup label=g><option>b</optgroup><option>c</select>": "b",
+    "<select multiple><optgroup label=g><option>a<option label=B>b</select>": "g\na\nB",
+    "<p>x<svg><title>t</title><defs><text>d</text></defs><path/><desc/><text>a <tspan>b</tspan></text><text>c</text></svg>y": "x\na b\nc\ny",
+    "<svg><g display=none><text>a</text></g></svg><text>b</text><desc>c</desc>": "bc",
     "a<!-- no --><b>c": "ac",
     "</p></div>stray<td>cell": "stray\ncell",
     "": "",

@@ -8,6 +8,7 @@ keeps paragraphs, line breaks, list markers, preformatted text and table columns
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable
 from html.parser import HTMLParser
 
@@ -20,20 +21,24 @@ from tidemark.workers import ship_by_value
 ship_by_value(__name__)
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN = frozenset("head title script style template noscript iframe object audio video canvas svg datalist select".split())
+UNSEEN = frozenset("head title script style template noscript iframe object audio video canvas datalist".split())
+DRAWING_UNSEEN = frozenset("title desc defs metadata symbol clippath mask marker pattern".split())  # inside svg
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure fieldset hr".split())
 BLOCKS = SPACED | frozenset("html body div section article aside header footer nav main address form li dt dd tr td th "
-                            "thead tbody tfoot caption figcaption details summary legend".split())
+                            "thead tbody tfoot caption figcaption details summary legend".split()) | {"svg text"}
 # Start tags that end an open element of the given kinds, and the elements that this never reaches beyond.
 ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "tr": ({"tr", "td", "th", "caption"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}),
-        "th": ({"td", "th"}, {"tr", "table"}), "body": ({"head"}, set())}
+        "th": ({"td", "th"}, {"tr", "table"}), "body": ({"head"}, set()),
+        "option": ({"option"}, {"select", "datalist", "optgroup"}), "optgroup": ({"option", "optgroup"}, {"select", "datalist"}),
+        "select": ({"select"}, set()), "input": ({"select"}, set()), "textarea": ({"select"}, set())}
 ENDS |= {part: ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"}) for part in ("thead", "tbody", "tfoot")}
 HEAD_ONLY = frozenset("title meta link base style script template noscript".split())
 MAX_DEPTH = 200  # deeper elements hang on their ancestor at this depth; their text is kept
 WIDE_CELL = 60  # tables with longer cells are used for layout and are not padded
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _GAPS = re.compile(r"[ \t\n\r\f]+")
+_SEVERAL = re.compile(r"\s*\+?0*(?:[2-9]|1[0-9])")
 
 
 class Element:
@@ -53,14 +58,24 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html", {})
         self.open = [self.root]
+        self.count = Counter()  # open elements by tag
+
+    def _close(self, depth: int) -> None:
+        self.count.subtract(element.tag for element in self.open[depth:])
+        del self.open[depth:]
+
+    def _name(self, tag: str) -> str:
+        return "svg text" if tag == "text" and self.count["svg"] else tag
 
     def _end(self, kinds: set[str], limits: set[str]) -> None:
+        if not any(self.count[kind] for kind in kinds):
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].tag in kinds:
                 end = depth
                 while end > 1 and self.open[end - 1].tag in kinds and self.open[end - 1].tag not in limits:
                     end -= 1
-                del self.open[end:]
+                self._close(end)
                 return
             if self.open[depth].tag in limits:
                 return
@@ -69,35 +84,65 @@ class TreeBuilder(HTMLParser):
         if tag == "html":
             return
         if self.open[-1].tag == "head" and tag not in HEAD_ONLY:
-            self.open.pop()
+            self._close(-1)
         if tag in BLOCKS:
             self._end({"p"}, {"td", "th", "li", "div", "table", "blockquote"})
         if tag in ENDS:
             self._end(*ENDS[tag])
-        element = Element(tag, dict(attrs))
+        element = Element(self._name(tag), dict(attrs))
+        if self.count["svg"] and (tag in DRAWING_UNSEEN or element.attrs.get("display") == "none"
+                                  or element.attrs.get("visibility") == "hidden"):
+            element.attrs["hidden"] = None
         self.open[-1].children.append(element)
         if tag not in VOID and len(self.open) < MAX_DEPTH:
             self.open.append(element)
+            self.count[element.tag] += 1
         elif tag not in VOID and element.shown():
-            element.tag = "br" if tag in BLOCKS else "wbr"
+            element.tag = "br" if element.tag in BLOCKS else "wbr"
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)  # the slash has no meaning in HTML
+        drawing = tag == "svg" or self.count["svg"]
+        self.handle_starttag(tag, attrs)
+        if drawing:  # elsewhere the slash has no meaning in HTML
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
+        tag = self._name(tag)
+        if not self.count[tag]:
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].tag == tag:
-                del self.open[depth:]
+                self._close(depth)
                 return
             if self.open[depth].tag in ("table", "td", "th") and tag not in ("table", "tr", "tbody", "thead", "tfoot"):
                 return
 
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag == "head" and data.strip():
-            self.open.pop()
+            self._close(-1)
         self.open[-1].children.append(data)
 
 
+def _options(select: Element) -> list[Element]:
+    """What a selection shows: a list its group labels and options, a closed menu the chosen option."""
+    is_list = "multiple" in select.attrs or _SEVERAL.match(select.attrs.get("size") or "")
+    found: list[tuple[Element, bool]] = []
+
+    def gather(node: Element, disabled: bool) -> None:
+        for child in node.children:
+            if isinstance(child, Element) and (child.shown() or not is_list):
+                off = disabled or "disabled" in child.attrs
+                if child.tag == "option" or child.tag == "optgroup" and is_list:
+                    found.append((child, off))
+                if child.tag != "option":
+                    gather(child, off)
+
+    gather(select, False)
+    if is_list:
+        return [option for option, _ in found]
+    return [o for o, _ in found if "selected" in o.attrs][-1:] or [o for o, off in found if not off][:1]
+
+
 def _lines(element: Element, pre: bool = False) -> list[str]:
     """The element's text as lines; an empty line stands for the space around paragraphs."""
     out: list[str] = []
@@ -119,6 +164,15 @@ def _lines(element: Element, pre: bool = False) -> list[str]:
                 inline.append("\n" if pre else "\x00")
             elif not child.shown():
                 continue
+            elif child.tag == "select":
+                inline.append(" ")
+                for i, option in enumerate(_options(child)):
+                    inline.append(("\n" if pre else "\x00") if i else "")
+                    if option.tag == "optgroup" or option.attrs.get("label"):
+                        inline.append((option.attrs.get("label") or "").replace("\x00", ""))
+                    else:
+                        walk(option)
+                inline.append(" ")
             elif child.tag in BLOCKS:
                 flush()
                 block = _block(child, pre)

@@ -42,6 +42,13 @@ def test_deep_and_long_pages_keep_all_text():
     assert len(visible_text("<p>word</p>" * 50_000).split()) == 50_000
 
 
+@pytest.mark.parametrize("depth", [150, 199, 200, 201, 500])
+def test_deep_elements_stay_unseen(depth):
+    unseen = ("<script>a</script><style>b</style><div hidden><div>c</div>" + "<div>" * 100 + "</div>" * 100 + "d</div>"
+              "<details><summary>more</summary><p>e</p>f</details><select><option>g<option selected>h</select>")
+    assert visible_text("<b>" * depth + unseen + "end").split() == ["more", "h", "end"]
+
+
 def test_pages_with_null_and_clashing_columns(spark):
     pages = spark.createDataFrame([(1, None, "old"), (2, "<p>a", "old"), (2, "<p>a", "old")], "page_id long, html string, text string")
     assert sorted((r.page_id, r.text) for r in extract_text(pages).collect()) == [(1, None), (2, "a"), (2, "a")]

@@ -34,7 +34,7 @@ ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt"
         "select": ({"select"}, set()), "input": ({"select"}, set()), "textarea": ({"select"}, set())}
 ENDS |= {part: ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"}) for part in ("thead", "tbody", "tfoot")}
 HEAD_ONLY = frozenset("title meta link base style script template noscript".split())
-MAX_DEPTH = 200  # deeper elements hang on their ancestor at this depth; their text is kept
+MAX_DEPTH = 200  # what deeper elements show goes to their ancestor at this depth
 WIDE_CELL = 60  # tables with longer cells are used for layout and are not padded
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _GAPS = re.compile(r"[ \t\n\r\f]+")
@@ -93,12 +93,22 @@ class TreeBuilder(HTMLParser):
         if self.count["svg"] and (tag in DRAWING_UNSEEN or element.attrs.get("display") == "none"
                                   or element.attrs.get("visibility") == "hidden"):
             element.attrs["hidden"] = None
-        self.open[-1].children.append(element)
-        if tag not in VOID and len(self.open) < MAX_DEPTH:
+        parent = self.open[-1]
+        if tag not in VOID and len(self.open) >= MAX_DEPTH and tag not in ("select", "optgroup", "option"):
+            self._flatten(element, parent)
+        else:
+            parent.children.append(element)
+        if tag not in VOID:
             self.open.append(element)
             self.count[element.tag] += 1
-        elif tag not in VOID and element.shown():
-            element.tag = "br" if element.tag in BLOCKS else "wbr"
+
+    def _flatten(self, element: Element, parent: Element) -> None:
+        """Let a deep element write into its parent, unless it is not shown: then its content is dropped."""
+        if element.tag == "summary" and parent.tag == "details" and "open" not in parent.attrs:
+            parent = self.open[-2]
+        if element.shown() and (element.tag != "details" or "open" in element.attrs):
+            parent.children.append(Element("br" if element.tag in BLOCKS else "wbr", {}))
+            element.children = parent.children
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         drawing = tag == "svg" or self.count["svg"]

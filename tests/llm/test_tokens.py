@@ -3,8 +3,10 @@
 import base64
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
+import pytest
 import sentencepiece
 import tiktoken
 import tokenizers
@@ -86,6 +88,15 @@ def test_grammar_expands_to_its_ids_from_any_place(ids, data):
         assert grammar.read(a, b).tolist() == ids[a:b]
 
 
+@pytest.mark.parametrize("period", [1, 7, 3000])
+def test_no_frequent_pair_is_left_in_repetitive_ids(period):
+    ids = np.tile(np.arange(period, dtype=np.uint32), 60_000 // period)
+    grammar = token_files.compress(ids)
+    pairs = Counter(zip(grammar.symbols[:-1].tolist(), grammar.symbols[1:].tolist()))
+    assert max(pairs.values(), default=0) < 8
+    assert (grammar.expand(grammar.symbols) == ids).all()
+
+
 def test_token_counts_equal_the_library(spark):
     texts = odd_texts(6, 40) + TRICKY + ["<s> </s> <unk> a", "ﷺ ｆｕｌｌ ½ ́x " * 200]
     model = vocabulary("piece_bpe_32k.model")

@@ -26,6 +26,7 @@ ship_by_value(__name__)
 
 SHARD_IDS = 2_000_000
 _BUCKETS = 1 << 20
+_ODD = -0x61C8864680B583EB
 
 
 @dataclass
@@ -71,35 +72,42 @@ class Grammar:
         return self.expand(self.symbols[a:b])[skip:skip + stop - start]
 
 
-def compress(ids: np.ndarray, rounds: int = 10, least: int = 8) -> Grammar:
-    """Replace pairs that occur at least ``least`` times by rules, most frequent first, for up to ``rounds`` passes."""
+def compress(ids: np.ndarray, least: int = 8) -> Grammar:
+    """Replace pairs by rules, most frequent first, until none occurs ``least`` times."""
     out = ids.astype(np.int64)
     first = int(out.max(initial=-1)) + 1
     pairs: list[np.ndarray] = []
     n_rules = 0
-    for _ in range(rounds):
-        if len(out) < 2:
-            break
-        bucket = (out[:-1] * 0x9E3779B1 + out[1:] * 0x85EBCA6B) & (_BUCKETS - 1)
-        at = np.flatnonzero(np.bincount(bucket, minlength=_BUCKETS)[bucket] >= least)
+    at = np.arange(len(out) - 1)  # places of the pairs that can be frequent: those that were, and those with a new symbol
+    while len(at):
+        bucket = (out[at] * 0x9E3779B1 + out[at + 1] * 0x85EBCA6B) & (_BUCKETS - 1)
+        at = at[np.bincount(bucket, minlength=_BUCKETS)[bucket] >= least]
         which, found = pd.factorize(out[at] << 32 | out[at + 1])
         n = np.bincount(which, minlength=len(found))
-        rank = np.empty(len(found), dtype=np.int64)
-        rank[np.argsort(-n, kind="stable")] = np.arange(len(found))
         frequent = n[which] >= least
         at, which = at[frequent], which[frequent]
         if not len(at):
             break
+        # Equally frequent pairs rank at random: in the order of the text, only the first of a chain would win.
+        mixed = found * _ODD
+        rank = np.empty(len(found), dtype=np.int64)
+        rank[np.lexsort(((mixed ^ mixed >> 29) * _ODD, -n))] = np.arange(len(found))
         # Where pairs overlap, the more frequent one wins; in a run of one symbol, every second pair.
         order = np.full(len(out) + 1, np.iinfo(np.int64).max)
         order[at + 1] = 2 * rank[which] + (at & 1)
         wins = (order[at + 1] < order[at]) & (order[at + 1] < order[np.minimum(at + 2, len(out))])
+        again = np.zeros(len(out), dtype=bool)
+        again[at] = True
         at, which = at[wins], which[wins]
+        again[at] = again[np.maximum(at - 1, 0)] = True
         used, symbol = np.unique(which, return_inverse=True)
         pairs.append(np.stack([found[used] >> 32, found[used] & 0xFFFFFFFF], axis=1))
         out[at] = first + n_rules + symbol
         n_rules += len(used)
-        out = np.delete(out, at + 1)
+        left = np.ones(len(out), dtype=bool)
+        left[at + 1] = False
+        out = out[left]
+        at = np.flatnonzero(again[left][:-1])
     table = np.concatenate(pairs) if pairs else np.empty((0, 2), dtype=np.int64)
     spans = np.ones(first + n_rules, dtype=np.int64)
     done = first

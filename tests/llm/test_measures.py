@@ -73,6 +73,23 @@ def test_fingerprints_follow_shared_runs_and_their_order(spark):
     assert 0.35 < mean["turned"] < 0.65  # all runs are shared, but half of the pairs change their order
 
 
+def test_small_edits_of_short_and_unbroken_texts_stay_near(spark):
+    rng = random.Random(4)
+    unbroken = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(400))
+    pairs = [("international organisation", "international organisations"), (unbroken, unbroken[:200] + "x" + unbroken[200:])]
+    df = spark.createDataFrame(pairs, "a string, b string")
+    near = df.select(om.likeness(om.order_minhash(F.col("a")), om.order_minhash(F.col("b"))).alias("x")).collect()
+    assert all(r.x > 0.5 for r in near)
+
+
+def test_order_counts_in_short_texts(spark):
+    rng = random.Random(5)
+    pairs = [(" ".join(b), " ".join(b[14:] + b[:14])) for b in (sentence(rng, 28).split() for _ in range(200))]
+    df = spark.createDataFrame(pairs, "a string, b string")
+    mean = df.agg(F.avg(om.likeness(om.order_minhash(F.col("a")), om.order_minhash(F.col("b"))))).first()[0]
+    assert 0.3 < mean < 0.6  # nearly all runs are shared, but half of the pairs change their order
+
+
 def test_repeated_runs_count_by_occurrence(spark):
     texts = ["a b " * 500, "a b " * 250, "", None, "one"]
     df = spark.createDataFrame([(t,) for t in texts], "t string").select(om.order_minhash(F.col("t")).alias("m"))

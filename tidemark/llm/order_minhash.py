@@ -1,9 +1,13 @@
 """Fingerprints that estimate edit similarity: order MinHash over runs of words.
 
 Every run of ``k`` words is numbered by its occurrence, so repeated runs count
-separately, and hashed into one of 32 bins.  Each bin keeps its two smallest
-runs and hashes them in the order in which they stand in the text.  Two texts
-therefore agree in a bin only if they share both runs *and* their order.
+separately, and hashed.  Each of 32 places spread over the range of hashes takes
+the next two runs from there on, going round at the end, and hashes them in the
+order in which they stand in the text.  Two texts therefore agree in a place only
+if they share both runs *and* their order, however short they are.
+
+Long words, such as lines of Chinese or encoded data, and texts of a few words
+are spelled out in runs of characters, so that a small edit leaves most runs alone.
 """
 
 from __future__ import annotations
@@ -13,13 +17,29 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from tidemark.llm.columns import let, lower_bound, spare, words
 
 _BIN_BITS = 5
+_FEW_WORDS, _LONG_WORD = 8, 16
 _PLACE = (1 << 28) - 1  # low bits of a packed number: the run's place in the text
 
 
+def _units(text: Column) -> Column:
+    """Hashes of the words; of every three characters in a row where a word is long or the text has few words."""
+    def spelled(word: Column) -> Column:
+        return let(F.split(word, ""), lambda c: F.transform(
+            F.slice(c, F.lit(1), F.greatest(F.size(c) - 2, F.lit(1))),
+            lambda x, i: F.xxhash64(x, F.get(c, i + 1), F.get(c, i + 2))))
+
+    def hashed(all_words: Column) -> Column:
+        each = F.flatten(F.transform(all_words, lambda w: F.when(
+            F.char_length(w) > _LONG_WORD, spelled(w)).otherwise(F.array(F.xxhash64(w)))))
+        return (F.when(F.size(all_words) == 0, F.array().cast("array<bigint>"))
+                .when(F.size(all_words) < _FEW_WORDS, spelled(F.array_join(all_words, " "))).otherwise(each))
+    return let(words(text), hashed)
+
+
 def order_minhash(text: Column, k: int = 2) -> Column:
-    """Fingerprint of a text as an array of at most 32 numbers: bin number in the top bits, hash of the pair below.
+    """Fingerprint of a text as an array of 32 numbers: place in the top bits, hash of the pair below.
 
-    A text of fewer than ``k`` words is one run; a null or blank text has an empty fingerprint.
+    A text with a single run has one number; a null or blank text has an empty fingerprint.
     """
     def runs(h: Column) -> Column:
         long_enough = F.size(h) >= k
@@ -38,27 +58,27 @@ def order_minhash(text: Column, k: int = 2) -> Column:
         return F.transform(ordered, one)
 
     def pairs(ordered: Column) -> Column:
-        def bin_of(x: Column) -> Column:
-            return F.shiftright(x, 64 - _BIN_BITS)
-
-        def one(x: Column, i: Column) -> Column:
-            after = F.get(ordered, i + 1)
-            second = F.when(bin_of(after) == bin_of(x), after)
-            swap = second.bitwiseAND(_PLACE) < x.bitwiseAND(_PLACE)
-            a, b = (c.bitwiseAND(~_PLACE) for c in (x, second))
+        def pair(start: Column, x: Column, y: Column) -> Column:
+            swap = y.bitwiseAND(_PLACE) < x.bitwiseAND(_PLACE)
+            a, b = (c.bitwiseAND(~_PLACE) for c in (x, y))
             both = F.when(swap, F.xxhash64(b, a)).otherwise(F.xxhash64(a, b))
-            top = F.shiftleft(bin_of(x), 64 - _BIN_BITS)
-            is_first = (i == 0) | (bin_of(F.get(ordered, i - 1)) != bin_of(x))
-            return F.when(is_first, top.bitwiseOR(F.shiftrightunsigned(both, _BIN_BITS)))
-        return F.array_compact(F.transform(ordered, one))
+            return start.bitwiseOR(F.shiftrightunsigned(both, _BIN_BITS))
+
+        def one(start: Column) -> Column:
+            return let(lower_bound(ordered, start), lambda i: pair(
+                start, F.get(ordered, i % F.size(ordered)), F.get(ordered, (i + 1) % F.size(ordered))))
+
+        half = 1 << (_BIN_BITS - 1)
+        starts = F.lit([i << (64 - _BIN_BITS) for i in range(-half, half)]).cast("array<bigint>")
+        return F.transform(F.slice(starts, F.lit(1), F.when(F.size(ordered) > 1, 2 * half).otherwise(F.size(ordered))), one)
 
-    return let(F.transform(words(text), lambda w: F.xxhash64(w)),
+    return let(_units(text),
                lambda h: let(F.sort_array(packed(runs(h))),
                              lambda s: let(F.sort_array(numbered(s)), pairs)))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of the bins filled in either fingerprint that agree, 0 to 1; 1 for two empty fingerprints."""
+    """Share of the places filled in either fingerprint that agree, 0 to 1; 1 for two empty fingerprints."""
     def bins(f: Column) -> Column:
         return F.transform(f, lambda x: F.shiftright(x, 64 - _BIN_BITS))
     filled = F.size(F.array_union(bins(a), bins(b)))

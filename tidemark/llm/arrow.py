@@ -28,21 +28,25 @@ def byte_slices(batch: pa.RecordBatch, column: int, limit: int = SLICE_BYTES) ->
 
 
 def add_columns(df: DataFrame, column: str, new: Sequence[T.StructField],
-                prepare: Callable[[], Callable[[list], Sequence[pa.Array]]]) -> DataFrame:
+                prepare: Callable[[], Callable[[list], Sequence[pa.Array]]], keep: bool = True) -> DataFrame:
     """Add the columns ``new``, computed from slices of ``column``; existing columns of these names are replaced.
 
+    Without ``keep``, ``column`` itself is left out of the result and not sent back from Python.
+
     ``prepare`` runs once in every task (to load a vocabulary, say) and returns the
     function that maps a list of values to one Arrow array for each new column.
     """
     kept = df.drop(*[f.name for f in new if f.name.lower() != column.lower()])
     at = [c.lower() for c in kept.columns].index(column.lower())
-    schema = T.StructType([*kept.schema.fields, *new])
+    names = [c for i, c in enumerate(kept.columns) if keep or i != at]
+    schema = T.StructType([*kept.select(*names).schema.fields, *new])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = prepare()
         for batch in batches:
             for piece in byte_slices(batch, at):
                 made = work(piece.column(at).to_pylist())
-                yield pa.RecordBatch.from_arrays([*piece.columns, *made], names=schema.names)
+                old = [c for i, c in enumerate(piece.columns) if keep or i != at]
+                yield pa.RecordBatch.from_arrays([*old, *made], names=schema.names)
 
     return kept.mapInArrow(run, schema)

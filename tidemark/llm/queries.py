@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.llm import (byte_bpe, hilbert, html_text, jaccard_join, line_dedup, mixing, order_minhash, quality_rules,
-                          token_counts, token_files)
+                          reversed_search, token_counts, token_files, toxicity)
 from tidemark.session import job_dir, read_table
 
 
@@ -100,3 +100,17 @@ def document_token_counts(spark: SparkSession, base: str, folder: str | None = N
     counted = token_counts.count_tokens(docs, vocabulary("piece_bpe_32k.model", folder))
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return counted.select("doc_id", n_bytes.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > 4096).alias("over_limit"))
+
+
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the ids is held out from learning, to measure the scores on."""
+    held_out = lambda: F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    machine = toxicity.fit_machine(docs, read_table(spark, base, "labels").where(~held_out()))
+    return toxicity.score_toxicity(docs, machine).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def documents_near_benchmark(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents that best match each benchmark item by their terms."""
+    return reversed_search.search(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"), k=10)

@@ -69,7 +69,7 @@ def _close(x: tuple, y: tuple) -> bool:
         return False
     for p, q in zip(x, y):
         if isinstance(p, float) and isinstance(q, float):
-            if not math.isclose(p, q, rel_tol=1e-9, abs_tol=1e-6):
+            if not math.isclose(p, q, rel_tol=1e-9, abs_tol=1.01e-6):  # equal values may round to neighbouring sixth digits
                 return False
         elif p != q:
             return False

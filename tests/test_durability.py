@@ -41,6 +41,22 @@ def test_windows_over_several_files_find_their_input(spark, parted):
         assert job(spark, parted, max_files=1).count() > 0
 
 
+@pytest.mark.parametrize("job", [jobs.window_max_keyed_sink, jobs.window_count_keyed_sink, jobs.idle_tolerant_windows],
+                         ids=lambda j: j.__name__)
+def test_partitions_read_one_after_another_lose_no_rows(spark, medium, tmp_path, job):
+    feed = read_table(spark, medium, "count_feed").persist()
+    parts = sorted(r[0] for r in feed.select("partition").distinct().collect())
+    dated = set()
+    for i, part in enumerate(parts):
+        folder = tmp_path / "count_feed.parquet"
+        feed.where(feed.partition == part).coalesce(1).write.mode("append").parquet(str(folder))
+        for f in set(folder.glob("*.parquet")) - dated:
+            os.utime(f, (1_700_000_000 + 60 * i,) * 2)
+            dated.add(f)
+    once, in_turn = (Counter(map(str, rows.collect())) for rows in (job(spark, medium), job(spark, str(tmp_path), max_files=1)))
+    assert once == in_turn
+
+
 def feed_in_turn(spark, folder, batches, schema):
     """One file for each batch; returns a stream that reads them one at a time, oldest first."""
     for i, rows in enumerate(batches):

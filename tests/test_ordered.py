@@ -3,7 +3,7 @@
 from pyspark.sql import Window, functions as F
 
 from tidemark.operators.keyed import time_bucket
-from tidemark.operators.ordered import keyed_scan, max_before, row_number_global
+from tidemark.operators.ordered import keyed_max_before, keyed_scan, max_before, row_number_global
 
 
 def frame(spark, n=500):
@@ -57,3 +57,23 @@ def test_block_count_setting_is_used(spark):
     finally:
         spark.conf.unset(BLOCKS_SETTING)
     assert blocks == 5
+
+
+def test_rows_with_a_null_key_keep_their_place(spark):
+    df = spark.createDataFrame([(None, 1, 5, 1), (None, 900, 7, 2), ("a", 1, 1, 3)], "k string, t long, v long, id long")
+    got = keyed_scan(df, ["k"], ["t", "id"], time_bucket("t", 100), value="v", position="pos", running="run")
+    assert sorted((r.id, r.pos, r.run) for r in got.collect()) == [(1, 1, 5), (2, 2, 12), (3, 1, 1)]
+
+
+def test_keyed_max_before_matches_a_window(spark):
+    df = frame(spark).withColumn("k", F.when(F.col("k") > 0, F.col("k")))
+    for keys in (["k"], []):
+        got = {r.id: r.m for r in keyed_max_before(df, keys, ["t", "id"], time_bucket("t", 100), "v", "m").collect()}
+        w = Window.partitionBy(*keys).orderBy("t", "id").rowsBetween(Window.unboundedPreceding, -1)
+        assert got == {r.id: r.m for r in df.select("id", F.max("v").over(w).alias("m")).collect()}
+
+
+def test_fixed_ranges_need_no_sampling_pass(spark):
+    """Scans over ranges of the order column shuffle the rows once, by range."""
+    plan = keyed_max_before(frame(spark), [], ["t", "id"], time_bucket("t", 100), "v", "m")._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" not in plan and plan.count("Exchange hashpartitioning(_part") == 3  # the rows once; the ranges, one row each, twice

@@ -69,6 +69,22 @@ def max_before(df: DataFrame, order: Sequence[str], value: str, out: str, blocks
             .drop("_local", "_carry", _BLOCK))
 
 
+def keyed_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, value: str, out: str) -> DataFrame:
+    """Add ``out`` = largest ``value`` among the key's rows strictly earlier in ``order`` (null for the first).
+
+    Each (key, bucket) is scanned on its own and starts from the largest value of the buckets
+    before it.  ``bucket`` must never decrease along ``order`` within a key.  Without ``keys``
+    the scan covers all rows; its buckets are then the only rows that meet in one task.
+    """
+    b = df.withColumn("_part", F.struct(*keys, bucket.alias("_bucket")))
+    inside = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (Window.partitionBy(*[F.col("_part")[k] for k in keys]).orderBy(F.col("_part._bucket"))
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carry = b.groupBy("_part").agg(F.max(value).alias("_m")).select("_part", F.max("_m").over(earlier).alias("_carry"))
+    return (b.withColumn("_inside", F.max(value).over(inside)).join(carry, "_part")
+            .withColumn(out, F.greatest("_inside", "_carry")).drop("_part", "_inside", "_carry"))
+
+
 def row_number_global(df: DataFrame, order: Sequence[str], out: str, blocks: int | None = None) -> DataFrame:
     """Add ``out`` = 1-based position of each row in ``order`` over the whole DataFrame."""
     b = ranged_blocks(df, order, blocks)
@@ -89,9 +105,9 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket:
     ``running``: sum of ``value`` over the key's rows up to and including this one.
     ``bucket`` must never decrease along ``order`` within a key.
     """
-    b = df.withColumn("_bucket", bucket)
-    part = [*keys, "_bucket"]
-    w_in = Window.partitionBy(*part).orderBy(*order)
+    # One struct as the key: null keys then meet in the join like any other value.
+    b = df.withColumn("_part", F.struct(*keys, bucket.alias("_bucket")))
+    w_in = Window.partitionBy("_part").orderBy(*order)
     cols = []
     aggs = [F.count(F.lit(1)).alias("_bn")]
     if position:
@@ -101,15 +117,15 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket:
         cols.append(F.sum(value).over(frame).alias("_sum_in"))
         aggs.append(F.sum(value).alias("_bs"))
     local = b.select("*", *cols)
-    w_b = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    summary = b.groupBy(*part).agg(*aggs)
+    w_b = (Window.partitionBy(*[F.col("_part")[k] for k in keys]).orderBy(F.col("_part._bucket"))
+           .rowsBetween(Window.unboundedPreceding, -1))
+    summary = b.groupBy("_part").agg(*aggs)
     carry_cols = [F.coalesce(F.sum("_bn").over(w_b), F.lit(0)).alias("_n_before")]
     if running:
         carry_cols.append(F.coalesce(F.sum("_bs").over(w_b), F.lit(0)).alias("_s_before"))
-    carry = summary.select(*part, *carry_cols)
-    out = local.join(carry, part)
+    out = local.join(summary.select("_part", *carry_cols), "_part")
     if position:
         out = out.withColumn(position, (F.col("_pos_in") + F.col("_n_before")).cast("long"))
     if running:
         out = out.withColumn(running, (F.col("_sum_in") + F.col("_s_before")).cast("long"))
-    return out.drop("_bucket", "_pos_in", "_sum_in", "_n_before", "_s_before")
+    return out.drop("_part", "_pos_in", "_sum_in", "_n_before", "_s_before")

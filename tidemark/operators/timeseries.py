@@ -175,13 +175,17 @@ def series_plus(aligned: DataFrame, a: str, b: str, addend: float = 0.0) -> Data
     return ok.select("time", clamp_to_long(F.col(a) + F.col(b) + F.lit(addend32)).alias("plus"))
 
 
+def figures(value: str, time: str) -> list[Column]:
+    """Count, min, max and mean (NaN ignored), first and last value of a group of points."""
+    return [F.count(F.lit(1)).alias("points"), F.min(_not_nan(value)).alias("min_value"),
+            F.max(_not_nan(value)).alias("max_value"), F.avg(_not_nan(value)).alias("avg_value"),
+            F.min_by(value, time).alias("first_value"), F.max_by(value, time).alias("last_value")]
+
+
 def hourly_rollup(merged: DataFrame, hour_ms: int = 3_600_000) -> DataFrame:
     """Count, min, max, mean (NaN ignored), first and last value per series per hour."""
     h = merged.withColumn("_hour", F.col("time") - F.pmod(F.col("time"), F.lit(hour_ms)))
-    g = h.groupBy(*SERIES, "_hour").agg(
-        F.count(F.lit(1)).alias("points"), F.min(_not_nan("value")).alias("min_value"),
-        F.max(_not_nan("value")).alias("max_value"), F.avg(_not_nan("value")).alias("avg_value"),
-        F.min_by("value", "time").alias("first_value"), F.max_by("value", "time").alias("last_value"))
+    g = h.groupBy(*SERIES, "_hour").agg(*figures("value", "time"))
     return g.select(*SERIES, F.timestamp_millis("_hour").alias("hour_start"), "points", "min_value", "max_value",
                     "avg_value", "first_value", "last_value")
 
@@ -223,7 +227,8 @@ def with_layout(points: DataFrame) -> DataFrame:
 
 def write_points(points: DataFrame, path: str) -> None:
     """Write a new version of a points table partitioned by storage group and day."""
-    with_layout(points).write.mode("error").partitionBy("storage_group", "day").parquet(path)
+    (with_layout(points).hint("rebalance", "storage_group", "day").write.mode("error")
+     .partitionBy("storage_group", "day").parquet(path))
 
 
 # ---------------------------------------------------------------- swinging door

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tidemark.operators.ordered import max_before
+from tidemark.operators.ordered import keyed_max_before, max_before
 
 
 def window_start_us(event_us: Column, size_us: int) -> Column:
@@ -42,20 +42,27 @@ def tumble(df: DataFrame, keys: Sequence[str], ts: str, size: str, aggs: Sequenc
     return g.select(*keys, *bounds, *[c for c in g.columns if c not in (*keys, "_w")])
 
 
-def late_rows(df: DataFrame, order: Sequence[str], event: str, size: int, delay: int,
-              tick: int = 1, blocks: int | None = None) -> DataFrame:
-    """Records a watermark of ``delay`` would drop from tumbling windows of ``size``.
+def with_lateness(df: DataFrame, order: Sequence[str], event: str, size: int, delay: int, tick: int = 1,
+                  blocks: int | None = None, bucket: Column | None = None) -> DataFrame:
+    """Add each record's window and watermark, and whether a watermark of ``delay`` would drop it from windows of ``size``.
 
     ``event`` is a numeric event time (any unit; ``size`` and ``delay`` use
-    the same unit).  Adds ``_window_start`` and ``_watermark`` (largest event
-    time among earlier records in ``order`` minus ``delay``) and keeps the
-    rows whose window end minus ``tick`` (one millisecond in the unit used)
-    is at most the watermark.
+    the same unit).  Adds ``_window_start``, ``_watermark`` (largest event
+    time among earlier records in ``order`` minus ``delay``) and ``_late``: whether the
+    window end minus ``tick`` (one millisecond in the unit used) is at most the watermark.
+
+    ``bucket`` never decreases along ``order`` and cuts the rows into ranges that one task scans,
+    such as ten minutes of arrivals; without it, balanced ranges are found by an extra pass.
     """
-    w = max_before(df, order, event, "_max_before", blocks)
-    start = window_start_us(F.col(event), size)
-    return (w.withColumn("_window_start", start)
-            .withColumn("_watermark", F.col("_max_before") - F.lit(delay))
-            .filter(F.col("_watermark").isNotNull()
-                    & (F.col("_window_start") + F.lit(size - tick) <= F.col("_watermark")))
-            .drop("_max_before"))
+    w = (max_before(df, order, event, "_max_before", blocks) if bucket is None else
+         keyed_max_before(df, [], order, bucket, event, "_max_before"))
+    w = (w.withColumn("_window_start", window_start_us(F.col(event), size))
+         .withColumn("_watermark", F.col("_max_before") - F.lit(delay)).drop("_max_before"))
+    late = F.col("_window_start") + F.lit(size - tick) <= F.col("_watermark")
+    return w.withColumn("_late", F.coalesce(late, F.lit(False)))
+
+
+def late_rows(df: DataFrame, order: Sequence[str], event: str, size: int, delay: int,
+              tick: int = 1, blocks: int | None = None, bucket: Column | None = None) -> DataFrame:
+    """Records a watermark of ``delay`` would drop from tumbling windows of ``size``; see ``with_lateness``."""
+    return with_lateness(df, order, event, size, delay, tick, blocks, bucket).filter("_late").drop("_late")

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tidemark.operators import timeseries as ts
 from tidemark.operators.windows import late_rows
 from tidemark.session import job_dir, read_table
-from tidemark.sinks.tables import write_version
-from tidemark.sources.device_ingest import ingest_records
+from tidemark.sinks.tables import write_quarantine, write_version
+from tidemark.sources.device_ingest import ingest_records, undeclared_series
 
 DEVICE = "root.site00.gw000000"  # default device of the single-device jobs
 MEASUREMENTS = ("speed", "torque", "vibration", "temperature", "status")
@@ -34,8 +34,15 @@ def merged(spark: SparkSession, base: str) -> DataFrame:
 
 
 def merge_points(spark: SparkSession, base: str) -> DataFrame:
-    """Merged points with the write sequence of each winning write."""
-    return merged(spark, base).select("device", "measurement", "time", "value", "write_seq")
+    """Merged points with the write sequence of each winning write, written by storage group and day and read back."""
+    return write_and_read(spark, merged(spark, base), "merge_points").select(*ts.POINT, "value", "write_seq")
+
+
+def write_and_read(spark: SparkSession, points: DataFrame, job: str) -> DataFrame:
+    """Write ``points`` as a new version of the points table and return what it holds."""
+    path = f"{job_dir(spark, job)}/points"
+    ts.write_points(points, path)
+    return spark.read.schema(ts.with_layout(points).schema).parquet(path)
 
 
 def series_catalog_register(spark: SparkSession, base: str) -> DataFrame:
@@ -67,9 +74,21 @@ def register_series(spark: SparkSession, catalog_path: str, candidates: DataFram
 
 
 def ingest_device_records(spark: SparkSession, base: str) -> DataFrame:
-    """Typed points from raw device requests (malformed requests and bad values set aside)."""
-    points, _ = ingest_records(read_table(spark, base, "device_records"), catalog(spark, base))
-    return points
+    """Typed points from raw device requests, appended to a points table and read back.
+
+    Malformed requests and bad values go to ``quarantine``, undeclared series to ``series_catalog``
+    beside that table.
+    """
+    work = job_dir(spark, "ingest_device_records")
+    declared = catalog(spark, base)
+    points, rejected = ingest_records(read_table(spark, base, "device_records"), declared)
+    points.write.mode("append").parquet(f"{work}/points")
+    write_quarantine(rejected, f"{work}/quarantine")
+    stored = spark.read.parquet(f"{work}/points")
+    declared.write.parquet(f"{work}/series_catalog")
+    register_series(spark, f"{work}/series_catalog",
+                    declared.limit(0).unionByName(undeclared_series(stored, declared), allowMissingColumns=True))
+    return stored.select("req_id", "device", "measurement", "time", "data_type", "value_long", "value_double")
 
 
 def align_series(spark: SparkSession, base: str) -> DataFrame:
@@ -132,13 +151,15 @@ def sdt_downsample(spark: SparkSession, base: str) -> DataFrame:
 
 def delete_points(spark: SparkSession, base: str, path: str = f"{DEVICE}.temperature",
                   up_to: int = PROBE_DAY) -> DataFrame:
-    """Merged points without one series' points up to a time."""
-    return ts.delete_up_to(merged(spark, base), path, up_to).select("device", "measurement", "time", "value")
+    """A new version of the points table without one series' points up to a time, read back."""
+    left = ts.delete_up_to(merged(spark, base), path, up_to)
+    return write_and_read(spark, left, "delete_points").select(*ts.POINT, "value")
 
 
 def drop_series(spark: SparkSession, base: str, group: str = "root.site03") -> DataFrame:
-    """Merged points outside a dropped storage group."""
-    return ts.outside_group(merged(spark, base), group).select("device", "measurement", "time", "value")
+    """New versions of the points table and the catalog without a storage group; returns the points left."""
+    write_version(drop_group_from_catalog(spark, base, group), f"{job_dir(spark, 'drop_series')}/series_catalog")
+    return write_and_read(spark, ts.outside_group(merged(spark, base), group), "drop_series").select(*ts.POINT, "value")
 
 
 def drop_group_from_catalog(spark: SparkSession, base: str, group: str = "root.site03") -> DataFrame:
@@ -204,7 +225,7 @@ def regular_grid_fill(spark: SparkSession, base: str, step: int = 600_000, toler
 def reading_late_audit(spark: SparkSession, base: str, size: int = 3_600_000, delay: int = 600_000) -> DataFrame:
     """Writes a 1-hour window with a 10-minute watermark delay would drop, in write order."""
     r = readings(spark, base).dropDuplicates(["write_seq"]).select("write_seq", "device", "measurement", "time")
-    late = late_rows(r, ("write_seq",), "time", size, delay, tick=1)
+    late = late_rows(r, ("write_seq",), "time", size, delay, bucket=F.floor(F.col("write_seq") / 1_000_000))
     return late.select("write_seq", "device", "measurement", "time", F.col("_window_start").alias("window_start"),
                        F.col("_watermark").alias("watermark"))
 

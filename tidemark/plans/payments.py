@@ -6,14 +6,18 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.functions.labels import PROVINCES, code_to_label, platform_label
 from tidemark.functions.timefmt import utc_text
-from tidemark.operators.ordered import row_number_global
-from tidemark.operators.windows import late_rows, tumble
-from tidemark.session import read_table
+from tidemark.operators.ordered import keyed_scan
+from tidemark.operators.windows import tumble, with_lateness
+from tidemark.session import job_dir, read_table
+from tidemark.sinks.search_index import bulk_requests, write_bulk_files
+from tidemark.sinks.tables import append_by_position, write_quarantine
 from tidemark.sources import payments as pay
 
 ARRIVAL = ("broker_ts", "partition", "offset")
 WINDOW = "5 seconds"
 DOC_TIME = "yyyy-MM-dd HH:mm:ss.SSS"
+PAYMENT_TABLE = """partition int, offset long, create_time string, order_id long, pay_amount double, pay_platform int,
+                   province_id int"""
 
 
 def payment_log(spark: SparkSession, base: str) -> DataFrame:
@@ -59,14 +63,55 @@ def payment_index_documents(spark: SparkSession, base: str) -> DataFrame:
     return index_documents(province_revenue_backfill(spark, base))
 
 
+def judged_payments(spark: SparkSession, base: str, delay_ms: int, size_ms: int, range_s: int = 60) -> DataFrame:
+    """Valid payments with whether a watermark of ``delay_ms`` drops them from windows of ``size_ms``.
+
+    Arrivals are scanned in ranges of ``range_s`` seconds, each in a task of its own.
+    """
+    valid = pay.valid_payments(payment_log(spark, base), keep=("broker_ts",))
+    us = valid.withColumn("_event_us", F.unix_micros("event_time"))
+    return with_lateness(us, ARRIVAL, "_event_us", size_ms * 1000, delay_ms * 1000, tick=1000,
+                         bucket=F.floor(F.unix_seconds("broker_ts") / range_s))
+
+
+def revenue_corrections(judged: DataFrame) -> DataFrame:
+    """Windows whose published revenue misses late payments, with the amount that replaces it.
+
+    One aggregation gives both amounts, so nothing is read twice or joined.
+    """
+    amounts = judged.groupBy("province_id", F.timestamp_micros("_window_start").alias("rowtime")).agg(
+        F.sum(F.when(~F.col("_late"), F.col("pay_amount"))).alias("published_amount"), F.sum("pay_amount").alias("pay_amount"),
+        F.sum(F.col("_late").cast("long")).alias("late_payments"))
+    return amounts.filter(F.col("late_payments") > 0).select(
+        code_to_label("province_id").alias("province"), "rowtime", "published_amount", "pay_amount", "late_payments")
+
+
+def overwrite_documents(rows: DataFrame, index_path: str, run: int) -> None:
+    """Send revenue rows to the search index below ``index_path``; they replace the documents of the same windows.
+
+    ``run`` numbers the runs, such as the live job's first and each night's after it; repeating one changes nothing.
+    """
+    write_bulk_files(bulk_requests(index_documents(rows), "province_revenue"), index_path, run)
+
+
+def province_revenue_correction(spark: SparkSession, base: str, delay_ms: int = 2000, size_ms: int = 5000) -> DataFrame:
+    """Nightly correction of the live revenue: windows that late payments changed, their old and new amounts.
+
+    The corrected windows overwrite their documents in the search index, all others stay.
+    """
+    work = job_dir(spark, "province_revenue_correction")
+    revenue_corrections(judged_payments(spark, base, delay_ms, size_ms)).write.parquet(f"{work}/corrections")
+    rows = spark.read.parquet(f"{work}/corrections")
+    overwrite_documents(rows, f"{work}/index", 1)
+    return rows
+
+
 def payment_late_audit(spark: SparkSession, base: str, delay_ms: int = 2000, size_ms: int = 5000) -> DataFrame:
     """Valid records a watermark of ``delay_ms`` would drop from windows of ``size_ms``.
 
     Arrival order is (broker_ts, partition, offset) over the whole log.
     """
-    valid = pay.valid_payments(payment_log(spark, base), keep=("broker_ts",))
-    us = valid.withColumn("_event_us", F.unix_micros("event_time"))
-    late = late_rows(us, ARRIVAL, "_event_us", size_ms * 1000, delay_ms * 1000, tick=1000)
+    late = judged_payments(spark, base, delay_ms, size_ms).filter("_late")
     return late.select("partition", "offset", "order_id", "province_id", "pay_amount",
                        F.col("event_time"),
                        F.timestamp_micros("_window_start").alias("window_start"),
@@ -74,9 +119,20 @@ def payment_late_audit(spark: SparkSession, base: str, delay_ms: int = 2000, siz
 
 
 def payment_log_to_table(spark: SparkSession, base: str) -> DataFrame:
-    """Typed rows of every decodable message (createTime kept as text, no range checks)."""
-    rows, _ = pay.decode_to_rows(payment_log(spark, base))
-    return rows
+    """Append every decodable message to a table bound by column position, and return what the table holds.
+
+    createTime stays text and values are not range-checked; undecodable messages go to ``quarantine`` beside the table.
+    """
+    work = job_dir(spark, "payment_log_to_table")
+    rows, rejected = pay.decode_to_rows(payment_log(spark, base))
+    append_by_position(rows, f"{work}/payments", PAYMENT_TABLE)
+    write_quarantine(rejected, f"{work}/quarantine")
+    return spark.read.parquet(f"{work}/payments")
+
+
+def decoded_payments(spark: SparkSession, base: str) -> DataFrame:
+    """Typed rows of every decodable message."""
+    return pay.decode_to_rows(payment_log(spark, base))[0]
 
 
 def payment_strict_decode(spark: SparkSession, base: str) -> DataFrame:
@@ -98,7 +154,8 @@ def republish(valid: DataFrame, partitioner: str = "every_21st", partitions: int
     ``partitioner``: 'every_21st' (r multiple of 21 -> 0, else 1),
     'round_robin' (r mod partitions) or 'fixed' (always ``fixed``).
     """
-    numbered = row_number_global(valid, ("partition", "offset"), "r")
+    ranges = F.struct("partition", F.floor(F.col("offset") / 1_000_000))
+    numbered = keyed_scan(valid, [], ("partition", "offset"), ranges, position="r")
     value = F.to_json(F.struct(F.col("create_time").alias("createTime"), F.col("order_id").alias("orderId"),
                                F.col("pay_amount").alias("payAmount"), F.col("pay_platform").alias("payPlatform"),
                                F.col("province_id").alias("provinceId")),
@@ -207,7 +264,7 @@ def parse_timestamp_text(spark: SparkSession, base: str) -> DataFrame:
 
 def province_label(spark: SparkSession, base: str, strict: bool = False) -> DataFrame:
     """Province names of decoded rows (lenient: unknown ids give null; strict: the job fails)."""
-    rows = payment_log_to_table(spark, base)
+    rows = decoded_payments(spark, base)
     return rows.select("partition", "offset", "province_id",
                        code_to_label("province_id", strict=strict).alias("province"))
 
@@ -219,7 +276,7 @@ def inline_rows(spark: SparkSession, base: str) -> DataFrame:
     a broadcast of a literal of known size.
     """
     dim = spark.createDataFrame(list(enumerate(PROVINCES)), "province_id int, province string")
-    rows = payment_log_to_table(spark, base)
+    rows = decoded_payments(spark, base)
     counts = rows.groupBy("province_id").agg(F.count(F.lit(1)).alias("records"))
     return dim.join(counts, "province_id", "left").select(
         "province_id", "province", F.coalesce("records", F.lit(0)).alias("records"))

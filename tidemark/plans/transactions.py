@@ -35,13 +35,14 @@ def large_transaction_screening(spark: SparkSession, base: str, small: float = 1
     valid = transactions(spark, base).filter((F.col("amount") >= 0) & ~F.isnan("amount"))
     rows = (valid.filter((F.col("amount") < small) | (F.col("amount") > large))
             .select("txn_id", "account_id", "txn_time", "amount").distinct()
-            .withColumn("_day", F.floor(F.unix_seconds("txn_time") / 86_400))
+            .withColumn("_part", F.struct("account_id", F.floor(F.unix_seconds("txn_time") / 86_400).alias("day")))
             .withColumn("_small", F.when(F.col("amount") < small, F.col("txn_time"))))
-    same_day = Window.partitionBy("account_id", "_day").orderBy("txn_time")
-    days_before = Window.partitionBy("account_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = rows.groupBy("account_id", "_day").agg(F.max("_small").alias("_last"))
-    carried = days.select("account_id", "_day", F.max("_last").over(days_before).alias("_carried"))
-    found = (rows.withColumn("_today", F.max("_small").over(same_day)).join(carried, ["account_id", "_day"])
+    same_day = Window.partitionBy("_part").orderBy("txn_time")
+    days_before = (Window.partitionBy(F.col("_part.account_id")).orderBy(F.col("_part.day"))
+                   .rowsBetween(Window.unboundedPreceding, -1))
+    days = rows.groupBy("_part").agg(F.max("_small").alias("_last"))
+    carried = days.select("_part", F.max("_last").over(days_before).alias("_carried"))
+    found = (rows.withColumn("_today", F.max("_small").over(same_day)).join(carried, "_part")
              .filter(F.col("amount") > large).withColumn("small_time", F.coalesce("_today", "_carried")))
     gap = F.unix_micros("txn_time") - F.unix_micros("small_time")
     return found.select("txn_id", "account_id", "txn_time", "amount", "small_time",

@@ -89,16 +89,26 @@ class KeyedLog:
             return None
         return int(upto), read_attempts(spark, root, UPTO).filter(F.col(UPTO) == upto).drop(UPTO)
 
-    def latest(self, spark: SparkSession, order: Sequence[str] = (BATCH,)) -> DataFrame:
-        """Newest row per key by ``order``."""
-        snap = self._snapshot(spark)
+    def exists(self, spark: SparkSession) -> bool:
+        """Whether any batch has been written."""
+        return not finished_attempts(spark, self.path, BATCH).isEmpty()
+
+    def latest(self, spark: SparkSession, order: Sequence[str] = (BATCH,), before: int | None = None,
+               keep_batch: bool = False) -> DataFrame:
+        """Newest row per key by ``order``; with ``before``, as it was before that batch (for logs never compacted).
+
+        With ``keep_batch``, also the batch that wrote the row.
+        """
+        snap = self._snapshot(spark) if before is None else None
         if snap is None:
             log = self.changelog(spark)
         else:
             upto, rows = snap
             log = self.changelog(spark, after=upto)
             log = rows.unionByName(log, allowMissingColumns=True)
-        values = [c for c in log.columns if c not in self.keys and c != BATCH and c not in self.partition_by]
+        if before is not None:
+            log = log.filter(F.col(BATCH) < before)
+        values = [c for c in log.columns if c not in self.keys and (keep_batch or c != BATCH) and c not in self.partition_by]
         newest = F.max_by(F.struct(*values), F.struct(*order))
         return log.groupBy(*self.keys).agg(newest.alias("_v")).select(*self.keys, "_v.*")
 

@@ -26,6 +26,11 @@ def insert_by_position(df: DataFrame, table: str) -> None:
     bind_by_position(df, target).write.insertInto(table)
 
 
+def append_by_position(df: DataFrame, path: str, target: str) -> None:
+    """Append ``df`` to the Parquet table at ``path`` whose columns are ``target`` (DDL), binding by position."""
+    bind_by_position(df, T.StructType.fromDDL(target)).write.mode("append").parquet(path)
+
+
 def append_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 1000, **props: str) -> None:
     """Buffered JDBC append: rows are sent in batches of ``batch_size`` statements per task."""
     writer = df.write.format("jdbc").option("url", url).option("dbtable", table).option("batchsize", str(batch_size))

@@ -44,13 +44,14 @@ def ingest_records(records: DataFrame, catalog: DataFrame) -> tuple[DataFrame, D
     n = F.size("measurements")
     well_formed = ((n == F.size("values")) & (F.col("data_types").isNull() | (n == F.size("data_types")))
                    & (F.size(F.array_distinct("measurements")) == n))
+    well_formed = F.coalesce(well_formed, F.lit(False))  # a missing list is malformed too
     bad_requests = req.filter(~well_formed).select("req_id", "device", F.lit(None).cast("string").alias("measurement"),
                                                    F.lit("malformed_request").alias("reason"))
     elems = req.filter(well_formed).select(
-        "req_id", "device", "time",
+        "req_id", "device", "time", "sent_ms",
         F.posexplode(F.arrays_zip(F.col("measurements").alias("m"), F.col("values").alias("v"))).alias("pos", "e"),
         "data_types")
-    elems = elems.select("req_id", "device", "time", F.col("e.m").alias("measurement"), F.col("e.v").alias("text"),
+    elems = elems.select("req_id", "device", "time", "sent_ms", F.col("e.m").alias("measurement"), F.col("e.v").alias("text"),
                          F.try_element_at("data_types", F.col("pos") + 1).alias("_given_type"))
     elems = elems.filter(F.col("text").isNotNull())
     typed = elems.join(catalog_types(catalog), ["device", "measurement"], "left")
@@ -60,7 +61,7 @@ def ingest_records(records: DataFrame, catalog: DataFrame) -> tuple[DataFrame, D
     typed = typed.withColumn("value_long", as_long).withColumn("value_double", as_double)
     ok = F.col("value_long").isNotNull() | F.col("value_double").isNotNull()
     points = typed.filter(ok).select("req_id", "device", "measurement", "time", "data_type", "value_long",
-                                     "value_double")
+                                     "value_double", "sent_ms")
     bad_values = typed.filter(~ok).select("req_id", "device", "measurement", F.lit("bad_value").alias("reason"))
     return points, bad_requests.unionByName(bad_values)
 

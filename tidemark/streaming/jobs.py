@@ -10,7 +10,7 @@ Spark's file sink, whose metadata log makes each batch visible exactly once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tidemark.functions.timefmt import utc_text
@@ -25,6 +25,7 @@ from tidemark.sinks.keyed_log import KeyedLog
 from tidemark.sinks.search_index import bulk_requests, write_bulk_files
 from tidemark.sources import count_feed as cf
 from tidemark.sources import payments as pay
+from tidemark.streaming.frontier import frontier_windows
 from tidemark.streaming.runner import run_available, session_conf
 
 
@@ -158,16 +159,23 @@ def count_upsert_changelog(spark: SparkSession, base: str, max_files: int | None
     return log.latest(spark).select("source_id", "total")
 
 
-def _typed_feed_stream(feed: DataFrame, delay: str, size: str = "5 seconds") -> DataFrame:
-    rows = feed.select(*cf.POSITION, "source_id", "cnt", cf.event_time().alias("ts")).filter(F.col("ts").isNotNull())
-    return once_per_window(rows.withWatermark("ts", delay), cf.POSITION, "ts", size)
+def _typed_feed_stream(feed: DataFrame) -> DataFrame:
+    return feed.select(*cf.POSITION, "source_id", "cnt", cf.event_time().alias("ts")).filter(F.col("ts").isNotNull())
+
+
+def _window_values(kind: str) -> tuple[Column, Column]:
+    """How records of a window are aggregated, and how the results of several batches are merged."""
+    if kind == "max":
+        return F.max("cnt").alias("max_cnt"), F.max("max_cnt").alias("max_cnt")
+    return F.count("cnt").alias("cnt_count"), F.sum("cnt_count").alias("cnt_count")
 
 
 def window_keyed_stream(feed: DataFrame, log: KeyedLog, checkpoint: str, kind: str, delay: str) -> DataStreamWriter:
-    """Per-source 5-second windows (``kind`` 'max' or 'count') into a table keyed by (source_id, win_start)."""
-    rows = _typed_feed_stream(feed, delay)
-    out = cfp.window_max(rows) if kind == "max" else cfp.window_count(rows)
-    return keyed_update_writer(out, log, checkpoint)
+    """Per-source 5-second windows (``kind`` 'max' or 'count') into a table keyed by (source_id, win_start).
+
+    ``delay`` is in whole seconds ('1 second').  Lateness is judged in each partition of the feed.
+    """
+    return frontier_windows(_typed_feed_stream(feed), log, checkpoint, *_window_values(kind), delay_s=int(delay.split()[0]))
 
 
 def _window_job(spark: SparkSession, base: str, kind: str, delay: str, max_files: int | None) -> DataFrame:
@@ -188,15 +196,13 @@ def window_count_keyed_sink(spark: SparkSession, base: str, max_files: int | Non
     return _window_job(spark, base, "count", "1 second", max_files).select("source_id", "win_start", "cnt_count")
 
 
-def idle_tolerant_stream(feed: DataFrame, log: KeyedLog, checkpoint: str, size: str = "5 seconds") -> DataStreamWriter:
+def idle_tolerant_stream(feed: DataFrame, log: KeyedLog, checkpoint: str, size_s: int = 5) -> DataStreamWriter:
     """Largest cnt per source and closed window, into a table keyed by (source_id, win_start).
 
-    One stream reads all partitions, so its watermark follows the largest event
-    time of any of them and a silent partition holds no window open.  Windows are
-    written once, when they close.
+    A window closes when any partition has passed its end, so a silent one holds no
+    window open; lateness is still judged in each partition.
     """
-    return keyed_update_writer(cfp.window_max(_typed_feed_stream(feed, "0 seconds", size), size), log,
-                               checkpoint).outputMode("append")
+    return frontier_windows(_typed_feed_stream(feed), log, checkpoint, *_window_values("max"), size_s=size_s, only_closed=True)
 
 
 def idle_tolerant_windows(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Device time-series operators: laws of lossy ones and models of ingest and catalog jobs."""
 
 import math
+import os
 import re
 
 import numpy as np
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import timeseries as ts
 from tidemark.plans import devices
+from tidemark.streaming.keyed_state import compress_series
+from tidemark.streaming.runner import run_available
 
 
 def merged_model(base):
@@ -42,6 +45,38 @@ def test_swinging_door_laws(steps):
     check_sdt_laws(t, v, list(ts.swinging_door(t, v, 0.01, 2, 10)))
 
 
+@settings(max_examples=100, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 6), st.sampled_from([0.0, 0.001, 0.02, 1.0, math.nan, math.inf])), max_size=60),
+       st.lists(st.integers(0, 60), max_size=5))
+def test_a_door_keeps_the_same_points_in_any_portions(steps, cuts):
+    times, values = np.cumsum([s for s, _ in steps], dtype=np.int64).tolist(), [x for _, x in steps]
+    whole, parts = ts.Door(0.01, 2, 10), []
+    want = whole.feed(times, values) + whole.finish()
+    state = None
+    for a, b in zip([0, *sorted(cuts)], [*sorted(cuts), len(times)]):
+        door = ts.Door(0.01, 2, 10, state)
+        parts += door.feed(times[a:b], values[a:b])
+        state = door.state
+    assert str(parts + door.finish()) == str(want)
+
+
+def test_streamed_compression_equals_the_batch_form(spark, tmp_path):
+    rows = [("d", f"m{i % 2}", i, [0.0, 0.001 * i, 5.0][i % 7 % 3]) for i in range(200)]
+    schema = "device string, measurement string, time long, value double"
+    for i in range(4):
+        path = tmp_path / "in" / str(i)
+        spark.createDataFrame(rows[50 * i:50 * i + 50], schema).coalesce(1).write.parquet(str(path))
+        for f in path.iterdir():
+            os.utime(f, (1_700_000_000 + 60 * i,) * 2)
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").option("recursiveFileLookup", "true")
+              .parquet(str(tmp_path / "in")))
+    run_available(compress_series(stream).writeStream.format("parquet").option("path", str(tmp_path / "out"))
+                  .option("checkpointLocation", str(tmp_path / "ckpt")))
+    got = {tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).collect()}
+    want = {tuple(r) for r in ts.sdt_downsample(spark.createDataFrame(rows, schema)).collect()}
+    assert got <= want and want - got <= {r for r in rows if r[2] >= 198}  # the newest points are still open
+
+
 def test_swinging_door_compresses_a_line():
     t = np.arange(0, 100, 1, dtype=np.int64)
     v = t * 0.001

@@ -10,10 +10,11 @@ import argparse
 import inspect
 from collections.abc import Callable
 
-from tidemark.plans import count_feed, devices, nested, orders, payments, registry, ticks, transactions, words
+from tidemark.plans import bands, count_feed, devices, nested, orders, payments, registry, store, ticks, transactions, words
 from tidemark.streaming import jobs as streaming_jobs
 
-MODULES = (payments, count_feed, transactions, ticks, registry, nested, orders, devices, words, streaming_jobs)
+MODULES = (payments, count_feed, transactions, ticks, registry, nested, orders, devices, store, bands, words,
+           streaming_jobs)
 
 
 def available_jobs() -> dict[str, Callable]:

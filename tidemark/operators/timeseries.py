@@ -139,6 +139,32 @@ def asof_on_grid(merged: DataFrame, keys: Sequence[str], start: int, end: int, s
     return best.select(*keys, "grid", F.col("p.time").alias("point_time"), F.col("p.value").alias("value"))
 
 
+def asof_join(probes: DataFrame, points: DataFrame, tolerance: int | None = None, bucket_ms: int = 86_400_000) -> DataFrame:
+    """Add to each probe the latest point of its series at or before its time: ``point_time``, ``point_value``.
+
+    Probes are any table with ``device, measurement, time``; points are merged ones.  Both are put in
+    one order and the last point is carried along, in each (series, ``bucket_ms``) on its own; what
+    earlier buckets end with is carried on from a table of one row a bucket.  So a busy series is
+    spread over many tasks, and no probe is paired with more than one point.  Points older than
+    ``tolerance`` milliseconds are not taken; both columns are null where there is none.
+    """
+    asked = probes.select(*POINT, F.struct(*probes.columns).alias("_probe"), F.lit(None).alias("_point"))
+    known = points.select(*POINT, F.lit(None).alias("_probe"), F.struct("time", "value").alias("_point"))
+    rows = known.unionByName(asked).withColumn(
+        "_part", F.struct(*SERIES, F.floor(F.col("time") / bucket_ms).alias("bucket")))
+    # At equal times the point comes first, so that a probe finds it.
+    inside = Window.partitionBy("_part").orderBy("time", F.col("_point").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = (Window.partitionBy(*[F.col("_part")[k] for k in SERIES]).orderBy(F.col("_part.bucket"))
+               .rowsBetween(Window.unboundedPreceding, -1))
+    ends = rows.groupBy("_part").agg(F.max_by("_point", F.col("_point.time")).alias("_end"))
+    carried = ends.select("_part", F.last("_end", ignorenulls=True).over(earlier).alias("_carried"))
+    found = (rows.withColumn("_last", F.last("_point", ignorenulls=True).over(inside)).where(F.col("_probe").isNotNull())
+             .join(carried, "_part").withColumn("_found", F.coalesce("_last", "_carried")))
+    if tolerance is not None:
+        found = found.withColumn("_found", F.when(F.col("time") - F.col("_found.time") <= tolerance, F.col("_found")))
+    return found.select("_probe.*", F.col("_found.time").alias("point_time"), F.col("_found.value").alias("point_value"))
+
+
 def grid_of(keys_df: DataFrame, start: int, end: int, step: int) -> DataFrame:
     """Every grid time in [start, end) for each row of ``keys_df``."""
     seq = F.sequence(F.lit(start).cast("long"), F.lit(end - step).cast("long"), F.lit(step).cast("long"))
@@ -237,53 +263,64 @@ SDT_SCHEMA = T.StructType([T.StructField("device", T.StringType()), T.StructFiel
                            T.StructField("time", T.LongType()), T.StructField("value", T.DoubleType())])
 
 
-def swinging_door(t: np.ndarray, v: np.ndarray, dev: float, min_gap: int, max_gap: int) -> np.ndarray:
-    """Indexes kept by swinging-door compression of one time-sorted series.
+class Door:
+    """Swinging-door compression of one time-ordered series, fed in any portions.
 
     For consecutive kept points a and b every dropped point p satisfies
     ``t[p] - t[a] <= max_gap`` and, when ``t[p] - t[a] >= min_gap``, lies
-    within ``dev`` of the line through a and b.  First, last and NaN points
-    (and the neighbours of NaN points) are kept.  The walk is sequential, so
-    it runs on plain Python numbers, which are much faster than numpy scalars
-    one element at a time.
+    within ``dev`` of the line through a and b.  First, last and non-finite points
+    (and the neighbours of those) are kept.
+
+    ``state`` is all it remembers, whatever the length of the series: time and value of the
+    last kept point, the slopes that suit all points since, time and value of the last
+    point, and whether that was kept.  The walk is sequential, so it runs on plain Python
+    numbers, which are much faster than numpy scalars one element at a time.
     """
-    n = len(t)
-    if n <= 2:
-        return np.arange(n)
-    tt, vv = t.tolist(), v.tolist()
-    isnan = math.isnan
-    inf = math.inf
-    keep = [0]
-    a = 0
-    lo, hi = -inf, inf
-    i = 1
-    while i < n:
-        if isnan(vv[i]) or isnan(vv[a]):
-            if keep[-1] != i - 1:
-                keep.append(i - 1)
-            keep.append(i)
-            a, lo, hi = i, -inf, inf
-            i += 1
-            continue
-        # Is i a valid end point of the segment from a?  Intermediate points a < p < i
-        # are summarised by the slope bounds lo..hi and were all within max_gap.
-        dt = tt[i] - tt[a]
-        slope = (vv[i] - vv[a]) / dt
-        if lo <= slope <= hi:
-            # i may be dropped later: it becomes an intermediate point of the segment
-            if dt > max_gap:
-                keep.append(i)
-                a, lo, hi = i, -inf, inf
-            elif dt >= min_gap:
-                lo = max(lo, (vv[i] - dev - vv[a]) / dt)
-                hi = min(hi, (vv[i] + dev - vv[a]) / dt)
-            i += 1
-        else:
-            keep.append(i - 1)
-            a, lo, hi = i - 1, -inf, inf
-    if keep[-1] != n - 1:
-        keep.append(n - 1)
-    return np.unique(np.array(keep))
+
+    def __init__(self, dev: float, min_gap: int, max_gap: int, state: tuple | None = None):
+        self.dev, self.min_gap, self.max_gap = dev, min_gap, max_gap
+        self.state = state
+
+    def feed(self, times: Sequence[int], values: Sequence[float]) -> list[tuple[int, float]]:
+        """Points found to be kept by the new ones; the last point stays open until more come, or ``finish``."""
+        points = zip(times, values)
+        out = []
+        if self.state is None:
+            first = next(points, None)
+            if first is None:
+                return out
+            out.append(first)
+            self.state = (*first, -math.inf, math.inf, *first, True)
+        dev, min_gap, max_gap, finite = self.dev, self.min_gap, self.max_gap, math.isfinite
+        at, av, lo, hi, lt, lv, kept = self.state
+        for t, v in points:
+            plain = finite(v) and finite(av)
+            if not plain or not lo <= (v - av) / (t - at) <= hi:
+                # The segment from the last kept point ends at the point before this one.
+                if not kept:
+                    out.append((lt, lv))
+                at, av, lo, hi = lt, lv, -math.inf, math.inf
+            gap = t - at
+            kept = not plain or gap > max_gap
+            if kept:
+                out.append((t, v))
+                at, av, lo, hi = t, v, -math.inf, math.inf
+            elif gap >= min_gap:  # the point may be dropped later, so the line must pass near it
+                lo, hi = max(lo, (v - dev - av) / gap), min(hi, (v + dev - av) / gap)
+            lt, lv = t, v
+        self.state = at, av, lo, hi, lt, lv, kept
+        return out
+
+    def finish(self) -> list[tuple[int, float]]:
+        """The last point, unless it was kept already."""
+        return [] if self.state is None or self.state[6] else [self.state[4:6]]
+
+
+def swinging_door(t: np.ndarray, v: np.ndarray, dev: float, min_gap: int, max_gap: int) -> np.ndarray:
+    """Indexes that ``Door`` keeps of one series with ascending times."""
+    door = Door(dev, min_gap, max_gap)
+    kept = door.feed(t.tolist(), v.tolist()) + door.finish()
+    return np.searchsorted(t, np.array([time for time, _ in kept], dtype=np.asarray(t).dtype))
 
 
 def sdt_downsample(merged: DataFrame, dev: float = 0.01, min_gap: int = 2, max_gap: int = 10,
@@ -293,34 +330,26 @@ def sdt_downsample(merged: DataFrame, dev: float = 0.01, min_gap: int = 2, max_g
     Rows are hash-partitioned by (series, chunk of ``chunk_ms``) and sorted
     within each partition; one Arrow-batched Python call per partition walks
     the sorted runs, so a long or hot series is spread over many tasks and no
-    Python call is paid per group.  Chunk end points are kept, so the laws
-    hold across chunks.
+    Python call is paid per group; a run that goes on in the next batch needs only its
+    door's state.  Chunk end points are kept, so the laws hold across chunks.
     """
     keys = [*SERIES, "_chunk"]
 
-    def compress(run: pd.DataFrame) -> pd.DataFrame:
-        t = run["time"].to_numpy(dtype=np.int64)
-        v = run["value"].to_numpy(dtype=np.float64)
-        return run.iloc[swinging_door(t, v, dev, min_gap, max_gap)]
-
     def walk(batches):
-        pending = None
+        at, door = None, Door(dev, min_gap, max_gap)
         for batch in batches:
-            if pending is not None:
-                batch = pd.concat([pending, batch], ignore_index=True)
-            if batch.empty:
-                continue
-            # runs of equal (series, chunk) keys; the last run may continue in the next batch
-            run = batch[keys].ne(batch[keys].shift()).any(axis=1).cumsum()
-            last = run.iloc[-1]
-            finished = run != last
-            pending = batch[~finished]
-            if finished.any():
-                done = batch[finished]
-                parts = [compress(g) for _, g in done.groupby(run[finished], sort=False)]
-                yield pd.concat(parts)[list(SDT_SCHEMA.names)]
-        if pending is not None and not pending.empty:
-            yield compress(pending)[list(SDT_SCHEMA.names)]
+            out = []
+            starts = np.flatnonzero(batch[keys].ne(batch[keys].shift()).any(axis=1).to_numpy())
+            times, values = batch["time"].tolist(), batch["value"].tolist()
+            for a, b in zip(starts, [*starts[1:], len(batch)]):
+                run = tuple(batch[keys].iloc[a])
+                if run != at:
+                    out += [(*at[:2], *p) for p in door.finish()] if at else []
+                    at, door = run, Door(dev, min_gap, max_gap)
+                out += [(*at[:2], *p) for p in door.feed(times[a:b], values[a:b])]
+            yield pd.DataFrame(out, columns=SDT_SCHEMA.names)
+        if at:
+            yield pd.DataFrame([(*at[:2], *p) for p in door.finish()], columns=SDT_SCHEMA.names)
 
     chunked = merged.select(*POINT, "value").withColumn("_chunk", F.floor(F.col("time") / F.lit(chunk_ms)))
     ordered = chunked.repartition(*keys).sortWithinPartitions(*keys, "time")

@@ -74,6 +74,15 @@ def device_store_load(spark: SparkSession, base: str) -> DataFrame:
     return store.read(spark).select(*ts.POINT, "value", origin.alias("origin"))
 
 
+def request_value_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Each newly sent value beside the last stored one of its series at that time, to spot jumps before a load."""
+    points, _ = ingest_records(read_table(spark, base, "device_records"), catalog(spark, base))
+    value = F.coalesce(F.col("value_long").cast("double"), "value_double")
+    found = ts.asof_join(points.select("req_id", *ts.POINT, value.alias("value")), merged(spark, base))
+    return found.select("req_id", *ts.POINT, "value", F.col("point_time").alias("stored_time"),
+                        F.col("point_value").alias("stored_value"), (F.col("value") - F.col("point_value")).alias("change"))
+
+
 def changed_hours(before: DataFrame, after: DataFrame, hour_ms: int = 3_600_000) -> DataFrame:
     """Hours of each series in which points were added or changed their value, with the points before and after."""
     hour = (F.col("time") - F.pmod("time", F.lit(hour_ms))).alias("hour")
@@ -167,6 +176,11 @@ loaded AS (SELECT device, measurement, time, CASE WHEN s.device IS NULL THEN m.v
 
 DEVICE_STORE_LOAD_SQL = f"WITH {STORED_CTE} SELECT device, measurement, time, value, origin FROM loaded"
 
+REQUEST_VALUE_CHANGES_SQL = f"""WITH {STORED_CTE}
+SELECT a.req_id, a.device, a.measurement, a.time, a.value, m.time AS stored_time, m.value AS stored_value, a.value - m.value AS change
+FROM (SELECT * FROM accepted WHERE value IS NOT NULL) a ASOF LEFT JOIN merged m
+  ON a.device = m.device AND a.measurement = m.measurement AND a.time >= m.time"""
+
 STORE_ROLLUP_REFRESH_SQL = f"""WITH {STORED_CTE},
 h AS (SELECT *, lower(CAST(value AS VARCHAR)) = 'nan' AS nan FROM loaded)
 SELECT device, measurement, to_timestamp((time - ((time % 3600000) + 3600000) % 3600000) / 1000) AS hour_start,

@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tidemark.operators.timeseries import SDT_SCHEMA, SERIES, Door
 from tidemark.workers import ship_by_value
 
 ship_by_value(__name__)
@@ -94,3 +95,27 @@ def keyed_alerts(stream: DataFrame, key: str = "account_id") -> DataFrame:
 
     return stream.groupBy(key).applyInPandasWithState(step, out_schema, state_schema, "append",
                                                       GroupStateTimeout.NoTimeout)
+
+
+def compress_series(stream: DataFrame, dev: float = 0.01, min_gap: int = 2, max_gap: int = 10) -> DataFrame:
+    """Streaming swinging-door compression of device points (``device, measurement, time, value``).
+
+    The state of a series is seven numbers.  The newest point of a series is sent on once a later
+    one shows that it must be kept.  Points must arrive in time order, apart from the order within a micro-batch; one
+    at or before the newest point is dropped.
+    """
+    numbers = [("anchor_time", T.LongType()), ("anchor", T.DoubleType()), ("low", T.DoubleType()), ("high", T.DoubleType()),
+               ("last_time", T.LongType()), ("last", T.DoubleType()), ("kept", T.BooleanType())]
+
+    def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        door = Door(dev, min_gap, max_gap, tuple(state.get) if state.exists else None)
+        batch = pd.concat(list(pdfs), ignore_index=True).sort_values("time").drop_duplicates("time")
+        if door.state:
+            batch = batch[batch["time"] > door.state[4]]
+        kept = door.feed(batch["time"].tolist(), batch["value"].tolist())
+        if door.state:
+            state.update(door.state)
+        yield pd.DataFrame([(*key, *p) for p in kept], columns=SDT_SCHEMA.names)
+
+    return stream.where("value is not null").groupBy(*SERIES).applyInPandasWithState(
+        step, SDT_SCHEMA, T.StructType([T.StructField(*n) for n in numbers]), "append", GroupStateTimeout.NoTimeout)

@@ -11,10 +11,10 @@ import inspect
 from collections.abc import Callable
 
 from tidemark.plans import bands, count_feed, devices, nested, orders, payments, registry, store, ticks, transactions, words
-from tidemark.streaming import jobs as streaming_jobs
+from tidemark.streaming import alerts, jobs as streaming_jobs
 
 MODULES = (payments, count_feed, transactions, ticks, registry, nested, orders, devices, store, bands, words,
-           streaming_jobs)
+           streaming_jobs, alerts)
 
 
 def available_jobs() -> dict[str, Callable]:

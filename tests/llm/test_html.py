@@ -28,6 +28,14 @@ PAGES = {
     "<table><tr><td>" + "x" * 80 + "<td>side</table>": "x" * 80 + "\nside",
     "<table><tr><td>a<table><tr><td>in<td>ner</table><td>b</table>": "a        b\n\nin  ner",
     "<p>a<table><tr><td>b</table>c": "a\n\nb\n\nc",
+    "<dialog>closed</dialog><noframes>old</noframes><dialog open>shown</dialog>": "shown",
+    "<ruby>漢<rp>(</rp><rt>kan</rt><rp>)</rp></ruby>": "漢kan",
+    "<ol start=5><li>a<li>b</ol>": "5. a\n6. b",
+    "<ol reversed><li>a<li value=9>b<li>c</ol>": "3. a\n9. b\n8. c",
+    "<textarea><b>x</b> &amp; y</textarea><b>z</b>": "<b>x</b> & yz",
+    "<table><tr><td colspan=2>wide<td>z<tr><td>a<td>b<td>c</table>": "wide  z\na  b  c",
+    "<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td>d</table>": "a  b\n   c\nd",
+    "<table><tr><td>a<td>b<td rowspan=2>c<tr><td>d<tr><td>e<td>f<td>g</table>": "a  b  c\nd\ne  f  g",
 }
 
 

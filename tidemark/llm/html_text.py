@@ -21,11 +21,11 @@ from tidemark.workers import ship_by_value
 ship_by_value(__name__)
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN = frozenset("head title script style template noscript iframe object audio video canvas datalist".split())
+UNSEEN = frozenset("head title script style template noscript noframes iframe object audio video canvas datalist rp".split())
 DRAWING_UNSEEN = frozenset("title desc defs metadata symbol clippath mask marker pattern".split())  # inside svg
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure fieldset hr".split())
 BLOCKS = SPACED | frozenset("html body div section article aside header footer nav main address form li dt dd tr td th "
-                            "thead tbody tfoot caption figcaption details summary legend".split()) | {"svg text"}
+                            "thead tbody tfoot caption figcaption details summary legend dialog".split()) | {"svg text"}
 # Start tags that end an open element of the given kinds, and the elements that this never reaches beyond.
 ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "tr": ({"tr", "td", "th", "caption"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}),
@@ -37,7 +37,9 @@ HEAD_ONLY = frozenset("title meta link base style script template noscript".spli
 MAX_DEPTH = 200  # what deeper elements show goes to their ancestor at this depth
 WIDE_CELL = 60  # tables with longer cells are used for layout and are not padded
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+_FIELD = re.compile(r"(<textarea(?=[\s/>])[^>]*>)(.*?)(</textarea(?=[\s/>])|\Z)", re.I | re.S)
 _GAPS = re.compile(r"[ \t\n\r\f]+")
+_NUMBER = re.compile(r"\s*[+-]?[0-9]{1,9}")
 _SEVERAL = re.compile(r"\s*\+?0*(?:[2-9]|1[0-9])")
 
 
@@ -48,7 +50,8 @@ class Element:
         self.tag, self.attrs, self.children = tag, attrs, []
 
     def shown(self) -> bool:
-        return not (self.tag in UNSEEN or "hidden" in self.attrs or _HIDDEN.search(self.attrs.get("style") or ""))
+        return not (self.tag in UNSEEN or self.tag == "dialog" and "open" not in self.attrs or "hidden" in self.attrs
+                    or _HIDDEN.search(self.attrs.get("style") or ""))
 
 
 class TreeBuilder(HTMLParser):
@@ -60,6 +63,10 @@ class TreeBuilder(HTMLParser):
         self.open = [self.root]
         self.count = Counter()  # open elements by tag
 
+    def feed(self, data: str) -> None:
+        """What stands between textarea tags is text, even if it looks like markup."""
+        super().feed(_FIELD.sub(lambda m: m[1] + m[2].replace("<", "&lt;") + m[3], data))
+
     def _close(self, depth: int) -> None:
         self.count.subtract(element.tag for element in self.open[depth:])
         del self.open[depth:]
@@ -215,8 +222,19 @@ def _block(element: Element, pre: bool) -> list[str]:
     return _lines(element, pre or element.tag == "pre")
 
 
+def _number(text: str | None, default: int, least: int | None = None, most: int | None = None) -> int:
+    """The whole number that an attribute starts with, kept within limits; ``default`` if there is none."""
+    found = _NUMBER.match(text or "")
+    value = int(found[0]) if found else default
+    value = value if least is None else max(value, least)
+    return value if most is None else min(value, most)
+
+
 def _list(element: Element, pre: bool) -> list[str]:
-    out, number = [], 1
+    out, number = [], _number(element.attrs.get("start"), 1)
+    step = -1 if "reversed" in element.attrs else 1
+    if step < 0 and "start" not in element.attrs:
+        number = sum(isinstance(c, Element) and c.tag == "li" for c in element.children)
     for child in element.children:
         if isinstance(child, str):
             out += [line for line in [_GAPS.sub(" ", child).strip(" ")] if line]
@@ -224,15 +242,46 @@ def _list(element: Element, pre: bool) -> list[str]:
             loose = Element("div", {})
             loose.children = [child]
             lines = _lines(child if child.tag == "li" else loose, pre)
+            if child.tag == "li":
+                number = _number(child.attrs.get("value"), number)
             mark = (f"{number}. " if element.tag == "ol" else "- ") if child.tag == "li" else "  "
-            number += child.tag == "li"
+            number += step * (child.tag == "li")
             out += [(mark if i == 0 else " " * len(mark)) + line if line else "" for i, line in enumerate(lines)]
     return out
 
 
+SPANNED: list[str] = []  # stands in the columns that a cell to the left runs on into
+
+
+def _row(cells: list[Element], below: dict[int, int]) -> list[list[str]]:
+    """The lines of each column's cell; columns covered from above or by a wide cell stay empty."""
+    row: list[list[str]] = []
+
+    def covered() -> bool:
+        """Whether a cell from an earlier row fills the next column; counts that row off."""
+        if below.get(len(row), 0) < 1:
+            return False
+        below[len(row)] -= 1
+        return True
+
+    for cell in cells:
+        while covered():
+            row.append([])
+        deep = _number(cell.attrs.get("rowspan"), 1, 0, 65534)
+        wide = _number(cell.attrs.get("colspan"), 1, 1, 1000)
+        lines = _lines(cell)
+        for i in range(wide):
+            below[len(row)] = (deep or 65534) - 1  # 0: to the end of the section
+            row.append(SPANNED if i else lines)
+    for column in below:
+        below[column] -= column >= len(row)
+    return row
+
+
 def _table(element: Element) -> list[str]:
     rows: list[list[list[str]]] = []
     loose: list[str] = []
+    below: dict[int, int] = {}  # for each column, how many more rows a cell from above covers
 
     def gather(node: Element) -> None:
         for child in node.children:
@@ -241,15 +290,16 @@ def _table(element: Element) -> list[str]:
             elif not child.shown():
                 continue
             elif child.tag == "tr":
-                rows.append([_lines(c) for c in child.children
-                             if isinstance(c, Element) and c.tag in ("td", "th") and c.shown()])
+                rows.append(_row([c for c in child.children if isinstance(c, Element) and c.tag in ("td", "th") and c.shown()], below))
                 others = Element("div", {})
                 others.children = [c for c in child.children if isinstance(c, str) or c.tag not in ("td", "th")]
                 loose.extend(_lines(others))
             elif child.tag in ("thead", "tbody", "tfoot"):
+                below.clear()
                 gather(child)
+                below.clear()
             elif child.tag in ("td", "th"):
-                rows.append([_lines(child)])
+                rows.append(_row([child], below))
             else:
                 other = Element("div", {})
                 other.children = [child]
@@ -261,12 +311,17 @@ def _table(element: Element) -> list[str]:
     widths: list[int] = []
     for row in rows:
         for i, cell in enumerate(row):
-            widths[i:i + 1] = [max([*widths[i:i + 1], *map(len, cell)], default=0)]
+            spread = i + 1 < len(row) and row[i + 1] is SPANNED  # a wide cell runs on into the columns it spans
+            widths[i:i + 1] = [max([*widths[i:i + 1], *([] if spread else map(len, cell))], default=0)]
     lines = []
     for row in rows:
         for level in range(max(map(len, row), default=0)):
-            cells = [(cell[level] if level < len(cell) else "").ljust(w) for cell, w in zip(row, widths)]
-            lines.append("  ".join(cells).rstrip())
+            line, end = "", 0
+            for cell, width in zip(row, widths):
+                if cell is not SPANNED:
+                    line = line.ljust(end) + ("  " if len(line) > end else "") + (cell[level] if level < len(cell) else "")
+                end += width + 2
+            lines.append(line.rstrip())
     return loose + lines
 
 

@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.texts import documents, odd_texts, sentence
 from tidemark.llm import jaccard_join as jj
-from tidemark.llm import line_dedup
+from tidemark.llm import line_dedup, quality_rules
 from tidemark.llm.components import connected_components
 
 BLANKS = " \t\n\x0b\x0c\r"
@@ -149,3 +149,12 @@ def test_components_of_chains_stars_and_rings(spark):
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {**{i: 0 for i in range(61)}, **{i: 100 for i in range(100, 140)}, **{i: 200 for i in range(200, 209)}}
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_working_columns_do_not_clash(spark):
+    names = {"shard": "_doc", "lang": "_left", "source": "_w", "n_chars": "_keep"}
+    plain = documents(spark, odd_texts(8, 20))
+    docs = plain.withColumnsRenamed(names)
+    for run in (lambda d: line_dedup.keep_lines(d, line_dedup.repeated_line_bitmaps(d, min_docs=3)), quality_rules.text_measures):
+        assert sorted(map(str, map(tuple, run(docs).collect()))) == sorted(map(str, map(tuple, run(plain).collect())))
+        assert set(names.values()) <= set(run(docs).columns)

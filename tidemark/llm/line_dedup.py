@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from tidemark.llm.columns import BLANKS, ascii_lower, let
+from tidemark.llm.columns import BLANKS, ascii_lower, let, spare
 
 _DOC = ("doc", "body")
 
@@ -69,17 +69,17 @@ def keep_lines(docs: DataFrame, bitmaps: DataFrame, doc_id: str = "doc_id", text
     Adds ``n_lines`` (before) and ``n_dropped``, replacing columns of these names.
     Documents without a bitmap keep their text as it is, null included.
     """
-    marks = bitmaps.select(F.col("doc").alias("_doc"), F.col("body").alias("_body"), F.col("keep").alias("_keep"))
-    same = F.col(doc_id).eqNullSafe(F.col("_doc")) & (F.xxhash64(F.coalesce(F.col(text), F.lit(""))) == F.col("_body"))
+    doc, body, keep, left = (spare(docs, name) for name in ("_doc", "_body", "_keep", "_left"))
+    marks = bitmaps.select(F.col("doc").alias(doc), F.col("body").alias(body), F.col("keep").alias(keep))
+    same = F.col(doc_id).eqNullSafe(F.col(doc)) & (F.xxhash64(F.coalesce(F.col(text), F.lit(""))) == F.col(body))
     lines = F.split(F.coalesce(F.col(text), F.lit("")), "\n")
 
     def kept(line: Column, i: Column) -> Column:
-        word = F.coalesce(F.get("_keep", F.shiftright(i, 6)), F.lit(-1).cast("long"))
+        word = F.coalesce(F.get(keep, F.shiftright(i, 6)), F.lit(-1).cast("long"))
         return F.getbit(word, i.bitwiseAND(63)) == 1
 
-    left = F.when(F.col("_keep").isNotNull(), F.filter(lines, kept))
     joined = docs.join(marks, same, "left").withColumn("n_lines", F.size(lines).cast("long"))
-    return (joined.withColumn("_left", left)
-            .withColumn("n_dropped", F.coalesce(F.col("n_lines") - F.size("_left"), F.lit(0)).cast("long"))
-            .withColumn(text, F.when(F.col("_left").isNotNull(), F.array_join("_left", "\n")).otherwise(F.col(text)))
-            .drop("_doc", "_body", "_keep", "_left"))
+    return (joined.withColumn(left, F.when(F.col(keep).isNotNull(), F.filter(lines, kept)))
+            .withColumn("n_dropped", F.coalesce(F.col("n_lines") - F.size(left), F.lit(0)).cast("long"))
+            .withColumn(text, F.when(F.col(left).isNotNull(), F.array_join(left, "\n")).otherwise(F.col(text)))
+            .drop(doc, body, keep, left))

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tidemark.llm.columns import BLANKS, let, words
+from tidemark.llm.columns import BLANKS, let, spare, words
 
 MEASURES = ("chars_per_word", "symbols_per_word", "capitals_per_word", "marks_per_word", "dup_line_share",
             "repeat_word_share")
@@ -69,17 +69,18 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
         F.char_length(F.array_join(w, "")).cast("long").alias("word_chars"),
         _repeated_words(w).alias("n_repeat_words")))
     dup = let(lines, lambda x: F.struct(F.size(x).alias("n"), (F.size(x) - F.size(F.array_distinct(x))).alias("dup")))
-    counted = docs.withColumns({"_w": counts, "_l": dup}).withColumns({
-        "n_words": F.col("_w.n_words"), "word_chars": F.col("_w.word_chars"),
+    w, l, capitals, marks = (spare(docs, name) for name in ("_w", "_l", "_capitals", "_marks"))
+    counted = docs.withColumns({w: counts, l: dup}).withColumns({
+        "n_words": F.col(w).n_words, "word_chars": F.col(w).word_chars,
         "n_symbols": F.regexp_count(body, F.lit(r"[#*$%&|<>]")).cast("long"),
-        "n_dup_lines": F.col("_l.dup").cast("long"), "n_repeat_words": F.col("_w.n_repeat_words"),
-        "_capitals": F.regexp_count(body, F.lit(r"\p{Lu}")), "_marks": F.regexp_count(body, F.lit(r"[!?]"))})
+        "n_dup_lines": F.col(l).dup.cast("long"), "n_repeat_words": F.col(w).n_repeat_words,
+        capitals: F.regexp_count(body, F.lit(r"\p{Lu}")), marks: F.regexp_count(body, F.lit(r"[!?]"))})
     per_word = lambda c: F.coalesce(F.try_divide(F.col(c).cast("double"), F.col("n_words")), F.lit(0.0))
     return counted.withColumns({
         "chars_per_word": per_word("word_chars"), "symbols_per_word": per_word("n_symbols"),
-        "capitals_per_word": per_word("_capitals"), "marks_per_word": per_word("_marks"),
-        "dup_line_share": F.coalesce(F.try_divide(F.col("n_dup_lines").cast("double"), F.col("_l.n")), F.lit(0.0)),
-        "repeat_word_share": per_word("n_repeat_words")}).drop("_w", "_l", "_capitals", "_marks")
+        "capitals_per_word": per_word(capitals), "marks_per_word": per_word(marks),
+        "dup_line_share": F.coalesce(F.try_divide(F.col("n_dup_lines").cast("double"), F.col(l).n), F.lit(0.0)),
+        "repeat_word_share": per_word("n_repeat_words")}).drop(w, l, capitals, marks)
 
 
 def learn_rules(rows: Sequence[Sequence[float]], bad: Sequence[bool], measures: Sequence[str] = MEASURES,

@@ -166,10 +166,10 @@ def score_toxicity(docs: DataFrame, machine: Machine, text: str = "text", out: s
     A null or empty text, or one without known terms, gets the share of toxic texts
     that the machine has learned as its starting point.  An existing column ``out`` is replaced.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(machine)
+    sent = docs.sparkSession.sparkContext.broadcast((machine.bias, machine.bins, machine.linear, machine.vectors))
 
     def prepare() -> Callable[[list], list[pa.Array]]:
-        model = sent.value
+        model = Machine(*sent.value)
         reader = TermReader({int(b): i for i, b in enumerate(model.bins)})
         return lambda texts: [pa.array([model.probability(reader.read(t)) for t in texts], pa.float64())]
 

@@ -29,6 +29,8 @@ def test_ids_equal_the_rank_encoding_and_decode_to_the_text(spark):
     texts = odd_texts(4, 40) + TRICKY
     definition = byte_bpe.tokenizer_from_ranks(vocabulary("byte_bpe_50k.tiktoken"))
     encoded = byte_bpe.encode(documents(spark, texts), definition, offsets=True, restored=True)
+    at_once = byte_bpe.encode(documents(spark, texts), definition, decoded=True, keep_text=False)
+    assert "text" not in at_once.columns and {r.doc_id: r.decoded for r in at_once.collect()} == {3 * i: t or "" for i, t in enumerate(texts)}
     rows = {r.doc_id: r for r in byte_bpe.decode(encoded, definition).collect()}
     reference = rank_encoding()
     for i, text in enumerate(texts):

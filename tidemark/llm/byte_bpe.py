@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import json
+import os
 import re
 from collections.abc import Callable, Iterable
 from itertools import accumulate, chain
@@ -96,12 +97,26 @@ class PieceEncoder:
         return out
 
 
+def workers_encoder(held: dict) -> PieceEncoder:
+    """The encoder for the broadcast ``{"definition": ...}``, built once in each worker and kept there for later tasks.
+
+    Every new tokenizer costs memory that the library does not give back, and an old one knows more
+    pieces.  Spark runs a task on every core, so the library gets no threads of its own.
+    """
+    if "encoder" not in held:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        held["encoder"] = PieceEncoder(held["definition"])
+    return held["encoder"]
+
+
 def encode(docs: DataFrame, definition: str, text: str = "text", offsets: bool = False,
-           restored: bool = False) -> DataFrame:
+           restored: bool = False, decoded: bool = False, keep_text: bool = True) -> DataFrame:
     """Add ``ids`` (binary: little-endian unsigned 32-bit integers) and ``n_tokens``.
 
     With ``offsets``, also ``starts``: the character at which each token begins.
     With ``restored``, also a flag of that name: whether decoding gives the text back.
+    With ``decoded``, also the text that ``decode`` would give, without another pass through Python.
+    Without ``keep_text``, the text itself is left out.
     A null or empty text has no tokens.  Special tokens are neither added nor,
     for definitions from ranks, recognised in texts.
     """
@@ -110,11 +125,13 @@ def encode(docs: DataFrame, definition: str, text: str = "text", offsets: bool =
         fields.append(T.StructField("starts", T.ArrayType(T.IntegerType())))
     if restored:
         fields.append(T.StructField("restored", T.BooleanType()))
-    sent = docs.sparkSession.sparkContext.broadcast(definition)
+    if decoded:
+        fields.append(T.StructField("decoded", T.StringType()))
+    sent = docs.sparkSession.sparkContext.broadcast(
+        {"definition": definition, "table": token_bytes(definition) if restored or decoded else []})
 
     def prepare() -> Callable[[list], list[pa.Array]]:
-        encoder = PieceEncoder(sent.value)
-        table = token_bytes(sent.value) if restored else []
+        encoder, table = workers_encoder(sent.value), sent.value["table"]
 
         def work(texts: list) -> list[pa.Array]:
             ids = encoder.encode(texts)
@@ -124,10 +141,12 @@ def encode(docs: DataFrame, definition: str, text: str = "text", offsets: bool =
                 made.append(pa.array(starts, pa.list_(pa.int32())))
             if restored:
                 made.append(pa.array([text_of(x, table) == (t or "") for x, t in zip(ids, texts)], pa.bool_()))
+            if decoded:
+                made.append(pa.array([text_of(x, table) for x in ids], pa.string()))
             return made
         return work
 
-    return add_columns(docs, text, fields, prepare)
+    return add_columns(docs, text, fields, prepare, keep=keep_text)
 
 
 def token_bytes(definition: str) -> list[bytes]:

@@ -62,8 +62,7 @@ def byte_bpe_round_trip(spark: SparkSession, base: str, folder: str | None = Non
     """Encode every document with byte-level BPE and decode it again; digests of both."""
     definition = byte_bpe.tokenizer_from_ranks(vocabulary("byte_bpe_50k.tiktoken", folder))
     docs = read_table(spark, base, "documents").select("doc_id", "text")
-    tokens = byte_bpe.encode(docs, definition).drop("text")
-    return byte_bpe.decode(tokens, definition).select(
+    return byte_bpe.encode(docs, definition, decoded=True, keep_text=False).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

@@ -19,12 +19,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from tidemark.llm.arrow import byte_slices
-from tidemark.llm.byte_bpe import PieceEncoder
+from tidemark.llm.byte_bpe import workers_encoder
 from tidemark.workers import ship_by_value
 
 ship_by_value(__name__)
 
-SHARD_IDS = 2_000_000
+SHARD_IDS = 500_000
 _BUCKETS = 1 << 20
 _ODD = -0x61C8864680B583EB
 
@@ -133,11 +133,11 @@ def write_token_files(docs: DataFrame, definition: str, path: str, end_id: int =
     column.  A shard ends after the document that fills it with ``shard_ids`` ids.
     """
     spark = docs.sparkSession
-    sent = spark.sparkContext.broadcast(definition)
+    sent = spark.sparkContext.broadcast({"definition": definition})
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = PieceEncoder(sent.value), TaskContext.get().partitionId()
+        encoder, part = workers_encoder(sent.value), TaskContext.get().partitionId()
         names: list = []
         held: list[bytes] = []
         size = number = before = 0

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from tidemark.llm.columns import BLANKS, ascii_lower, let, spare
 
 _DOC = ("doc", "body")
+_WIDEST = 1000  # so many of the commonest lines are marked by a broadcast list; any other line is rarer than 1/1000 of all
 
 
 def _identified(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -42,18 +43,29 @@ def repeated_line_bitmaps(docs: DataFrame, min_docs: int = 10, min_chars: int =
     in_document = Window.partitionBy("h1", "h2", *_DOC).orderBy("pos")
     firsts = ranged.withColumn("nth", F.row_number().over(in_document)).where("nth = 1")
     first = [F.min(F.struct(*_DOC)).alias("first")] if keep_first else []
-    common = (firsts.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n_docs"), *first)
-              .where(F.col("n_docs") >= min_docs).drop("n_docs"))
-    found = hashed.join(common, ["h1", "h2"], "inner" if keep_first else "left_semi")
-    if keep_first:
-        found = found.where(~F.struct(*_DOC).eqNullSafe(F.col("first")))
-    dropped = found.select(*_DOC, "pos").distinct()
+    common = firsts.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n_docs"), *first).where(F.col("n_docs") >= min_docs)
+    dropped = _among(hashed, common, keep_first).select(*_DOC, "pos").distinct()
     return (dropped.groupBy(*_DOC, F.expr("pos div 64").alias("word"))
             .agg(F.bit_or(F.expr("shiftleft(1L, cast(pos % 64 as int))")).alias("gone"))
             .groupBy(*_DOC).agg(F.collect_list(F.struct("word", F.bitwise_not("gone").alias("bits"))).alias("some"))
             .select(*_DOC, let(F.sort_array("some"), _with_full_words).alias("keep")))
 
 
+def _among(hashed: DataFrame, common: DataFrame, keep_first: bool) -> DataFrame:
+    """Lines that are in ``common``, without a task that gets all rows of a very common one.
+
+    The commonest lines are marked by a broadcast list of fixed length.  Their rows
+    then go through the join with the rest under a hash of their document.
+    """
+    found = [F.struct(*(["first"] if keep_first else []), F.lit(True).alias("is")).alias("entry")]
+    widest = common.orderBy(F.desc("n_docs"), "h1", "h2").limit(_WIDEST).select("h1", "h2", *found)
+    marked = hashed.join(F.broadcast(widest.withColumnRenamed("entry", "wide")), ["h1", "h2"], "left")
+    spread = marked.withColumn("h1", F.when(F.col("wide").isNull(), F.col("h1")).otherwise(F.xxhash64(*_DOC, "pos")))
+    both = spread.join(common.select("h1", "h2", *found), ["h1", "h2"], "left").withColumn("entry", F.coalesce("wide", "entry"))
+    both = both.where(F.col("entry").isNotNull())
+    return both.where(~F.struct(*_DOC).eqNullSafe(F.col("entry.first"))) if keep_first else both
+
+
 def _with_full_words(some: Column) -> Column:
     """Fill the gaps between the given words with words that keep all their lines."""
     def padded(entry: Column, i: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import split_line
 from tidemark.plans import payments as payp, ticks
 from tidemark.session import read_table, stream_folder
-from tidemark.sinks.keyed_log import KeyedLog
+from tidemark.sinks.keyed_log import BATCH, KeyedLog, read_attempts
 from tidemark.sinks.search_index import bulk_requests, read_bulk_documents, write_bulk_files
 from tidemark.sinks.tables import print_rows
 from tidemark.sources import payments as pay
@@ -120,14 +120,33 @@ def test_upgrade_rereads_the_files_of_a_failed_batch(spark, tmp_path):
     feed_in_turn(spark, src, batches, schema)
     stream = lambda: (spark.readStream.schema(schema).option("maxFilesPerTrigger", "1")
                       .option("recursiveFileLookup", "true").parquet(src))
-    run_available(upgrade.old_job(stream(), KeyedLog(str(tmp_path / "a"), ["key"]), str(tmp_path / "side"), old))
+    run_available(upgrade.old_job(stream(), KeyedLog(str(tmp_path / "a"), upgrade.TABLE_KEYS), str(tmp_path / "side"), old))
     assert upgrade.committed_files(spark, old).count() == 3
     os.rename(f"{old}/commits/2", str(tmp_path / "uncommitted"))  # as if the last batch had failed
     os.rename(f"{old}/commits/.2.crc", str(tmp_path / "uncommitted.crc"))
-    log = KeyedLog(str(tmp_path / "b"), ["key"])
+    log = KeyedLog(str(tmp_path / "b"), upgrade.TABLE_KEYS)
     state, done = upgrade.switch(spark, old, log)
     run_available(upgrade.new_job(stream(), state, done, log, str(tmp_path / "new")))
-    assert [(r.total, r.events) for r in log.latest(spark).collect()] == [(13, 3)]
+    assert [(r.total, r.events) for r in upgrade.key_totals(log.latest(spark)).collect()] == [(13, 3)]
+
+
+def test_upgrade_deals_a_hot_key_over_parts(spark, tmp_path):
+    schema = "source string, key string, n long, emitted_ms long"
+    rows = [("S1", "hot" if i % 10 else None, i, i // 3) for i in range(2000)]
+    src, old = str(tmp_path / "in"), str(tmp_path / "old")
+    before, after = KeyedLog(str(tmp_path / "a"), upgrade.TABLE_KEYS), KeyedLog(str(tmp_path / "b"), upgrade.TABLE_KEYS)
+    stream = lambda: spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src)
+    feed_in_turn(spark, src, [rows[:1234]], schema)
+    run_available(upgrade.old_job(stream(), before, str(tmp_path / "side"), old))
+    assert before.latest(spark).where("key = 'hot'").count() == upgrade.PARTS
+    side = read_attempts(spark, str(tmp_path / "side"), BATCH)
+    assert 1234 / 5 - 2 * upgrade.PARTS < side.count() <= 1234 / 5
+    assert {(r.source, r.key, r.n, r.emitted_ms) for r in side.collect()} <= set(rows)
+    state, done = upgrade.switch(spark, old, after)
+    spark.createDataFrame(rows[1234:], schema).write.parquet(f"{src}/later")
+    run_available(upgrade.new_job(stream(), state, done, after, str(tmp_path / "new")))
+    want = {(k, sum(r[2] for r in rows if r[1] == k), sum(r[1] == k for r in rows)) for k in ("hot", None)}
+    assert set(map(tuple, upgrade.key_totals(after.latest(spark)).collect())) == want
 
 
 def test_payment_text_is_decoded_strictly_and_once(spark):

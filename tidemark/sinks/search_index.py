@@ -9,7 +9,6 @@ each micro-batch (triggered every second) flushes its requests.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -28,34 +27,27 @@ REQUEST_SCHEMA = T.StructType([T.StructField("partition", T.IntegerType()), T.St
 
 
 def bulk_requests(docs: DataFrame, index: str, max_actions: int = MAX_ACTIONS, max_bytes: int = MAX_BYTES) -> DataFrame:
-    """Bulk request bodies (NDJSON) for ``doc_id, doc`` rows."""
+    """Bulk request bodies (NDJSON) for ``doc_id, doc`` rows; Spark writes the actions, tasks only group them."""
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
-        part = TaskContext.get().partitionId()
-        out, lines, size, count, request = [], [], 0, 0, 0
+        part, request, size, held = TaskContext.get().partitionId(), 0, 0, []
 
-        def flush():
-            nonlocal lines, size, count, request
-            if count:
-                out.append((part, request, count, size, "".join(lines)))
-                request += 1
-            lines, size, count = [], 0, 0
+        def full() -> pd.DataFrame:
+            return pd.DataFrame([(part, request, len(held), size, "".join(held))], columns=REQUEST_SCHEMA.names)
 
         for pdf in batches:
-            for doc_id, doc in zip(pdf["doc_id"], pdf["doc"]):
-                action = json.dumps({"index": {"_index": index, "_id": doc_id}}, ensure_ascii=False) + "\n"
-                entry = action + doc + "\n"
-                n = len(entry.encode("utf-8"))
-                if count and (count >= max_actions or size + n > max_bytes):
-                    flush()
-                lines.append(entry)
+            for entry, n in zip(pdf["entry"], pdf["n"]):
+                if held and (len(held) >= max_actions or size + n > max_bytes):
+                    yield full()
+                    request, size, held = request + 1, 0, []
+                held.append(entry)
                 size += n
-                count += 1
-        flush()
-        if out:
-            yield pd.DataFrame(out, columns=[f.name for f in REQUEST_SCHEMA.fields])
+        if held:
+            yield full()
 
-    return docs.select("doc_id", "doc").mapInPandas(build, REQUEST_SCHEMA)
+    action = F.to_json(F.struct(F.struct(F.lit(index).alias("_index"), F.col("doc_id").alias("_id")).alias("index")))
+    entries = docs.select(F.concat(action, F.lit("\n"), "doc", F.lit("\n")).alias("entry"))
+    return entries.select("entry", F.octet_length("entry").alias("n")).mapInPandas(build, REQUEST_SCHEMA)
 
 
 def write_bulk_files(requests: DataFrame, path: str, batch_id: int = 0) -> None:

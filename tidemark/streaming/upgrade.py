@@ -1,8 +1,10 @@
 """Changing a running keyed job while keeping its state.
 
 The old job keeps, per key, the total of ``n`` and the number of rows seen
-(the counter drives its side output: every fifth row of a key is copied
-there).  The new job drops the side output and reports the counter as
+(the counter drives its side output: about one row in five of a key is copied
+there).  The rows of a key are dealt over ``PARTS`` parts with a state each, so
+a key that holds much of the input is worked on by several tasks; the switch
+joins the parts, and ``key_totals`` adds them up for readers.  The new job drops the side output and reports the counter as
 ``events`` next to the total.  The switch hands over both halves of a
 job's memory:
 
@@ -18,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import DataStreamWriter, StatefulProcessor, StatefulProcessorHandle
@@ -30,31 +33,42 @@ ship_by_value(__name__)
 STATE_NAME = "totals"
 STATE_SCHEMA = T.StructType([T.StructField("total", T.LongType()), T.StructField("events", T.LongType())])
 OLD_OUT = T.StructType([T.StructField("kind", T.StringType()), T.StructField("key", T.StringType()),
+                        T.StructField("part", T.IntegerType()),
                         T.StructField("total", T.LongType()), T.StructField("n", T.LongType()),
                         T.StructField("emitted_ms", T.LongType()), T.StructField("source", T.StringType())])
-NEW_OUT = T.StructType([T.StructField("key", T.StringType()), T.StructField("total", T.LongType()),
-                        T.StructField("events", T.LongType())])
-ORDER = ["emitted_ms", "source", "n"]
+NEW_OUT = T.StructType([T.StructField("key", T.StringType()), T.StructField("part", T.IntegerType()),
+                        T.StructField("total", T.LongType()), T.StructField("events", T.LongType())])
 SIDE_EVERY = 5
+PARTS = 16
+TABLE_KEYS = ["key", "part"]
+
+
+def dealt(ticks: DataFrame) -> DataFrame:
+    """``ticks`` with the part of its key that each row counts towards; a retried task deals alike."""
+    return ticks.withColumn("part", F.pmod(F.xxhash64("emitted_ms", "source", "n"), F.lit(PARTS)).cast("int"))
+
+
+def key_totals(totals: DataFrame) -> DataFrame:
+    """Total and number of rows of every key, over its parts."""
+    return totals.groupBy("key").agg(F.sum("total").alias("total"), F.sum("events").alias("events"))
 
 
 class OldTotals(StatefulProcessor):
-    """Old job: running total per key, and every fifth row of a key copied to the side output."""
+    """Old job: running total per part of a key, and every fifth of its rows copied to the side output."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.state = handle.getValueState(STATE_NAME, STATE_SCHEMA)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         total, events = self.state.get() if self.state.exists() else (0, 0)
-        batch = pd.concat(list(rows), ignore_index=True).sort_values(ORDER, kind="stable")
-        seen = events + pd.Series(range(1, len(batch) + 1), index=batch.index)
-        side = batch[seen % SIDE_EVERY == 0]
-        total += int(batch["n"].sum())
-        events += len(batch)
+        for pdf in rows:
+            side = pdf[(events + 1 + np.arange(len(pdf))) % SIDE_EVERY == 0]
+            total += int(pdf["n"].sum())
+            events += len(pdf)
+            yield pd.DataFrame({"kind": "side", "key": side["key"], "part": key[1], "total": None, "n": side["n"],
+                                "emitted_ms": side["emitted_ms"], "source": side["source"]})
         self.state.update((total, events))
-        yield pd.DataFrame({"kind": "side", "key": side["key"], "total": None, "n": side["n"],
-                            "emitted_ms": side["emitted_ms"], "source": side["source"]})
-        yield pd.DataFrame({"kind": ["main"], "key": [key[0]], "total": [total], "n": [None],
+        yield pd.DataFrame({"kind": ["main"], "key": [key[0]], "part": [key[1]], "total": [total], "n": [None],
                             "emitted_ms": [None], "source": [None]})
 
     def close(self) -> None:
@@ -62,7 +76,7 @@ class OldTotals(StatefulProcessor):
 
 
 class NewTotals(StatefulProcessor):
-    """New job: total and row counter per key, no side output; may start from a prior state."""
+    """New job: total and row counter per part of a key, no side output; may start from a prior state."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.state = handle.getValueState(STATE_NAME, STATE_SCHEMA)
@@ -73,7 +87,7 @@ class NewTotals(StatefulProcessor):
             total += int(pdf["n"].sum())
             events += len(pdf)
         self.state.update((total, events))
-        yield pd.DataFrame({"key": [key[0]], "total": [total], "events": [events]})
+        yield pd.DataFrame({"key": [key[0]], "part": [key[1]], "total": [total], "events": [events]})
 
     def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
         self.state.update((int(initialState["total"].iloc[0]), int(initialState["events"].iloc[0])))
@@ -92,13 +106,13 @@ def use_rocksdb(spark: SparkSession) -> None:
 
 
 def old_job(ticks: DataFrame, totals: KeyedLog, side_path: str, checkpoint: str) -> DataStreamWriter:
-    """The old job: totals to a keyed log, side-output rows appended to ``side_path``."""
+    """The old job: totals to a log keyed by ``TABLE_KEYS``, side-output rows appended to ``side_path``."""
     use_rocksdb(ticks.sparkSession)
-    out = ticks.groupBy("key").transformWithStateInPandas(OldTotals(), OLD_OUT, "Append", "None")
+    out = dealt(ticks).groupBy(*TABLE_KEYS).transformWithStateInPandas(OldTotals(), OLD_OUT, "Append", "None")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        totals.write_batch(batch.filter(F.col("kind") == "main").select("key", "total"), batch_id)
+        totals.write_batch(batch.filter(F.col("kind") == "main").select(*TABLE_KEYS, "total"), batch_id)
         write_attempt(batch.filter(F.col("kind") == "side").select("source", "key", "n", "emitted_ms"),
                       side_path, BATCH, batch_id)
         batch.unpersist()
@@ -107,10 +121,10 @@ def old_job(ticks: DataFrame, totals: KeyedLog, side_path: str, checkpoint: str)
 
 
 def saved_state(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Per-key state of a stopped job, read from its checkpoint: key, total, events."""
+    """State of a stopped job from its checkpoint, the parts of each key joined into its first: key, part, total, events."""
     st = spark.read.format("statestore").option("stateVarName", STATE_NAME).load(checkpoint)
-    return st.select(F.col("key.key").alias("key"), F.col("value.total").alias("total"),
-                     F.col("value.events").alias("events"))
+    parts = st.select(F.col("key.key").alias("key"), F.col("value.total").alias("total"), F.col("value.events").alias("events"))
+    return key_totals(parts).select("key", F.lit(0).alias("part"), "total", "events")
 
 
 def committed_files(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -151,8 +165,8 @@ def new_job(ticks: DataFrame, initial: DataFrame, already_read: DataFrame | None
         rows = ticks.withColumn("_file", normalised_path(F.col("_metadata.file_path")))
         done = already_read.select(normalised_path(F.col("path")).alias("_file"))
         rest = rows.join(done, "_file", "left_anti").drop("_file")
-    out = rest.select("key", "n").groupBy("key").transformWithStateInPandas(
-        NewTotals(), NEW_OUT, "Update", "None", initialState=initial.groupBy("key"))
+    out = dealt(rest).select(*TABLE_KEYS, "n").groupBy(*TABLE_KEYS).transformWithStateInPandas(
+        NewTotals(), NEW_OUT, "Update", "None", initialState=initial.groupBy(*TABLE_KEYS))
     return (out.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
             .foreachBatch(lambda batch, batch_id: totals.write_batch(batch, batch_id)))
 

@@ -1,6 +1,7 @@
 """Column functions: splitting rule, time handling, labels, collections, frames, SQL functions."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -125,3 +126,25 @@ def test_frame_files_round_trip(spark, tmp_path):
     got = sorted(map(tuple, rows.collect()))
     want = sorted((r.tag, r.name, r.tel, r.age) for r in people.collect())
     assert got == want and bad.count() == 0
+
+
+def test_large_frame_files_are_read_in_blocks(spark, tmp_path):
+    from tidemark.sources.framed import frame_blocks, people_frames, read_frame_files, write_frame_files
+    # made-up people records for the test, one of them longer than a block
+    people = spark.createDataFrame([(f"t{i:04d}", "é" * (3000 if i == 700 else i % 9), f"t{i:04d}", i - 5, i % 3)
+                                    for i in range(2000)], "sno string, name string, tel string, age int, tag int")
+    folder = str(tmp_path / "frames")
+    written = write_frame_files(people_frames(people.coalesce(1), "sno"), folder, "sno").first()
+    assert (written.frames, written.bytes) == (2000, os.path.getsize(written.path))
+    for name, cut in [("a", b"\0\0\0\1\0\0\0\x20abc"), ("b", b"\0\0\0"), ("c", b"\0\0\0\1\xff\xff\xff\xff" + b"x" * 5000)]:
+        with open(written.path, "rb") as whole, open(f"{folder}/{name}.bin", "wb") as broken:
+            broken.write(whole.read() + cut)
+    open(f"{folder}/empty.bin", "wb").close()
+    whole, whole_bad = read_frame_files(spark, folder)
+    blocks, blocks_bad = read_frame_files(spark, folder, block_bytes=1000)
+    want = sorted((r.tag, r.name, r.tel, r.age) for r in people.collect() if r.tag < 2) * 4
+    assert sorted(map(tuple, blocks.collect())) == sorted(map(tuple, whole.collect())) == sorted(want)
+    assert {tuple(r) for r in blocks_bad.collect()} == {tuple(r) for r in whole_bad.collect()}
+    assert {r.position for r in blocks_bad.collect()} == {written.bytes} and blocks_bad.count() == 3
+    index = frame_blocks(spark.createDataFrame([(written.path, written.bytes)], "path string, length long"), 1000).collect()
+    assert len(index) > 40 and [b.start for b in index[1:]] == [b.stop for b in index[:-1]] and index[-1].stop == written.bytes

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from tests.llm.texts import documents, odd_texts
+from tidemark.llm import hard_negatives
 from tidemark.llm.hard_negatives import mine_hard_negatives
 from tidemark.llm.reversed_search import search, terms_of
 
@@ -93,3 +94,15 @@ def test_large_components_stay_exact_and_empty_tables_give_nothing(spark):
     (row,) = mine_hard_negatives(big, F.col("vec_id") == 0).collect()
     assert row.positive_score == 76_800_000 ** 2 + 256 * 512 and row.negative_score == 76_800_000 * 51_200_000 + 256 ** 2
     assert mine_hard_negatives(big.limit(0), F.lit(True)).count() == 0
+
+
+def test_a_task_holds_one_pair_of_blocks(spark, monkeypatch):
+    matrix = hard_negatives._matrix
+
+    def watched(vectors, *fill):
+        assert sum(b.size for b in vectors.buffers() if b) < 500_000  # what the vectors are cut from counts too
+        return matrix(vectors, *fill)
+
+    monkeypatch.setattr(hard_negatives, "_matrix", watched)
+    table = spark.range(3000).selectExpr("id vec_id", "id % 3 label", "transform(sequence(1, 16), i -> rand(1)) embedding")
+    assert mine_hard_negatives(table, F.col("vec_id") % 3 == 0, block_rows=100).count() > 0

@@ -5,14 +5,12 @@ limits cut the scores into disjoint slots.  Every task keeps the best few rows o
 these are merged, and the answer for a band is read from its own slot and the lower ones,
 best first.
 
-Anchors and rows meet block by block: a task multiplies one block of each at a time, so its
-memory depends on the block size only.
+Anchors and rows are dealt into blocks, and every block of anchors meets every block of rows.
+A task holds one pair of blocks at a time, so its memory depends on the block size only.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -23,8 +21,8 @@ from tidemark.workers import ship_by_value
 
 ship_by_value(__name__)
 
-BLOCK_ROWS = 2048
-_HELD = 1_000_000
+BLOCK_ROWS = 4096
+_FIRST_ROWS, _MOST_ROWS = 64, 1024
 
 
 def usable_rows(rows: DataFrame, anchor: Column, row_id: str, vector: str, label: str, scale: int) -> DataFrame:
@@ -36,87 +34,87 @@ def usable_rows(rows: DataFrame, anchor: Column, row_id: str, vector: str, label
                     F.transform(vector, lambda x: F.floor(x.cast("double") * scale)).alias("v")))
 
 
-def in_blocks(rows: DataFrame, n_blocks: int, block: str) -> DataFrame:
-    """Gather rows into ``n_blocks`` blocks by a hash of the id; of rows with equal ids the largest one stays."""
-    fields = [c for c in rows.columns if c != "id"]
-    return (rows.withColumn(block, F.pmod(F.xxhash64("id"), F.lit(n_blocks))).repartition(block)
-            .groupBy(block, "id").agg(F.max(F.struct(*fields)).alias("r"))
-            .groupBy(block).agg(F.collect_list(F.struct("id", "r.*")).alias(f"{block}_rows")))
-
-
-def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    """Vectors as rows of a matrix; shorter ones are filled up with zeros."""
+def _matrix(vectors: pa.ListArray, fill: int = 0) -> np.ndarray:
+    """Vectors as rows of a matrix; shorter ones are filled up."""
     lengths = vectors.value_lengths().to_numpy()
-    out = np.zeros((len(vectors), lengths.max(initial=0)), dtype=np.int64)
+    out = np.full((len(vectors), lengths.max(initial=0)), fill, dtype=np.int64)
     out[np.arange(out.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
     return out
 
 
 def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Exact inner products of all rows; floating point serves while it can hold them."""
-    width = max(a.shape[1], b.shape[1])
-    a, b = (np.pad(m, ((0, 0), (0, width - m.shape[1]))) for m in (a, b))
-    largest = float(np.abs(a).max(initial=0)) * float(np.abs(b).max(initial=0)) * width
-    if largest < 2 ** 53:
-        return (a.astype(np.float64) @ b.T.astype(np.float64)).astype(np.int64)
-    return a @ b.T
+    """Exact inner products of all rows, as floating point numbers where these can hold them."""
+    largest = float(np.abs(a).max(initial=0)) * float(np.abs(b).max(initial=0)) * a.shape[1]
+    kind = np.float32 if largest < 2 ** 24 else np.float64 if largest < 2 ** 53 else np.int64
+    return a.astype(kind) @ b.T.astype(kind)
+
 
+def _best(found: list[np.ndarray], k: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The ``k`` highest scores of each anchor and slot, equal ones by smaller id, and the place of each from 0.
 
-def _best(found: list[np.ndarray], k: int) -> list[np.ndarray]:
-    """The ``k`` highest scores of each anchor and slot, equal ones by smaller id; columns anchor, slot, score, id."""
+    Columns: anchor, slot, score, id.
+    """
     anchor, slot, score, row = found
     order = np.lexsort((row, -score, slot, anchor))
     anchor, slot, score, row = (c[order] for c in found)
     new = np.concatenate([[True], (np.diff(anchor) != 0) | (np.diff(slot) != 0)])[:len(anchor)]
-    place = np.arange(len(anchor))
-    keep = place - np.maximum.accumulate(np.where(new, place, 0)) < k
-    return [c[keep] for c in (anchor, slot, score, row)]
+    at = np.arange(len(anchor))
+    place = at - np.maximum.accumulate(np.where(new, at, 0))
+    keep = place < k
+    return [c[keep] for c in (anchor, slot, score, row)], place[keep]
 
 
-def _candidates(score: np.ndarray, allowed: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places of each matrix row's ``k`` highest allowed scores, with all that equal the last of them."""
-    if score.shape[1] > k:
-        shown = np.where(allowed, score, np.iinfo(np.int64).min)
-        allowed = allowed & (shown >= np.partition(shown, -k, axis=1)[:, -k][:, None])
-    return np.nonzero(allowed)
+def _best_of_blocks(anchors: pa.Table, rows: pa.Table, k: int, same_label: bool) -> list[np.ndarray]:
+    """Anchor ids, slots, scores and row ids of the ``k`` best rows in each slot of each anchor.
 
-
-def best_per_slot(pairs: DataFrame, k: int, slots: Callable[..., Iterable[np.ndarray]]) -> DataFrame:
-    """Multiply pairs of blocks and keep the ``k`` best rows of each anchor and slot: ``anchor, slot, score, id``.
-
-    ``slots(anchors, rows, score, same_label)`` yields for each slot which scores belong to it.
-    A task merges what it finds before it sends anything on; the tasks' finds are merged here.
+    Rows come in order of id, a few at first.  Once an anchor's lowest slot is full, only scores above its last one count.
+    """
+    rows = rows.sort_by("id")
+    column = lambda table, name: table.column(name).combine_chunks()
+    ids, row_ids = (column(t, "id").to_numpy() for t in (anchors, rows))
+    labels, _ = pd.factorize(np.concatenate([column(t, "label").to_numpy(zero_copy_only=False) for t in (anchors, rows)]))
+    labels, row_labels = labels[:len(ids), None], labels[len(ids):]
+    a, b = (_matrix(column(t, "v")) for t in (anchors, rows))
+    width = max(a.shape[1], b.shape[1])
+    a, b = (np.pad(m, ((0, 0), (0, width - m.shape[1]))) for m in (a, b))
+    limits = _matrix(column(anchors, "limits"), np.iinfo(np.int64).min)
+    lowest = column(anchors, "limits").value_lengths().to_numpy() - 1
+    above = column(anchors, "above").to_numpy().copy()
+    best = [np.empty(0, dtype=np.int64)] * 4
+    start, step = 0, _FIRST_ROWS
+    while start < len(row_ids):
+        part = slice(start, start + step)
+        score = _products(a, b[part])
+        bound = above if score.dtype == np.int64 else np.clip(above, -2 ** 53, 2 ** 53).astype(np.float64)
+        if score.dtype == np.float32:
+            bound = np.clip(bound, -2 ** 24, 2 ** 24).astype(np.float32)
+        at, row = np.nonzero((score > bound[:, None]) & ((labels == row_labels[part]) == same_label))
+        score, row = score[at, row].astype(np.int64), row_ids[part][row]
+        slot = (limits[at] >= score[:, None]).sum(axis=1) - 1
+        fits = (slot >= 0) & (row != ids[at])
+        best, place = _best([np.concatenate([x, y[fits]]) for x, y in zip(best, (at, slot, score, row))], k)
+        last = (place == k - 1) & (best[1] == lowest[best[0]])
+        above[best[0][last]] = best[2][last]
+        start, step = start + step, min(2 * step, _MOST_ROWS)
+    return [ids[best[0]], *best[1:]]
+
+
+def best_per_slot(anchors: DataFrame, rows: DataFrame, k: int, same_label: bool, blocks: tuple[int, int]) -> DataFrame:
+    """The ``k`` best rows, of the same label or of other ones, in each slot of each anchor: ``anchor, slot, score, id``.
+
+    Slot i of an anchor ends at the i-th of its descending ``limits`` and begins above the next one;
+    scores up to ``above`` are left out.  ``blocks`` are the numbers of blocks of anchors and of rows.
     """
-    names = ["anchor", "slot", "score", "id"]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: list[list[np.ndarray]] = []
-        size = 0
-
-        def merged() -> list[np.ndarray]:
-            return _best([np.concatenate(c) for c in zip(*found)], k)
-
-        for anchors, rows in ((b.column("a_rows")[i].values, b.column("b_rows")[i].values)
-                              for b in batches for i in range(b.num_rows)):
-            ids = [x.field("id").to_numpy() for x in (anchors, rows)]
-            labels, _ = pd.factorize(np.concatenate([x.field("label").to_numpy(zero_copy_only=False) for x in (anchors, rows)]))
-            score = _products(_matrix(anchors.field("v")), _matrix(rows.field("v")))
-            same = labels[:len(anchors), None] == labels[None, len(anchors):]
-            for slot, members in enumerate(slots(anchors, rows, score, same)):
-                a, b = _candidates(score, members, k)
-                found.append([ids[0][a], np.full(len(a), slot), score[a, b], ids[1][b]])
-                size += len(a)
-            if size > _HELD:
-                found = [merged()]
-                size = len(found[0][0])
-                if size > _HELD // 2:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in found[0]], names=names)
-                    found, size = [], 0
-        if found:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in merged()], names=names)
+    def run(some: pa.Table, others: pa.Table) -> pa.Table:
+        return pa.table(_best_of_blocks(some, others, k, same_label), names=["anchor", "slot", "score", "id"])
 
+    own = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    left = anchors.select("id", "label", "v", "limits", "above", own(blocks[0]).alias("a"), every(blocks[1]).alias("b"))
+    right = rows.select("id", "label", "v", own(blocks[1]).alias("b"), every(blocks[0]).alias("a"))
     order = Window.partitionBy("anchor", "slot").orderBy(F.desc("score"), "id")
-    return (pairs.select("a_rows", "b_rows").mapInArrow(run, "anchor long, slot long, score long, id long")
+    return (left.groupBy("a", "b").cogroup(right.groupBy("a", "b"))
+            .applyInArrow(run, "anchor long, slot long, score long, id long")
             .withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= k).drop("_rank"))
 
 
@@ -136,25 +134,18 @@ def mine_hard_negatives(rows: DataFrame, anchor: Column, row_id: str = "vec_id",
     positives without negatives in their band, give no row.
     """
     spark = rows.sparkSession
-    n_blocks = rows.count() // block_rows + 1
-    path = job_dir(spark, "vector_blocks")
-    in_blocks(usable_rows(rows, anchor, row_id, vector, label, scale), n_blocks, "b").write.parquet(path)
-    blocks = spark.read.parquet(path)
-    anchors = blocks.select(F.inline("b_rows")).where("anchor").drop("anchor")
-    n_anchor_blocks = anchors.count() // block_rows + 1
-    copies = min(n_blocks, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-    def pairs(of: DataFrame) -> DataFrame:
-        """Every block of anchors with every block of rows, dealt over the tasks by block numbers."""
-        left = in_blocks(of, n_anchor_blocks, "a").withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-        right = (blocks.withColumn("copy", F.pmod("b", F.lit(copies)))
-                 .withColumn("a", F.explode(F.sequence(F.lit(0), F.lit(n_anchor_blocks - 1)))))
-        return left.join(right, ["a", "copy"])
-
-    def same_label(anchors: pa.StructArray, rows: pa.StructArray, score: np.ndarray, same: np.ndarray) -> Iterable[np.ndarray]:
-        yield same & (anchors.field("id").to_numpy()[:, None] != rows.field("id").to_numpy())
-
-    best = best_per_slot(pairs(anchors), positives, same_label).groupBy("anchor").agg(
+    path = job_dir(spark, "vectors")
+    (usable_rows(rows, anchor, row_id, vector, label, scale).groupBy("id").agg(F.max(F.struct("label", "anchor", "v")).alias("r"))
+     .select("id", "r.*").write.parquet(path))
+    usable = spark.read.parquet(path)
+    anchors = spark.read.parquet(path).where("anchor")
+    n_rows, n_anchors = usable.count(), anchors.count()
+    anchor_blocks = n_anchors // block_rows + 1
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions")) // anchor_blocks
+    blocks = anchor_blocks, max(n_rows // (4 * block_rows), min(tasks, n_rows // _MOST_ROWS)) + 1
+
+    whole = anchors.withColumn("limits", F.array(F.lit(2 ** 63 - 1))).withColumn("above", F.lit(-2 ** 63))
+    best = best_per_slot(whole, usable, positives, True, blocks).groupBy("anchor").agg(
         F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("below"), "id"))).alias("found"))
     best_path = job_dir(spark, "positives")
     best.select("anchor", F.transform("found", lambda p: F.struct(p.id.alias("id"), (-p.below).alias("score")))
@@ -162,19 +153,12 @@ def mine_hard_negatives(rows: DataFrame, anchor: Column, row_id: str = "vec_id",
     best = spark.read.parquet(best_path)
 
     # Slot i holds the scores above the next positive's upper limit and up to that of positive i.
-    limit = lambda p: ((p.score * upper - F.pmod(p.score * upper, F.lit(100))) / 100).cast("long")
-    limited = anchors.join(best.select(F.col("anchor").alias("id"), F.transform("positives", limit).alias("limits")), "id")
-
-    def between_limits(anchors: pa.StructArray, rows: pa.StructArray, score: np.ndarray, same: np.ndarray) -> Iterable[np.ndarray]:
-        limits = _matrix(anchors.field("limits"))
-        count = anchors.field("limits").value_lengths().to_numpy()
-        for i in range(limits.shape[1]):
-            slot = ~same & (score <= limits[:, i, None]) & (i < count)[:, None]
-            if i + 1 < limits.shape[1]:
-                slot &= (score > limits[:, i + 1, None]) | (i + 1 >= count)[:, None]
-            yield slot
-
-    slots = best_per_slot(pairs(limited), negatives, between_limits).groupBy("anchor").agg(
+    percent = lambda score, n: ((score * n - F.pmod(score * n, F.lit(100))) / 100).cast("long")
+    limited = anchors.join(best.select(
+        F.col("anchor").alias("id"), F.transform("positives", lambda p: percent(p.score, upper)).alias("limits"),
+        (F.array_min(F.transform("positives", lambda p: percent(p.score, lower))) - 1).alias("above")), "id")
+
+    slots = best_per_slot(limited, usable, negatives, False, blocks).groupBy("anchor").agg(
         F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("below"), "id", "slot"))).alias("tops"))
     found = best.join(slots, "anchor").select("anchor", "tops", F.posexplode("positives").alias("i", "p"))
     # In order of score, a band's rows are those of its slot and of all lower ones, down to its lower limit.

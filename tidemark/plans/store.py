@@ -46,9 +46,16 @@ def load_points(store: PartitionedTable, points: DataFrame) -> list[tuple]:
     new = ts.with_layout(points.withColumn("value", value).where(F.col("value").isNotNull())).select(
         *[f.name for f in store.schema.fields])
     touched = store.partitions_of(new)
-    rows = store.read(spark, only=touched).unionByName(new)
-    newest = F.max_by(F.struct("value", "sent_ms", "req_id"), F.struct("sent_ms", "req_id", "value"))
-    store.replace(rows.groupBy(*ts.POINT, *LAYOUT).agg(newest.alias("p")).select(*ts.POINT, "p.*", *LAYOUT), touched)
+    write = ("sent_ms", "req_id", "value")
+    latest = new.groupBy(*ts.POINT).agg(F.max(F.struct(*write)).alias("p")).select(*ts.POINT, "p.*", F.lit(True).alias("new"))
+    rows = store.read(spark, only=touched).select(*ts.POINT, *write, F.lit(False).alias("new")).unionByName(latest)
+    # At most one stored and one new write for each point.  Plain columns, not structs, let Spark merge them without a sort.
+    side = lambda new: [F.max(F.when(F.col("new") == new, F.col(c))).alias(f"{c}_{new}") for c in write]
+    both = rows.groupBy(*ts.POINT).agg(*side(False), *side(True))
+    of = lambda new: F.struct(*[F.col(f"{c}_{new}").alias(c) for c in write])
+    newest = F.when(F.col("value_False").isNull() | (of(True) > of(False)), of(True)).otherwise(of(False))
+    newest = F.when(F.col("value_True").isNull(), of(False)).otherwise(newest)
+    store.replace(ts.with_layout(both.select(*ts.POINT, newest.alias("p")).select(*ts.POINT, "p.*")), touched)
     return touched
 
 
@@ -61,6 +68,8 @@ def load_requests(spark: SparkSession, base: str, work: str) -> tuple[Partitione
     fill_store(store, merged(spark, base))
     points, rejected = ingest_records(read_table(spark, base, "device_records"), declared)
     write_quarantine(rejected, f"{work}/quarantine")
+    points.write.parquet(f"{work}/accepted")
+    points = spark.read.parquet(f"{work}/accepted")
     declared.write.parquet(f"{work}/series_catalog")
     new = undeclared_series(points, declared)
     register_series(spark, f"{work}/series_catalog", declared.limit(0).unionByName(new, allowMissingColumns=True))

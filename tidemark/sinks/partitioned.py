@@ -69,15 +69,17 @@ class PartitionedTable:
         A listed partition without rows is empty from then on, without leaving a folder.
         """
         spark = rows.sparkSession
-        partitions = self.partitions_of(rows) if partitions is None else list(partitions)
         version = self.version(spark) + 1
-        while self._started(spark, version):  # a load that broke off
+        while self._started(spark, version):  # a load that broke off, or one without rows
             version += 1
-        if partitions:
+        if partitions is None or partitions:
+            path = f"{self.path}/{VERSION}={version}"
             fields = [F.col(f.name).cast(f.dataType) for f in self.schema.fields]
             # Spark splits large partitions over several files and gathers small ones.
-            (rows.select(*fields).hint("rebalance", *self.layout).write.mode("error").partitionBy(*self.layout)
-             .parquet(f"{self.path}/{VERSION}={version}"))
+            rows.select(*fields).hint("rebalance", *self.layout).write.mode("error").partitionBy(*self.layout).parquet(path)
+            if partitions is None:  # the folders tell, so the rows are computed once
+                partitions = self.partitions_of(spark.read.schema(self.schema).parquet(path))
+        if partitions:
             done = spark.createDataFrame([(version, *p) for p in partitions], T.StructType(
                 [T.StructField(VERSION, T.LongType()), *(self.schema[c] for c in self.layout)]))
             done.coalesce(1).write.mode("append").parquet(f"{self.path}/_versions")

@@ -116,3 +116,26 @@ def test_pieces_are_encoded_alike_after_they_were_forgotten(monkeypatch):
     for text in texts + texts[::-1]:
         expected = plain.encode(text, add_special_tokens=False).ids
         assert encoder.encode([text]) == [np.array(expected, "<u4").tobytes()]
+
+
+def test_new_words_reach_the_library_in_shared_texts():
+    definition = vocabulary("byte_bpe_50k.json").decode()
+    encoder, plain, given = byte_bpe.PieceEncoder(definition), tokenizers.Tokenizer.from_str(definition), []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return plain.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counting()
+    text = "".join(f" w{chr(97 + i % 26)}{chr(97 + i // 26)}x" for i in range(600))
+    assert encoder.encode([text, None, text]) == [np.array(plain.encode(text).ids, "<u4").tobytes(), b"", encoder.encode([text])[0]]
+    assert len(given) < 10
+
+
+def test_white_space_of_every_kind_encodes_as_by_the_library():
+    definition = vocabulary("byte_bpe_50k.json").decode()
+    encoder, plain = byte_bpe.PieceEncoder(definition), tokenizers.Tokenizer.from_str(definition)
+    blanks = [" ", "  ", "\n", "\t ", "\x0b", "\x1c", "\x85", "\xa0", "\u1680", "\u2003", "\u2028", "\u202f", "\u205f", "\u3000"]
+    texts = [f"a{x}{y}b.{y}{x} \u00e9{x} c, \u0120{y}<|endoftext|>{x}" for x in blanks for y in blanks]
+    assert encoder.encode(texts) == [np.array(plain.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]

@@ -12,11 +12,13 @@ import base64
 import json
 import os
 import re
+import string
 from collections.abc import Callable, Iterable
 from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, types as T
 from tokenizers import Regex, Tokenizer, decoders, models, pre_tokenizers
 
@@ -29,7 +31,13 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 # Unicode white space.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECES = re.compile(f"[{_SPACE}]*+(?:[A-Za-z]++(?=[{_SPACE}.,;:!?])|[^{_SPACE}]++)|[{_SPACE}]++")
-_CACHED_PIECES = 100_000
+_CACHED_PIECES = 300_000
+_LETTER, _BLANK, _STOP = 1, 2, 3
+_KINDS = np.zeros(256, dtype=np.uint8)  # by byte
+for _kind, _bytes in ((_LETTER, string.ascii_letters), (_BLANK, "\t\n\v\f\r "), (_STOP, ".,;:!?")):
+    _KINDS[list(_bytes.encode())] = _kind
+# The last two bytes of white space beyond ASCII.
+_WIDE_BLANKS = np.array([int.from_bytes(c.encode()[-2:], "big") for c in map(chr, range(0x80, 0x3001)) if re.match(f"[{_SPACE}]", c)])
 
 
 def byte_characters() -> list[str]:
@@ -57,6 +65,29 @@ def tokenizer_from_ranks(ranks_file: bytes, pattern: str = SPLIT_PATTERN) -> str
     return tokenizer.to_str()
 
 
+def cut_pieces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The pieces of all texts one after another, and how many there are before each text and in all."""
+    whole = pc.fill_null(texts, "").cast(pa.large_string())
+    _, ends, data = whole.buffers()
+    ends = np.frombuffer(ends, np.int64)[whole.offset:whole.offset + len(whole) + 1] if len(whole) else np.zeros(1, np.int64)
+    data = np.frombuffer(data or b"", np.uint8)[ends[0]:ends[-1]]
+    ends = ends - ends[0]
+    kind = _KINDS[data]
+    cut = np.zeros(len(data) + 1, dtype=bool)
+    blank = kind == _BLANK
+    at = np.flatnonzero(blank[1:] > blank[:-1]) + 1
+    cut[at] = True
+    wide = at[data[at - 1] >= 0x80]
+    cut[wide[np.isin(data[wide - 2].astype(np.int64) << 8 | data[wide - 1], _WIDE_BLANKS)]] = False
+    other = np.flatnonzero(kind != _LETTER)
+    kind = kind[other]
+    cut[other[1:][(kind[1:] == _STOP) & (kind[:-1] == _BLANK) & (np.diff(other) > 1)]] = True
+    cut[ends] = True
+    edges = np.flatnonzero(cut)
+    pieces = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
+    return pieces.dictionary_encode(), np.searchsorted(edges, ends)
+
+
 class PieceEncoder:
     """Encodes texts with a tokenizer, looking up pieces it has met lately.
 
@@ -66,27 +97,59 @@ class PieceEncoder:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        vocab = self.tokenizer.get_vocab()
+        self.after_space = np.zeros(max(vocab.values(), default=0) + 1, dtype=bool)  # tokens that begin with a space
+        self.after_space[[i for token, i in vocab.items() if token.startswith("\u0120")]] = True
         self.young: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
-        pieces = [_PIECES.findall(t or "") for t in texts]
-        distinct = set().union(*pieces)
+        ids, ends = self.encode_array(pa.array(texts, pa.large_string()))
+        packed, ends = ids.tobytes(), (4 * ends).tolist()
+        return list(map(packed.__getitem__, map(slice, ends, ends[1:])))
+
+    def encode_array(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts one after another, and how many there are before each text and in all."""
+        pieces, ends = cut_pieces(texts)
+        found = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
+        table = np.frombuffer(b"".join(found), "<u4")
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        which = pieces.indices.to_numpy()
+        n = sizes[which]
+        before = np.concatenate([[0], np.cumsum(n)])
+        ids = table[np.repeat((np.cumsum(sizes) - sizes)[which] - before[:-1], n) + np.arange(before[-1])]
+        return ids, before[ends]
+
+    def _look_up(self, pieces: list[str]) -> list[bytes]:
+        """Packed token ids of distinct pieces."""
         if len(self.young) > _CACHED_PIECES:
             self.young, self.old = {}, self.young
-        missing = distinct.difference(self.young)
-        met = missing.intersection(self.old)
-        self.young.update(zip(met, map(self.old.__getitem__, met)))
-        new = list(missing.difference(met))
-        for i in range(0, len(new), 10_000):
-            some = new[i:i + 10_000]
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            packed = np.fromiter(chain.from_iterable(found), "<u4").tobytes()
-            ends = [4 * n for n in accumulate(map(len, found), initial=0)]
-            self.young.update(zip(some, map(packed.__getitem__, map(slice, ends, ends[1:]))))
-        look_up = self.young.__getitem__
-        return [b"".join(map(look_up, p)) for p in pieces]
+        found = list(map(self.young.get, pieces))
+        missing = [p for p, ids in zip(pieces, found) if ids is None]
+        if not missing:
+            return found
+        met = list(map(self.old.get, missing))
+        self.young.update((p, ids) for p, ids in zip(missing, met) if ids is not None)
+        new = [p for p, ids in zip(missing, met) if ids is None]
+        # Words after one space can stand in one text: the split pattern ends a match before each.
+        words = [p for p in new if p[0] == " " and p.split() == [p[1:]]]
+        for i in range(0, len(words), 250):
+            some = words[i:i + 250]
+            ids = np.array(self.tokenizer.encode_batch_fast(["".join(some)], add_special_tokens=False)[0].ids, "<u4")
+            starts = np.flatnonzero(self.after_space[ids])
+            if len(starts) == len(some):
+                self._keep(some, ids, [*starts.tolist(), len(ids)])
+        rest = [p for p in new if p not in self.young]
+        for i in range(0, len(rest), 10_000):
+            some = rest[i:i + 10_000]
+            lists = [x.ids for x in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            self._keep(some, np.fromiter(chain.from_iterable(lists), "<u4"), list(accumulate(map(len, lists), initial=0)))
+        return [self.young[p] if ids is None else ids for p, ids in zip(pieces, found)]
+
+    def _keep(self, pieces: list[str], ids: np.ndarray, ends: list[int]) -> None:
+        packed, ends = ids.tobytes(), [4 * n for n in ends]
+        self.young.update(zip(pieces, map(packed.__getitem__, map(slice, ends, ends[1:]))))
 
     def offsets(self, text: str) -> list[tuple[int, int]]:
         """First and end character of each token; tokens that share a character's bytes share its offsets."""

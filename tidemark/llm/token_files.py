@@ -25,7 +25,7 @@ from tidemark.workers import ship_by_value
 ship_by_value(__name__)
 
 SHARD_IDS = 500_000
-_BUCKETS = 1 << 20
+_BUCKETS = 1 << 17
 _ODD = -0x61C8864680B583EB
 
 
@@ -43,13 +43,14 @@ class Grammar:
     def expand(self, symbols: np.ndarray) -> np.ndarray:
         """Ids behind the symbols, copied from the expansions of the rules."""
         lengths = self.lengths(symbols)
-        out = np.repeat(symbols, lengths)
-        ruled = np.flatnonzero(out >= self.first_rule)
-        rule = out[ruled].astype(np.int64) - self.first_rule
-        first = np.repeat(np.cumsum(lengths) - lengths, lengths)[ruled]
         texts, ends = self.expansions
-        out[ruled] = texts[ends[rule] - self.spans[rule] + ruled - first]
-        return out.astype(np.uint32)
+        starts = np.arange(len(texts), len(texts) + len(symbols))  # plain ids stand behind the expansions
+        ruled = np.flatnonzero(symbols >= self.first_rule)
+        rule = symbols[ruled].astype(np.int64) - self.first_rule
+        starts[ruled] = ends[rule] - self.spans[rule]
+        before = np.cumsum(lengths) - lengths
+        table = np.concatenate([texts.astype(np.uint32), symbols.astype(np.uint32)])
+        return table[np.repeat(starts - before, lengths) + np.arange(lengths.sum())]
 
     @cached_property
     def expansions(self) -> tuple[np.ndarray, np.ndarray]:
@@ -80,34 +81,41 @@ def compress(ids: np.ndarray, least: int = 8) -> Grammar:
     n_rules = 0
     at = np.arange(len(out) - 1)  # places of the pairs that can be frequent: those that were, and those with a new symbol
     while len(at):
-        bucket = (out[at] * 0x9E3779B1 + out[at + 1] * 0x85EBCA6B) & (_BUCKETS - 1)
-        at = at[np.bincount(bucket, minlength=_BUCKETS)[bucket] >= least]
-        which, found = pd.factorize(out[at] << 32 | out[at + 1])
+        key = out[at] << 32 | out[at + 1]
+        bucket = key * _ODD >> 47 & (_BUCKETS - 1)
+        some = np.flatnonzero((np.bincount(bucket, minlength=_BUCKETS) >= least)[bucket])
+        which, found = pd.factorize(key[some])
         n = np.bincount(which, minlength=len(found))
-        frequent = n[which] >= least
-        at, which = at[frequent], which[frequent]
-        if not len(at):
+        frequent = np.flatnonzero(n >= least)
+        if not len(frequent):
             break
         # Equally frequent pairs rank at random: in the order of the text, only the first of a chain would win.
-        mixed = found * _ODD
-        rank = np.empty(len(found), dtype=np.int64)
-        rank[np.lexsort(((mixed ^ mixed >> 29) * _ODD, -n))] = np.arange(len(found))
+        mixed = found[frequent] * _ODD
+        frequent = frequent[np.lexsort(((mixed ^ mixed >> 29) * _ODD, -n[frequent]))]
+        rank = np.full(len(found), -1)
+        rank[frequent] = np.arange(len(frequent))
+        which = rank[which]
+        ranked = np.flatnonzero(which >= 0)
+        at, which = at[some[ranked]], which[ranked]
         # Where pairs overlap, the more frequent one wins; in a run of one symbol, every second pair.
         order = np.full(len(out) + 1, np.iinfo(np.int64).max)
-        order[at + 1] = 2 * rank[which] + (at & 1)
-        wins = (order[at + 1] < order[at]) & (order[at + 1] < order[np.minimum(at + 2, len(out))])
+        mine = 2 * which + (at & 1)
+        order[at + 1] = mine
+        wins = np.flatnonzero((mine < order[at]) & (mine < order[np.minimum(at + 2, len(out))]))
         again = np.zeros(len(out), dtype=bool)
         again[at] = True
         at, which = at[wins], which[wins]
         again[at] = again[np.maximum(at - 1, 0)] = True
-        used, symbol = np.unique(which, return_inverse=True)
-        pairs.append(np.stack([found[used] >> 32, found[used] & 0xFFFFFFFF], axis=1))
-        out[at] = first + n_rules + symbol
-        n_rules += len(used)
+        used = np.bincount(which, minlength=len(frequent)) > 0
+        made = found[frequent[used]]
+        pairs.append(np.stack([made >> 32, made & 0xFFFFFFFF], axis=1))
+        out[at] = (first + n_rules - 1 + np.cumsum(used))[which]
+        n_rules += len(made)
         left = np.ones(len(out), dtype=bool)
         left[at + 1] = False
+        left = np.flatnonzero(left)
         out = out[left]
-        at = np.flatnonzero(again[left][:-1])
+        at = np.flatnonzero(again[left[:-1]])
     table = np.concatenate(pairs) if pairs else np.empty((0, 2), dtype=np.int64)
     spans = np.ones(first + n_rules, dtype=np.int64)
     done = first
@@ -153,8 +161,8 @@ def write_token_files(docs: DataFrame, definition: str, path: str, end_id: int =
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row.values(), types)], names=list(row))
 
         for batch in batches:
-            for piece in byte_slices(batch, 1):
-                for name, ids in zip(piece.column(0).to_pylist(), encoder.encode(piece.column(1).to_pylist())):
+            for piece in byte_slices(batch, 1, 8 << 20):
+                for name, ids in zip(piece.column(0).to_pylist(), encoder.encode(piece.column(1))):
                     names.append(name)
                     held.append(ids + end)
                     size += len(ids) // 4 + 1

@@ -131,16 +131,20 @@ class PieceEncoder:
             return found
         met = list(map(self.old.get, missing))
         self.young.update((p, ids) for p, ids in zip(missing, met) if ids is not None)
-        new = [p for p, ids in zip(missing, met) if ids is None]
         # Words after one space can stand in one text: the split pattern ends a match before each.
-        words = [p for p in new if p[0] == " " and p.split() == [p[1:]]]
+        words: list[str] = []
+        rest: list[str] = []
+        for piece, ids in zip(missing, met):
+            if ids is None:
+                (words if piece[0] == " " and piece.split() == [piece[1:]] else rest).append(piece)
         for i in range(0, len(words), 250):
             some = words[i:i + 250]
             ids = np.array(self.tokenizer.encode_batch_fast(["".join(some)], add_special_tokens=False)[0].ids, "<u4")
             starts = np.flatnonzero(self.after_space[ids])
             if len(starts) == len(some):
                 self._keep(some, ids, [*starts.tolist(), len(ids)])
-        rest = [p for p in new if p not in self.young]
+            else:
+                rest += some
         for i in range(0, len(rest), 10_000):
             some = rest[i:i + 10_000]
             lists = [x.ids for x in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]

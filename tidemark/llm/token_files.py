@@ -54,16 +54,18 @@ class Grammar:
 
     @cached_property
     def expansions(self) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all rules one after another, and where each rule ends; each pass replaces every rule by its two symbols."""
-        out = self.pairs.reshape(-1)
-        while (rules := out >= self.first_rule).any():
-            at = np.cumsum(rules) - rules + np.arange(len(out))
-            longer = np.empty(len(out) + int(rules.sum()), dtype=np.int64)
-            longer[at[~rules]] = out[~rules]
-            pair = self.pairs[out[rules] - self.first_rule]
-            longer[at[rules]], longer[at[rules] + 1] = pair[:, 0], pair[:, 1]
-            out = longer
-        return out, np.cumsum(self.spans)
+        """Ids of all rules one after another, and where each rule ends; each pass splits the rules still left."""
+        ends = np.cumsum(self.spans)
+        out = np.empty(int(self.spans.sum()), dtype=np.int64)
+        at, rule = ends - self.spans, np.arange(len(ends))
+        while len(at):
+            pair = self.pairs[rule]
+            at = np.concatenate([at, at + self.lengths(pair[:, 0])])
+            symbols = np.concatenate([pair[:, 0], pair[:, 1]])
+            plain = symbols < self.first_rule
+            out[at[plain]] = symbols[plain]
+            at, rule = at[~plain], symbols[~plain] - self.first_rule
+        return out, ends
 
     def read(self, start: int, stop: int) -> np.ndarray:
         """Ids ``start`` to ``stop``, expanding only the symbols that cover them."""
